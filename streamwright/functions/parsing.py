@@ -46,12 +46,12 @@ def strict_decimal(col: Column) -> Column:
 
 def iso_date(col: Column) -> Column:
     """yyyy-MM-dd text naming a real calendar day, else null."""
-    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def month_day_year(col: Column) -> Column:
     """'Jan 1 2000' or 'Jan 01 2000' to a date, else null."""
-    return F.when(col.rlike(MONTH_DAY_YEAR_TEXT), F.try_to_date(col, F.lit("MMM d yyyy")))
+    return F.when(col.rlike(MONTH_DAY_YEAR_TEXT), F.try_to_date(col, "MMM d yyyy"))
 
 
 def iso_instant(col: Column) -> Column:

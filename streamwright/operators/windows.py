@@ -53,7 +53,7 @@ def pane_sums(df: DataFrame, ts: str, length_s: int, slide_s: int, keys: list[st
              .agg(*[F.sum(c).alias(name) for name, c in measures.items()]))
     step_us = slide_s * 1_000_000
     starts = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                         lambda j: F.timestamp_micros(F.unix_micros("_pane") - j * step_us))
+                         lambda j: F.timestamp_micros(F.unix_micros("_pane") - j.cast("bigint") * step_us))
     expanded = panes.select(F.explode(starts).alias("window_start"), *keys, *measures.keys())
     return (expanded.groupBy("window_start", *keys)
             .agg(*[F.sum(name).alias(name) for name in measures])

@@ -17,13 +17,21 @@ from ..operators.sequences import rank_within_groups
 _EPOCH_MS = 1_000_000_000_000  # modification time of chunk 0, in epoch milliseconds
 
 
-def write_chunks(df: DataFrame, order: list[str], chunk_rows: int, folder: str) -> int:
-    """Write ``df`` as ordered chunks under ``folder``; returns the number of chunks."""
-    spark = df.sparkSession
+def chunk_rows(df: DataFrame, order: list[str], rows_per_chunk: int) -> DataFrame:
+    """Add ``chunk``: consecutive chunks of ``rows_per_chunk`` rows in ``order``."""
     ranked = rank_within_groups(df, [], order)
-    chunked = ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / chunk_rows).cast("bigint")).drop("_pos")
+    return ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / rows_per_chunk).cast("bigint")).drop("_pos")
+
+
+def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "overwrite") -> int:
+    """Write chunked rows as one file per chunk under ``folder``; returns the chunk count.
+
+    ``mode="append"`` adds later chunks to a replay that is already being read, as new
+    input landing while a query is stopped.
+    """
+    spark = chunked.sparkSession
     (chunked.repartition("chunk").sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy("chunk").parquet(folder))
+     .write.mode(mode).partitionBy("chunk").parquet(folder))
     return _order_files(spark, folder)
 
 

@@ -17,9 +17,16 @@ def seconds(n: int) -> str:
     return f"{int(n)} seconds"
 
 
+def floor_time(ts: Column | str, interval_s: int) -> Column:
+    """Start of the epoch-aligned interval of ``interval_s`` seconds holding ``ts``."""
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    step = F.lit(int(interval_s) * 1_000_000).cast("bigint")
+    return F.timestamp_micros(us - F.pmod(us, step))
+
+
 def batch_start(ts: Column | str, interval_s: int = 1) -> Column:
     """Start of the epoch-aligned arrival batch of length ``interval_s`` holding ``ts``."""
-    return F.window(ts, seconds(interval_s)).start
+    return floor_time(ts, interval_s)
 
 
 def window_rows(df: DataFrame, ts: str, length_s: int, slide_s: int | None = None) -> DataFrame:
@@ -48,7 +55,7 @@ def pane_sums(df: DataFrame, ts: str, length_s: int, slide_s: int, keys: list[st
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     k = length_s // slide_s
-    pane = F.window(ts, seconds(slide_s)).start.alias("_pane")
+    pane = floor_time(ts, slide_s).alias("_pane")
     panes = (df.groupBy(pane, *keys)
              .agg(*[F.sum(c).alias(name) for name, c in measures.items()]))
     step_us = slide_s * 1_000_000
@@ -70,7 +77,7 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col
     scan is two-level: a running maximum over coarse buckets of ``coarse_s`` seconds
     (one row per bucket) and one inside each bucket, so no single task sees every row.
     """
-    coarse = F.window(order_col, seconds(coarse_s)).start
+    coarse = floor_time(order_col, coarse_s)
     staged = df.withColumn("_coarse", coarse)
     per_coarse = staged.groupBy("_coarse").agg(F.max(value_col).alias("_cmax"))
     before = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +112,9 @@ def mark_late(events: DataFrame, event_ts: str, arrival_ts: str, batch_s: int, d
     for its arrival batch. Adds ``batch_start``, ``window_start``, ``window_end``, ``late``.
     """
     batches = batches if batches is not None else watermark_per_batch(events, event_ts, arrival_ts, batch_s, delay_s)
-    w = F.window(event_ts, seconds(window_s))
+    start = floor_time(event_ts, window_s)
+    end = F.timestamp_micros(F.unix_micros(start) + int(window_s) * 1_000_000)
     staged = events.select("*", batch_start(arrival_ts, batch_s).alias("batch_start"),
-                           w.start.alias("window_start"), w.end.alias("window_end"))
+                           start.alias("window_start"), end.alias("window_end"))
     return (staged.join(batches.select("batch_start", "watermark"), "batch_start", "left")
             .withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))))

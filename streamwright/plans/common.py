@@ -63,3 +63,10 @@ def run_update(spark: SparkSession, df: DataFrame, job: str, keys: list[str]) ->
     run = run_folder(spark, job)
     runner.run(df, f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
     return sinks.read_update_log(spark, f"{run}/out", df.schema, keys)
+
+
+def with_quarantine(spark: SparkSession, decoded: Decoded, job: str) -> DataFrame:
+    """Write a batch decode's rejects to the job's quarantine folder and return its rows."""
+    run = run_folder(spark, job)
+    decoded.rejects.write.mode("overwrite").parquet(f"{run}/quarantine")
+    return decoded.rows

@@ -37,7 +37,7 @@ def read_batch_folders(spark: SparkSession, folder: str, schema: StructType | st
     """Union of every batch folder (without the batch id), or an empty table."""
     if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
-    df = spark.read.format(fmt).schema(_with_batch_id(spark, schema)).load(folder)
+    df = spark.read.format(fmt).schema(with_batch_id(spark, schema)).load(folder)
     return df.drop("batch_id")
 
 
@@ -59,8 +59,8 @@ def update_log(folder: str) -> Callable:
 def read_update_log(spark: SparkSession, folder: str, schema: StructType | str,
                     keys: list[str]) -> DataFrame:
     """The latest row of every key across all logged batches."""
-    df = spark.read.schema(_with_batch_id(spark, schema)).parquet(folder) if _exists(spark, folder) \
-        else spark.createDataFrame([], _with_batch_id(spark, schema))
+    df = spark.read.schema(with_batch_id(spark, schema)).parquet(folder) if _exists(spark, folder) \
+        else spark.createDataFrame([], with_batch_id(spark, schema))
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
@@ -84,7 +84,7 @@ def read_keyed_store(spark: SparkSession, folder: str, schema: StructType | str,
                      keys: list[str], order: list[str]) -> DataFrame:
     if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(_with_batch_id(spark, schema)).parquet(folder).drop("batch_id")
+    df = spark.read.schema(with_batch_id(spark, schema)).parquet(folder).drop("batch_id")
     return _latest_by(df, keys, order)
 
 
@@ -281,6 +281,6 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return ids
 
 
-def _with_batch_id(spark: SparkSession, schema: StructType | str) -> StructType:
+def with_batch_id(spark: SparkSession, schema: StructType | str) -> StructType:
     st = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
     return StructType(list(st.fields)).add("batch_id", LongType())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from .dedupe import keep_earliest
-from .records import Decoded, _split
+from .records import Decoded, _split, with_value_once
 
 USERS_TYPE = ("array<struct<id:string,name:string,username:string,"
               "followers_count:bigint,created_at:string>>")
@@ -25,8 +25,8 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     Adds ``is_post``, ``is_notice`` and the post fields; the author is the element of
     ``includes.users`` whose id equals ``data.author_id``.
     """
-    staged = lines.select("file_name", "line_no", "arrival_ts", "value",
-                          P.parse_json(F.col("value")).alias("_v"))
+    staged = with_value_once(lines.select("file_name", "line_no", "arrival_ts", "value"), "_v",
+                             P.parse_json(F.col("value")))
     v = F.col("_v")
     data = P.member(v, "$.data")
 

@@ -25,6 +25,16 @@ from ..functions.text import trim_space
 POLICIES = ("fail", "drop", "quarantine")
 
 
+def with_value_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Decoders test many fields of one parsed value. Left as a plain projection, the
+    optimizer pushes those tests below it and repeats the parse inside every predicate;
+    producing the value from a one-element ``explode`` keeps it a single computed column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 @dataclass
 class Decoded:
     rows: DataFrame
@@ -71,8 +81,7 @@ def decode_json_records(lines: DataFrame, fields: list, required: list, keep: li
     present and non-null. Other fields may be absent or null. A field of the wrong JSON
     type rejects the line, as do malformed JSON and JSON that is not an object.
     """
-    v = P.parse_json(F.col("value"))
-    parsed = lines.select(*keep, "value", v.alias("_v"))
+    parsed = with_value_once(lines.select(*keep, "value"), "_v", P.parse_json(F.col("value")))
     members = {name: P.member(F.col("_v"), f"$.{name}") for name, _, _ in fields}
     ok = P.is_object(F.col("_v"))
     for name, _, json_type in fields:
@@ -109,8 +118,7 @@ def decode_people(lines: DataFrame, policy: str = "quarantine",
     fields are kept as given and an empty middle name stays ''.
     """
     keep = list(keep)
-    f = P.fields(F.col("value"), ":")
-    staged = lines.select(*keep, "value", f.alias("_f"))
+    staged = with_value_once(lines.select(*keep, "value"), "_f", P.fields(F.col("value"), ":"))
     def g(i):
         return P.field(F.col("_f"), i)
 
@@ -132,8 +140,7 @@ def decode_stocks(lines: DataFrame, policy: str = "quarantine",
                   keep: tuple = ("path", "line_no")) -> Decoded:
     """``company,date,price`` lines with dates written like ``Jan 1 2000``."""
     keep = list(keep)
-    f = P.fields(F.col("value"), ",")
-    staged = lines.select(*keep, "value", f.alias("_f"))
+    staged = with_value_once(lines.select(*keep, "value"), "_f", P.fields(F.col("value"), ","))
     typed = staged.select(
         *keep, "value",
         P.field(F.col("_f"), 0).alias("company"),
@@ -151,8 +158,7 @@ def decode_stocks(lines: DataFrame, policy: str = "quarantine",
 
 def decode_colour_events(lines: DataFrame, policy: str = "quarantine") -> Decoded:
     """``epochMillis,colour`` lines into (line_id, arrival_ts, created, color)."""
-    f = P.fields(F.col("value"), ",")
-    staged = lines.select("line_id", "arrival_ts", "value", f.alias("_f"))
+    staged = with_value_once(lines.select("line_id", "arrival_ts", "value"), "_f", P.fields(F.col("value"), ","))
     ms = P.strict_int(P.field(F.col("_f"), 0), "bigint")
     typed = staged.select(
         "line_id", "arrival_ts", "value",
@@ -167,8 +173,7 @@ def decode_colour_events(lines: DataFrame, policy: str = "quarantine") -> Decode
 
 def decode_storage_updates(lines: DataFrame, policy: str = "quarantine") -> Decoded:
     """``postType,count,bytes`` lines; fields are trimmed, bytes may exceed 32 bits."""
-    f = P.fields(F.col("value"), ",")
-    staged = lines.select("line_id", "arrival_ts", "value", f.alias("_f"))
+    staged = with_value_once(lines.select("line_id", "arrival_ts", "value"), "_f", P.fields(F.col("value"), ","))
     def t(i):
         return trim_space(P.field(F.col("_f"), i))
 
@@ -190,7 +195,7 @@ def decode_purchases(lines: DataFrame, policy: str = "quarantine") -> Decoded:
     Valid when the line is a JSON object with a string id and a string ISO-8601 instant.
     ``quantity`` is kept only when it is a JSON integer that fits 32 bits.
     """
-    staged = lines.select("line_id", "arrival_ts", "value", P.parse_json(F.col("value")).alias("_v"))
+    staged = with_value_once(lines.select("line_id", "arrival_ts", "value"), "_v", P.parse_json(F.col("value")))
     v = F.col("_v")
     m_id, m_time = P.member(v, "$.id"), P.member(v, "$.time")
     m_item, m_qty = P.member(v, "$.item"), P.member(v, "$.quantity")
@@ -222,9 +227,8 @@ def decode_clicks(records: DataFrame, policy: str = "quarantine") -> Decoded:
     Exactly two comma fields: a non-empty session id (kept as given) and a base-10
     integer interval in milliseconds. Resent records stay separate rows.
     """
-    text = F.col("value").cast("string")
-    staged = records.select("partition", "offset", "timestamp", text.alias("value"),
-                            P.fields(text, ",").alias("_f"))
+    text = records.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+    staged = with_value_once(text, "_f", P.fields(F.col("value"), ","))
     typed = staged.select(
         "partition", "offset", "timestamp", "value",
         P.field(F.col("_f"), 0).alias("session_id"),

@@ -26,11 +26,39 @@ LABELS = [(0, 1, "VERY_NEGATIVE"), (1, 2, "NEGATIVE"), (2, 3, "NEUTRAL"),
 NOT_UNDERSTOOD = "NOT_UNDERSTOOD"
 
 
+def _sentence_array(text: Column) -> Column:
+    pieces = F.split(text, SENTENCE_BREAK, -1)
+    return F.filter(F.transform(pieces, lambda p: trim_space(p)), lambda p: p.rlike(_HAS_WORD_CHAR))
+
+
 def sentences(docs: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(id, sentence_no, sentence): trimmed pieces holding a letter or digit, numbered from 0."""
-    pieces = F.split(F.col(text_col), SENTENCE_BREAK, -1)
-    kept = F.filter(F.transform(pieces, lambda p: trim_space(p)), lambda p: p.rlike(_HAS_WORD_CHAR))
-    return docs.select(id_col, F.posexplode(kept).alias("sentence_no", "sentence"))
+    return docs.select(id_col, F.posexplode(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
+
+
+def classify(docs: DataFrame, lexicon: DataFrame, id_col: str = "post_id", text_col: str = "text",
+             max_lexicon_rows: int = 1_000_000) -> DataFrame:
+    """Sentence classes of every document in one pass over the documents.
+
+    Returns (id, sentence_no, sentence_class); a document without any sentence keeps one
+    row whose sentence_no and class are null, so document scores need no second read of
+    the documents. Words meet the lexicon in a broadcast join once its size is checked.
+    """
+    lex = bounded_broadcast(lexicon.select("word", "polarity"), max_lexicon_rows)
+    sents = docs.select(id_col, F.posexplode_outer(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
+    words = (sents.select(id_col, "sentence_no", F.explode_outer(F.split(F.lower("sentence"), r"\s+", -1)).alias("w"))
+             .select(id_col, "sentence_no", strip_non_alnum("w").alias("word")))
+    summed = (words.join(lex, "word", "left")
+              .groupBy(id_col, "sentence_no").agg(F.sum("polarity").alias("_p")))
+    clamped = F.least(F.greatest(F.lit(2) + F.coalesce("_p", F.lit(0)), F.lit(0)), F.lit(4)).cast("int")
+    return summed.select(id_col, "sentence_no",
+                         F.when(F.col("sentence_no").isNotNull(), clamped).alias("sentence_class"))
+
+
+def scores_from_classes(classes: DataFrame, id_col: str = "post_id") -> DataFrame:
+    """(id, score) from :func:`classify` output: mean class, or -1.0 without sentences."""
+    return (classes.groupBy(id_col).agg(F.avg("sentence_class").alias("_m"))
+            .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score")))
 
 
 def sentence_words(sents: DataFrame, id_col: str = "post_id") -> DataFrame:

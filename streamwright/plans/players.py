@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import array_membership_join, bounded_broadcast, interval_join, renamed
 from ..session import run_folder
-from ..sources.replay import chunk_rows, stream_chunks, write_chunks
+from ..sources.replay import chunk_batches, chunk_rows, stream_chunks, write_chunks
 from ..streaming import runner, sinks
 from .common import table
 
@@ -50,38 +50,39 @@ def player_guitar_join(spark: SparkSession, folder: str) -> DataFrame:
             .select("player_id", "guitar_id", "make", "model", "guitarType"))
 
 
-def _replay(spark: SparkSession, df: DataFrame, folder: str, rows_per_chunk: int) -> DataFrame:
-    write_chunks(chunk_rows(df, ORDER, rows_per_chunk), ORDER, folder)
+def _replay(spark: SparkSession, df: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Replay a table in arrival order as about ``batches`` micro-batches."""
+    write_chunks(chunk_batches(df, ORDER, batches), ORDER, folder)
     return stream_chunks(spark, folder, df.schema).drop("chunk")
 
 
-def player_stream_band_join(spark: SparkSession, folder: str, rows_per_chunk: int = 100) -> DataFrame:
+def player_stream_band_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Arriving players joined batch by batch with the static band table (no state)."""
     run = run_folder(spark, "player_stream_band_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", rows_per_chunk)
+    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
     joined = join_players_bands(players, bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS))
     runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 
-def player_stream_band_outer_join(spark: SparkSession, folder: str, rows_per_chunk: int = 100) -> DataFrame:
+def player_stream_band_outer_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Every arriving player, with band fields when the static table has its band."""
     run = run_folder(spark, "player_stream_band_outer_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", rows_per_chunk)
+    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
     joined = join_players_bands(players, bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS),
                                 "left")
     runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 
-def player_band_stream_join(spark: SparkSession, folder: str, rows_per_chunk: int = 100) -> DataFrame:
+def player_band_stream_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Two streams joined: a player matches its band whichever arrives first.
 
     Both sides are kept as join state, so rows that arrive in different batches match.
     """
     run = run_folder(spark, "player_band_stream_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", rows_per_chunk)
-    bands = _replay(spark, table(spark, folder, "bands"), f"{run}/bands", max(1, rows_per_chunk // 10))
+    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
+    bands = _replay(spark, table(spark, folder, "bands"), f"{run}/bands", batches)
     joined = join_players_bands(players, bands)
     runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
@@ -111,7 +112,8 @@ def player_table_replay(spark: SparkSession, folder: str, rows_per_chunk: int =
     """Replay the player table in (arrival_ts, id) order, one chunk per micro-batch."""
     run = run_folder(spark, "player_table_replay")
     players = table(spark, folder, "guitar_players")
-    replay = _replay(spark, players, f"{run}/source", rows_per_chunk)
+    write_chunks(chunk_rows(players, ORDER, rows_per_chunk), ORDER, f"{run}/source")
+    replay = stream_chunks(spark, f"{run}/source", players.schema).drop("chunk")
     runner.run(replay, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     schema = replay.schema
     out = spark.read.schema(sinks.with_batch_id(spark, schema)).parquet(f"{run}/out")

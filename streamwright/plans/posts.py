@@ -11,7 +11,7 @@ from ..operators.dedupe import keep_earliest
 from ..operators.joins import bounded_broadcast
 from ..operators.posts import (LINE_ORDER, POST_COLUMNS, decode_envelopes, distinct_posts, english,
                                extract_text, post_lines, render_post)
-from ..operators.sentiment import document_scores, label, score_sentences, sentences
+from ..operators.sentiment import classify, label, scores_from_classes
 from ..operators.windows import floor_time, pane_sums, window_agg
 from ..session import run_folder
 from ..streaming import runner, sinks
@@ -84,13 +84,14 @@ def post_format(spark: SparkSession, folder: str) -> DataFrame:
 # --- sentiment -------------------------------------------------------------------------------------
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
-    sents = sentences(all_posts(spark, folder))
-    return score_sentences(sents, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
+    """Each sentence of each post with its lexicon class 0..4."""
+    classes = classify(all_posts(spark, folder), lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
+    return classes.where(F.col("sentence_no").isNotNull()) \
+        .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
 
 def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
-    classes = score_sentences(sentences(posts), lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
-    return document_scores(posts, classes)
+    return scores_from_classes(classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS))
 
 
 def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def post_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
         posts = english(post_lines(decode_envelopes(batch)).rows).where("has_author")
         posts = keep_earliest(posts, ["post_id"], LINE_ORDER).persist()
         try:
-            scores = document_scores(posts, score_sentences(sentences(posts), lex))
+            scores = scores_from_classes(classify(posts, lex))
             labelled = posts.join(scores, "post_id").withColumn("label", label(F.col("score")))
             out = labelled.select(
                 "post_id", "label",

@@ -15,7 +15,7 @@ from ..functions.text import code_points, lenient_int, split_words
 from ..operators.windows import batch_start, pane_sums, window_agg, window_rows
 from ..session import run_folder
 from ..sources.custom import LineTableSource
-from ..sources.replay import chunk_rows, stream_chunks, write_chunks
+from ..sources.replay import chunk_batches, stream_chunks, write_chunks
 from ..sources.sockets import on_port
 from ..streaming import runner, sinks
 from ..tables import table_path
@@ -200,8 +200,7 @@ def word_batches_to_text(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("value").alias("word"))
 
 
-def word_count_resume(spark: SparkSession, folder: str, rows_per_chunk: int = 500,
-                      first_run_chunks: int | None = None) -> DataFrame:
+def word_count_resume(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Running word count that is stopped part-way and resumed from its checkpoint.
 
     The lines are replayed in arrival order; the first run sees only the first chunks,
@@ -210,10 +209,8 @@ def word_count_resume(spark: SparkSession, folder: str, rows_per_chunk: int = 50
     """
     run = run_folder(spark, "word_count_resume")
     lines = text_lines(spark, folder).select("line_id", "value")
-    chunked = chunk_rows(lines, ["line_id"], rows_per_chunk)
-    total = chunked.agg(F.max("chunk")).first()[0]
-    total = -1 if total is None else total
-    first = first_run_chunks if first_run_chunks is not None else (total + 1) // 2
+    chunked = chunk_batches(lines, ["line_id"], batches)
+    first = batches // 2
 
     def counts():
         src = stream_chunks(spark, f"{run}/source", lines.schema)

@@ -14,7 +14,7 @@ from ..operators.records import decode_clicks, decode_topic_text
 from ..operators.sequences import gaps_to_previous, rolling_mean_last_n
 from ..operators.state import rolling_last_n_stream
 from ..session import run_folder
-from ..sources.replay import chunk_rows, stream_chunks, write_chunks
+from ..sources.replay import chunk_batches, stream_chunks, write_chunks
 from ..sources.topics import on_topic
 from ..streaming import runner, sinks
 from .common import run_to_batches, stream, table
@@ -64,7 +64,7 @@ def click_rolling_average_batch(spark: SparkSession, folder: str, n: int = 10) -
 
 
 def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
-                                 records_per_batch: int = 1000) -> DataFrame:
+                                 batches: int = 4) -> DataFrame:
     """Rolling last-``n`` mean per session over the click stream, with keyed state.
 
     The topic is replayed in record order as several micro-batches; state carries each
@@ -72,7 +72,7 @@ def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
     """
     run = run_folder(spark, "click_rolling_average_stream")
     records = on_topic(table(spark, folder, "topic_records"), "science")
-    write_chunks(chunk_rows(records, CLICK_ORDER, records_per_batch), CLICK_ORDER, f"{run}/source")
+    write_chunks(chunk_batches(records, CLICK_ORDER, batches), CLICK_ORDER, f"{run}/source")
     src = stream_chunks(spark, f"{run}/source", records.schema)
     rows = decode_clicks(src, "drop").rows
     out_schema = "session_id string, partition int, offset bigint, avg_interval double"

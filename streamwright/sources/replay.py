@@ -23,6 +23,12 @@ def chunk_rows(df: DataFrame, order: list[str], rows_per_chunk: int) -> DataFram
     return ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / rows_per_chunk).cast("bigint")).drop("_pos")
 
 
+def chunk_batches(df: DataFrame, order: list[str], batches: int) -> DataFrame:
+    """Add ``chunk`` so that ``df`` replays as about ``batches`` equal micro-batches."""
+    n = df.count()
+    return chunk_rows(df, order, max(1, -(-n // max(1, batches))))
+
+
 def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "overwrite") -> int:
     """Write chunked rows as one file per chunk under ``folder``; returns the chunk count.
 

@@ -37,21 +37,24 @@ class LineTableSource(DataSource):
         return LineTableReader(self.options)
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _dataset(path: str):
+    import pyarrow.dataset as ds
+
+    from ..functions.files import resolve
+    filesystem, base = resolve(path)
+    return ds.dataset(base, format="parquet", filesystem=filesystem)
 
 
 class LineTableReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.path = _local(options["path"])
+        self.path = options["path"]
         self.partitions_per_batch = int(options.get("numPartitions", 4))
         self.visible = int(options["visibleUpTo"]) if "visibleUpTo" in options else None
 
     def _max_line_id(self) -> int:
         """Newest line id, from the Parquet footers' statistics (no data is read)."""
-        import pyarrow.dataset as ds
         top = -1
-        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+        for fragment in _dataset(self.path).get_fragments():
             meta = fragment.metadata
             col = meta.schema.names.index("line_id")
             for rg in range(meta.num_row_groups):
@@ -79,7 +82,7 @@ class LineTableReader(DataSourceStreamReader):
 
     def read(self, partition: LineRange):
         import pyarrow.dataset as ds
-        data = ds.dataset(self.path, format="parquet")
+        data = _dataset(self.path)
         flt = (ds.field("line_id") > partition.lo) & (ds.field("line_id") <= partition.hi)
         table = data.to_table(columns=["line_id", "port", "value"], filter=flt)
         for batch in table.to_batches():

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from ..functions.files import open_for_write
+
 
 def _batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
@@ -169,13 +171,10 @@ class FileEndpoint:
 
 class FileEndpointClient:
     def __init__(self, folder: str, batch_id: int, partition_id: int):
-        import os
-        path = folder[len("file:"):] if folder.startswith("file:") else folder
-        os.makedirs(path, exist_ok=True)
-        self._fh = open(f"{path}/b{batch_id}-p{partition_id}.jsonl", "w", encoding="utf-8")
+        self._fh = open_for_write(folder, f"b{batch_id}-p{partition_id}.jsonl")
 
     def send(self, message: dict) -> None:
-        self._fh.write(json.dumps(message, ensure_ascii=False, default=str) + "\n")
+        self._fh.write((json.dumps(message, ensure_ascii=False, default=str) + "\n").encode("utf-8"))
 
     def close(self) -> None:
         self._fh.close()
@@ -242,14 +241,12 @@ class FileKeyedStore:
 
 class FileKeyedStoreConnection:
     def __init__(self, folder: str, fields: list[str], partition_id: int, epoch_id: int):
-        import os
-        path = folder[len("file:"):] if folder.startswith("file:") else folder
-        os.makedirs(path, exist_ok=True)
         self.fields = fields
-        self._fh = open(f"{path}/e{epoch_id}-p{partition_id}.jsonl", "w", encoding="utf-8")
+        self._fh = open_for_write(folder, f"e{epoch_id}-p{partition_id}.jsonl")
 
     def insert(self, values: tuple) -> None:
-        self._fh.write(json.dumps(dict(zip(self.fields, values)), ensure_ascii=False, default=str) + "\n")
+        record = json.dumps(dict(zip(self.fields, values)), ensure_ascii=False, default=str)
+        self._fh.write((record + "\n").encode("utf-8"))
 
     def close(self) -> None:
         self._fh.close()

@@ -112,3 +112,41 @@ def label(score: Column) -> Column:
         cond = (score >= lo) & (score < hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(NOT_UNDERSTOOD))
+
+
+def sentence_words_array(sentence: Column) -> Column:
+    """The scorer's words of a sentence as an array (lower-cased, outer punctuation removed)."""
+    words = F.transform(F.split(F.lower(sentence), r"\s+", -1), lambda w: strip_non_alnum(w))
+    return F.filter(words, lambda w: F.length(w) > 0)
+
+
+def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 10,
+                         hidden: tuple = (16,), max_iter: int = 40, seed: int = 7):
+    """Train a small neural network (multilayer perceptron) that maps a sentence to a class 0..4.
+
+    ``labelled`` holds ``sentence`` and ``label_col``; words are hashed into
+    ``num_features`` buckets. Training is distributed by MLlib (gradients are aggregated
+    across partitions); the training set is cached for the iterations and released after.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import HashingTF
+
+    data = labelled.select(sentence_words_array(F.col("sentence")).alias("words"),
+                           F.col(label_col).cast("double").alias("label"))
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+        MultilayerPerceptronClassifier(layers=[num_features, *hidden, 5], maxIter=max_iter, seed=seed,
+                                       labelCol="label", featuresCol="features"),
+    ])
+    data = data.persist()
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
+
+
+def apply_sentence_model(model, sents: DataFrame, id_col: str = "post_id") -> DataFrame:
+    """(id, sentence_no, sentence_class) predicted by a model from :func:`train_sentence_model`."""
+    scored = model.transform(sents.select(id_col, "sentence_no", sentence_words_array(F.col("sentence")).alias("words")))
+    return scored.select(id_col, F.col("sentence_no").cast("int"), F.col("prediction").cast("int").alias("sentence_class"))

@@ -11,7 +11,8 @@ from ..operators.dedupe import keep_earliest
 from ..operators.joins import bounded_broadcast
 from ..operators.posts import (LINE_ORDER, POST_COLUMNS, decode_envelopes, distinct_posts, english,
                                extract_text, post_lines, render_post)
-from ..operators.sentiment import classify, label, scores_from_classes
+from ..operators.sentiment import (apply_sentence_model, classify, label, scores_from_classes, sentences,
+                                   train_sentence_model)
 from ..operators.windows import floor_time, pane_sums, window_agg
 from ..session import run_folder
 from ..streaming import runner, sinks
@@ -90,6 +91,25 @@ def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
         .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
 
+def post_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentence classes from a trained neural model in place of the lexicon scorer.
+
+    The model is a multilayer perceptron over hashed words, trained on every sentence of
+    the feed with the lexicon's class as its label, then applied to every sentence. Rows:
+    post_id, sentence_no, sentence_class (the model's) and lexicon_class for comparison.
+    """
+    posts = all_posts(spark, folder)
+    sents = sentences(posts)
+    classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS) \
+        .where(F.col("sentence_no").isNotNull())
+    labelled = sents.join(classes, ["post_id", "sentence_no"])
+    model = train_sentence_model(labelled)
+    predicted = apply_sentence_model(model, sents)
+    return predicted.join(classes.select("post_id", F.col("sentence_no").cast("int"),
+                                         F.col("sentence_class").alias("lexicon_class")),
+                          ["post_id", "sentence_no"])
+
+
 def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
     return scores_from_classes(classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS))
 

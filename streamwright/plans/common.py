@@ -17,9 +17,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+#: Files per micro-batch when a landing folder holds a backlog; ``availableNow`` runs honour
+#: it, so a large backlog is processed as a sequence of bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
-    return stream_table(spark, folder, name)
+    return stream_table(spark, folder, name, MAX_FILES_PER_TRIGGER)
 
 
 def decode_stream_to_folders(spark: SparkSession, source: DataFrame, job: str,

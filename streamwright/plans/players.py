@@ -30,8 +30,13 @@ def join_players_bands(players: DataFrame, bands: DataFrame, how: str = "inner")
     """Players matched to the band whose id they name; works for tables and streams.
 
     ``band_id`` is the band's id for inner joins and the player's band value otherwise.
+    ``left_semi`` and ``left_anti`` keep the players with (or without) a band, with player
+    columns only. With a stream on the left and a table on the right, Spark accepts the
+    joins that preserve the stream side: inner, left, left_semi and left_anti.
     """
     p, b = _players(players), _bands(bands)
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return p.join(b, p["band"] == b["band_key"], how).select("player_id", "player_name", F.col("band").alias("band_id"))
     joined = p.join(b, p["band"] == b["band_key"], how)
     band_id = F.col("band_key") if how == "inner" else F.col("band")
     return joined.select("player_id", "player_name", band_id.alias("band_id"), "band_name", "hometown", "year")

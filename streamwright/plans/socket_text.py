@@ -233,16 +233,20 @@ def continuous_upper_lines(spark: SparkSession, folder: str) -> DataFrame:
     sockets); see :func:`upper_lines_continuous`. Over a landed table it runs in
     micro-batches.
     """
-    upper = text_stream(spark, folder).select("line_id", F.upper("value").alias("value"))
+    upper = upper_lines(text_stream(spark, folder).select("line_id", "value"))
     return run_to_batches(spark, upper, "continuous_upper_lines").dropDuplicates(["line_id"])
 
 
-def upper_lines_continuous(lines: DataFrame, checkpoint: str, sink_format: str, sink_options: dict,
-                           checkpoint_interval: str = "2 seconds"):
+def upper_lines(lines: DataFrame) -> DataFrame:
+    """Map-only: every line upper-cased with full Unicode rules, other columns kept."""
+    return lines.select(*[c for c in lines.columns if c != "value"], F.upper("value").alias("value"))
+
+
+def upper_lines_continuous(lines: DataFrame, checkpoint: str, sink_format: str, sink_options: dict | None = None,
+                           checkpoint_interval: str = "2 seconds", query_name: str | None = None):
     """Start the upper-casing map as a continuous query; the interval sets checkpoint frequency."""
-    upper = lines.select(*[c for c in lines.columns if c != "value"], F.upper("value").alias("value"))
-    return runner.start(upper, checkpoint, sink_format=sink_format, sink_options=sink_options,
-                        trigger={"continuous": checkpoint_interval})
+    return runner.start(upper_lines(lines), checkpoint, sink_format=sink_format, sink_options=sink_options,
+                        trigger={"continuous": checkpoint_interval}, query_name=query_name)
 
 
 def custom_source_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,15 @@ def modified_after(lines: DataFrame, prefix: str, since: str) -> DataFrame:
     return under(lines, prefix).where(F.col("modified_ts") > F.to_timestamp(F.lit(since)))
 
 
+def json_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read JSON lines as a table; without ``schema`` the schema is inferred from the data
+    (fields sorted by name, integers as bigint)."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def json_file_stream(spark: SparkSession, folder: str, schema: StructType | str,
                      corrupt_column: str = "_corrupt_record") -> DataFrame:
     """Watch ``folder`` for JSON-lines files read with a declared schema.

@@ -45,3 +45,10 @@ def run(df: DataFrame, checkpoint: str, *, timeout_s: float | None = None, **kwa
             q.stop()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
+
+
+def console(df: DataFrame, checkpoint: str, *, mode: str = "append", rows: int = 20,
+            trigger: dict | None = None):
+    """Start ``df`` printing the head of every micro-batch to the driver's console."""
+    return start(df, checkpoint, mode=mode, sink_format="console",
+                 sink_options={"numRows": rows, "truncate": False}, trigger=trigger)

@@ -82,6 +82,18 @@ def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
     return sinks.read_batch_folders(spark, f"{run}/out", out_schema)
 
 
+def click_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per click session: clicks, mean and longest interval, first and last click time.
+
+    A plain aggregate, so each task pre-aggregates its share of a hot session before the
+    shuffle and no session is gathered in one place.
+    """
+    return (clicks(spark, folder).groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("clicks"), F.avg("click_interval").alias("avg_interval"),
+                 F.max("click_interval").alias("max_interval"), F.min("timestamp").alias("first_click"),
+                 F.max("timestamp").alias("last_click")))
+
+
 def topic_decode_kv(spark: SparkSession, folder: str, topic: str = "lines") -> DataFrame:
     """Key and value of every record of ``topic`` as text, with its position."""
     records = decode_topic_text(on_topic(stream(spark, folder, "topic_records"), topic))
@@ -126,6 +138,10 @@ SELECT session_id, partition, "offset", avg_interval FROM (
          avg(click_interval) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS avg_interval
   FROM clicks WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, partition, "offset")
 ) WHERE rn >= 10"""
+CLICK_SESSION_SUMMARY_SQL = CLICKS_SQL + """
+SELECT session_id, count(*) AS clicks, avg(click_interval) AS avg_interval, max(click_interval) AS max_interval,
+       min(timestamp) AS first_click, max(timestamp) AS last_click
+FROM clicks GROUP BY session_id"""
 TOPIC_DECODE_KV_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, partition, "offset" FROM topic_records WHERE topic = 'lines'"""
 LINES_UPPER_TO_TOPIC_SQL = """

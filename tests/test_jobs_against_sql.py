@@ -58,6 +58,8 @@ JOBS = [
     (events.purchase_decode, events.PURCHASE_DECODE_SQL),
     (events.purchases_sliding_day, events.PURCHASES_SLIDING_DAY_SQL),
     (events.purchases_tumbling_day, events.PURCHASES_TUMBLING_DAY_SQL),
+    (events.top_item_per_day, events.TOP_ITEM_PER_DAY_SQL),
+    (topics.click_session_summary, topics.CLICK_SESSION_SUMMARY_SQL),
     (topics.click_log, topics.CLICK_LOG_SQL), (topics.click_intervals, topics.CLICK_INTERVALS_SQL),
     (topics.click_rolling_average_batch, topics.CLICK_ROLLING_AVERAGE_SQL),
     (topics.click_rolling_average_stream, topics.CLICK_ROLLING_AVERAGE_SQL),

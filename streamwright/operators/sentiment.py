@@ -3,7 +3,9 @@
 A sentence's class is 2 plus the summed polarity of its words found in the lexicon,
 clamped to 0..4; a document's score is the unweighted mean of its sentence classes, or
 -1 when it has no sentence. The lexicon is a small table joined by broadcast once its
-size has been checked; a caller's model can replace the scorer through ``mapInPandas``.
+size has been checked. A caller's model can replace the scorer through ``mapInPandas``
+(:func:`score_sentences_with_model`), or a small neural network can be trained on Spark
+(:func:`train_sentence_model`).
 """
 
 from __future__ import annotations
@@ -61,26 +63,6 @@ def scores_from_classes(classes: DataFrame, id_col: str = "post_id") -> DataFram
             .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score")))
 
 
-def sentence_words(sents: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """Lower-cased words split on white space, stripped of outer non-alphanumerics."""
-    words = F.split(F.lower("sentence"), r"\s+", -1)
-    return (sents.select(id_col, "sentence_no", F.explode(words).alias("w"))
-            .select(id_col, "sentence_no", strip_non_alnum("w").alias("word"))
-            .where(F.length("word") > 0))
-
-
-def score_sentences(sents: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
-                    max_lexicon_rows: int = 1_000_000) -> DataFrame:
-    """(id, sentence_no, sentence_class) with the lexicon scorer."""
-    lex = bounded_broadcast(lexicon.select("word", "polarity"), max_lexicon_rows)
-    hits = (sentence_words(sents, id_col).join(lex, "word", "inner")
-            .groupBy(id_col, "sentence_no").agg(F.sum("polarity").alias("_p")))
-    return (sents.select(id_col, "sentence_no").join(hits, [id_col, "sentence_no"], "left")
-            .select(id_col, "sentence_no",
-                    F.least(F.greatest(F.lit(2) + F.coalesce("_p", F.lit(0)), F.lit(0)), F.lit(4))
-                    .cast("int").alias("sentence_class")))
-
-
 def score_sentences_with_model(sents: DataFrame, predict: Callable, id_col: str = "post_id") -> DataFrame:
     """Sentence classes from a caller's model.
 
@@ -98,13 +80,6 @@ def score_sentences_with_model(sents: DataFrame, predict: Callable, id_col: str
     return sents.mapInPandas(run, schema)
 
 
-def document_scores(docs: DataFrame, classes: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """(id, score): mean sentence class, -1.0 for documents without a sentence."""
-    means = classes.groupBy(id_col).agg(F.avg("sentence_class").alias("_m"))
-    return (docs.select(id_col).join(means, id_col, "left")
-            .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score")))
-
-
 def label(score: Column) -> Column:
     """The six-way sentiment label of a score."""
     expr = None

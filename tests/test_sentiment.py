@@ -1,8 +1,7 @@
-import datetime as dt
-
 from pyspark.sql import functions as F
 
-from streamwright.operators.sentiment import (apply_sentence_model, classify, scores_from_classes, sentences,
+from streamwright.operators.sentiment import (apply_sentence_model, classify, score_sentences_with_model,
+                                              scores_from_classes, sentences,
                                               train_sentence_model)
 from streamwright.plans.posts import all_posts, lexicon
 
@@ -43,3 +42,15 @@ def test_trained_model_beats_the_majority_class_on_held_out_sentences(spark, sf0
     majority = held_out.groupBy("sentence_class").count().agg(F.max("count")).first()[0] / held_out.count()
     assert total > 100
     assert accuracy > majority
+
+
+def test_a_callers_model_replaces_the_lexicon_scorer(spark):
+    docs = spark.createDataFrame([("p1", "Short one. A much longer second sentence here!")],
+                                 "post_id string, text string")
+
+    def by_length(texts):
+        return (texts.str.len() > 12).astype("int32") * 4
+
+    got = {r.sentence_no: r.sentence_class
+           for r in score_sentences_with_model(sentences(docs), by_length).collect()}
+    assert got == {0: 0, 1: 4}

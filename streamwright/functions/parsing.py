@@ -77,9 +77,15 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True for a JSON object. Renders the value's schema, so prefer :func:`parsed_object` on whole lines."""
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def parsed_object(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (into ``v``) and is a JSON object: its first non-blank is '{'."""
+    return v.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False))
 

@@ -28,19 +28,20 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     staged = with_value_once(lines.select("file_name", "line_no", "arrival_ts", "value"), "_v",
                              P.parse_json(F.col("value")))
     v = F.col("_v")
-    data = P.member(v, "$.data")
+    is_obj = P.parsed_object(F.col("value"), v)
 
     def d(path):
         return P.member(v, f"$.data.{path}")
 
     users = F.try_variant_get(v, "$.includes.users", USERS_TYPE)
-    is_post = (P.is_object(v) & P.is_object(data) & P.is_string(d("id")) & P.is_string(d("text")))
-    is_notice = P.is_object(v) & (P.has_member(v, "$.delete") | P.has_member(v, "$.limit"))
+    # A path below a non-object finds nothing, so string id and text imply an object ``data``.
+    is_post = is_obj & P.is_string(d("id")) & P.is_string(d("text"))
+    is_notice = is_obj & (P.has_member(v, "$.delete") | P.has_member(v, "$.limit"))
     author_id = P.as_type(d("author_id"), "string")
     decoded = staged.select(
         "file_name", "line_no", "arrival_ts", "value",
         is_post.alias("is_post"), is_notice.alias("is_notice"),
-        P.has_member(v, "$.data").alias("has_data"),
+        (is_obj & P.has_member(v, "$.data")).alias("has_data"),
         P.is_string(d("text")).alias("text_is_string"),
         P.as_type(d("id"), "string").alias("post_id"),
         author_id.alias("author_id"),

@@ -83,7 +83,7 @@ def decode_json_records(lines: DataFrame, fields: list, required: list, keep: li
     """
     parsed = with_value_once(lines.select(*keep, "value"), "_v", P.parse_json(F.col("value")))
     members = {name: P.member(F.col("_v"), f"$.{name}") for name, _, _ in fields}
-    ok = P.is_object(F.col("_v"))
+    ok = P.parsed_object(F.col("value"), F.col("_v"))
     for name, _, json_type in fields:
         m = members[name]
         if name in required:
@@ -205,7 +205,7 @@ def decode_purchases(lines: DataFrame, policy: str = "quarantine") -> Decoded:
         F.when(P.is_string(m_time), P.iso_instant(P.as_type(m_time, "string"))).alias("time"),
         F.when(~P.is_absent_or_null(m_item), P.as_type(m_item, "string")).alias("item"),
         F.when(P.is_integer(m_qty), P.as_type(m_qty, "int")).alias("quantity"),
-        P.is_object(v).alias("_obj"))
+        P.parsed_object(F.col("value"), v).alias("_obj"))
     ok = F.col("_obj") & F.col("id").isNotNull() & F.col("time").isNotNull()
     typed = typed.withColumn("_ok", ok)
     return _split(typed, "_ok", ["line_id", "id", "time", "item", "quantity", "arrival_ts"],

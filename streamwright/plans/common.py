@@ -13,8 +13,9 @@ from ..tables import read_table, stream_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Input table; small ones are spread over the cluster's cores (see ``read_table``)."""
     configure(spark)
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, name, spark.sparkContext.defaultParallelism)
 
 
 #: Files per micro-batch when a landing folder holds a backlog; ``availableNow`` runs honour

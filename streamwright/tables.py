@@ -10,9 +10,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """A table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts).
+
+    With ``min_partitions``, a table whose scan yields fewer partitions (a small file with
+    few row groups) is spread round-robin so parsing uses every core. Large tables already
+    scan in many partitions and are left as they are; filters and column pruning still
+    reach the scan below the spread.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,

@@ -13,30 +13,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ..operators.sequences import rank_within_groups
+from ..session import checkpoint_root
 
 _EPOCH_MS = 1_000_000_000_000  # modification time of chunk 0, in epoch milliseconds
 
 
 def chunk_rows(df: DataFrame, order: list[str], rows_per_chunk: int) -> DataFrame:
-    """Add ``chunk``: consecutive chunks of ``rows_per_chunk`` rows in ``order``."""
+    """Add ``chunk``: consecutive chunks of exactly ``rows_per_chunk`` rows in ``order``.
+
+    Each chunk ends up in one partition.
+    """
     ranked = rank_within_groups(df, [], order)
-    return ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / rows_per_chunk).cast("bigint")).drop("_pos")
+    return (ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / rows_per_chunk).cast("bigint"))
+            .drop("_pos").repartition("chunk"))
 
 
 def chunk_batches(df: DataFrame, order: list[str], batches: int) -> DataFrame:
-    """Add ``chunk`` so that ``df`` replays as about ``batches`` equal micro-batches."""
-    n = df.count()
-    return chunk_rows(df, order, max(1, -(-n // max(1, batches))))
+    """Add ``chunk`` so that ``df`` replays as about ``batches`` micro-batches in ``order``.
+
+    Chunks are the ranges of a range partitioning, so each is one partition. The result
+    is checkpointed, which keeps chunks fixed when it is read more than once.
+    """
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(max(1, batches), *[F.col(c) for c in order])
+            .withColumn("chunk", F.spark_partition_id().cast("bigint"))
+            .checkpoint(eager=True))
 
 
 def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "overwrite") -> int:
-    """Write chunked rows as one file per chunk under ``folder``; returns the chunk count.
+    """Write chunked rows (each chunk in one partition) as one file per chunk under
+    ``folder``; returns the chunk count.
 
     ``mode="append"`` adds later chunks to a replay that is already being read, as new
     input landing while a query is stopped.
     """
     spark = chunked.sparkSession
-    (chunked.repartition("chunk").sortWithinPartitions(*order)
+    (chunked.sortWithinPartitions(*order)
      .write.mode(mode).partitionBy("chunk").parquet(folder))
     return _order_files(spark, folder)
 

@@ -191,7 +191,7 @@ def car_push_to_endpoint(spark: SparkSession, folder: str) -> DataFrame:
     return received.dropDuplicates(["path", "line_no"])
 
 
-# --- reference SQL (DuckDB) over the same tables ---------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 #: Valid car lines: JSON objects with a string Name whose other fields have the declared types.
 VALID_CARS_SQL = """

@@ -87,7 +87,7 @@ def people_batches_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batch_folders(spark, f"{run}/json", people.schema, fmt="json")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 #: Valid people lines: eight colon fields, integer id and salary, a real ISO birth date.
 VALID_PEOPLE_SQL = """

@@ -13,7 +13,7 @@ from .common import table
 
 ORDER = ["arrival_ts", "id"]
 OUTPUT = ["player_id", "player_name", "band_id", "band_name", "hometown", "year"]
-#: Reference tables up to this many rows are broadcast to the join; larger ones are shuffled.
+#: Lookup tables up to this many rows are broadcast to the join; larger ones are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -125,7 +125,7 @@ def player_table_replay(spark: SparkSession, folder: str, rows_per_chunk: int =
     return out.select(F.col("batch_id").alias("batch"), "id", "name", "band", "guitars", "arrival_ts")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 PLAYER_BAND_JOIN_SQL = """
 SELECT p.id AS player_id, p.name AS player_name, b.id AS band_id, b.name AS band_name, b.hometown, b.year

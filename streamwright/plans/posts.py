@@ -201,7 +201,7 @@ def post_avg_length_by_window(spark: SparkSession, folder: str) -> DataFrame:
                       [F.count(F.lit(1)).alias("posts"), F.avg(code_points("text")).alias("avg_length")])
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 POSTS_SQL = """
 WITH l AS (

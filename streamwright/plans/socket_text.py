@@ -279,7 +279,7 @@ def custom_source_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batch_folders(spark, f"{run}/out", "line_id bigint, port int, value string")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 LINES_SQL = "WITH lines AS (SELECT line_id, arrival_ts, value FROM socket_lines WHERE port = 12345)"
 TOKENS_SQL = LINES_SQL + """,

@@ -114,7 +114,7 @@ def lines_upper_to_topic(spark: SparkSession, folder: str, source_topic: str = "
     return received.dropDuplicates(["partition", "offset"]).select("partition", "offset", "value")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------------
+# --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 CLICKS_SQL = """
 WITH r AS (

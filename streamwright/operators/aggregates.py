@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 
 def ordered_string_agg(df: DataFrame, col: str, sep: str = ", ", out_col: str = "names",
-                       slices: int | None = None) -> DataFrame:
+                       tiebreak: list[str] = (), slices: int | None = None) -> DataFrame:
     """All values of ``col`` sorted by code point and joined with ``sep``, in one row.
 
-    The sort is distributed: values are range-partitioned into ordered slices, each slice
-    is joined into one partial string, and only the partial strings (one per slice) are
-    combined at the end. An empty input gives ''.
+    The sort is distributed: rows are range-partitioned on (value, ``tiebreak``) into
+    ordered slices, so even one value repeated across a large share of the rows spreads
+    over several slices; each slice is joined into one partial string and only the
+    partial strings (one per slice) are combined at the end. An empty input gives ''.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    parts = (values.repartitionByRange(n, "_v").withColumn("_slice", F.spark_partition_id())
+    key = F.struct(F.col(col).alias("v"), *[F.col(c) for c in tiebreak]).alias("_k")
+    values = df.where(F.col(col).isNotNull()).select(key)
+    parts = (values.repartitionByRange(n, "_k").withColumn("_slice", F.spark_partition_id())
              .groupBy("_slice")
-             .agg(F.min("_v").alias("_first"),
-                  F.array_join(F.array_sort(F.collect_list("_v")), sep).alias("_part")))
+             .agg(F.min("_k").alias("_first"),
+                  F.array_join(F.transform(F.array_sort(F.collect_list("_k")), lambda k: k["v"]), sep).alias("_part")))
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("_first", "_part"))), lambda x: x["_part"])
     return parts.agg(F.coalesce(F.array_join(ordered, sep), F.lit("")).alias(out_col))
 

@@ -80,7 +80,7 @@ def car_avg_horsepower(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_names_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Every car name, repeats kept, sorted by code point and joined with ', '."""
-    return ordered_string_agg(valid_cars(spark, folder), "Name", ", ", "names")
+    return ordered_string_agg(valid_cars(spark, folder), "Name", ", ", "names", tiebreak=["path", "line_no"])
 
 
 def running_avg_horsepower(spark: SparkSession, folder: str) -> DataFrame:

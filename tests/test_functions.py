@@ -54,3 +54,13 @@ def test_sentiment_labels_at_boundaries(spark):
     got = [r[0] for r in df.select(label(F.col("s"))).collect()]
     assert got == ["NOT_UNDERSTOOD", "VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIVE",
                    "NOT_UNDERSTOOD", "NOT_UNDERSTOOD"]
+
+
+def test_ordered_string_agg_splits_a_hot_value(spark):
+    from streamwright.operators.aggregates import ordered_string_agg
+    rows = [("b", i) for i in range(300)] + [("a", 1000), ("c", 1001), ("É", 1002), ("Z", 1003)]
+    df = spark.createDataFrame(rows, "name string, pos int")
+    got = ordered_string_agg(df, "name", ", ", "names", tiebreak=["pos"], slices=6).first()[0]
+    assert got == ", ".join(["Z", "a"] + ["b"] * 300 + ["c", "É"])
+    empty = ordered_string_agg(df.limit(0), "name", ", ", "names").first()[0]
+    assert empty == ""

@@ -41,3 +41,38 @@ def test_stream_state_equals_table_form_across_batches_and_a_restart(spark):
     got = {r.offset: r.avg_interval for r in sinks.read_batch_folders(spark, f"{run}/out", OUT).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def _storage_updates(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 3, 2)
+    kinds = ["text", "text", "text", "image", "video", "audio"]
+    rows = [(i, base + dt.timedelta(seconds=i), rnd.choice(kinds), rnd.randint(0, 11), rnd.randint(0, 3_000_000_000))
+            for i in range(300)]
+    rows.append((300, base + dt.timedelta(seconds=300), "empty", 0, 0))
+    return spark.createDataFrame(rows, "line_id bigint, arrival_ts timestamp, post_type string, post_count int, "
+                                       "storage_used bigint")
+
+
+def test_running_totals_in_update_mode_do_not_depend_on_batches_or_restarts(spark):
+    from streamwright.operators.state import running_totals
+    updates = _storage_updates(spark)
+    want = {r.post_type: (r.total_count, r.total_bytes, r.avg_storage)
+            for r in running_totals(updates, "post_type", "post_count", "storage_used").collect()}
+    assert want["empty"][2] is None
+    run = run_folder(spark, "test_running_totals")
+    chunked = chunk_rows(updates, ["line_id"], 50)
+
+    def run_once():
+        src = stream_chunks(spark, f"{run}/source", updates.schema).drop("chunk")
+        totals = running_totals(src, "post_type", "post_count", "storage_used")
+        runner.run(totals, f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
+        return totals.schema
+
+    write_chunks(chunked.where(F.col("chunk") < 3), ["line_id"], f"{run}/source")
+    run_once()
+    write_chunks(chunked.where(F.col("chunk") >= 3), ["line_id"], f"{run}/source", mode="append")
+    schema = run_once()
+    got = {r.post_type: (r.total_count, r.total_bytes, r.avg_storage)
+           for r in sinks.read_update_log(spark, f"{run}/out", schema, ["post_type"]).collect()}
+    assert got == want

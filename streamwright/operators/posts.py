@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from .dedupe import keep_earliest
-from .records import Decoded, _split, with_value_once
+from .records import Decoded, split_by_validity, with_value_once
 
 USERS_TYPE = ("array<struct<id:string,name:string,username:string,"
               "followers_count:bigint,created_at:string>>")
@@ -89,7 +89,7 @@ def extract_text(envelopes: DataFrame, policy: str = "fail") -> Decoded:
     without a data member are not errors and are skipped.
     """
     data_lines = envelopes.where(F.col("has_data"))
-    return _split(data_lines.withColumn("_ok", F.col("text_is_string")), "_ok",
+    return split_by_validity(data_lines.withColumn("_ok", F.col("text_is_string")), "_ok",
                   ["file_name", "line_no", "text"], ["file_name", "line_no", "value"],
                   policy, "post line")
 

@@ -41,8 +41,9 @@ class Decoded:
     rejects: DataFrame
 
 
-def _split(df: DataFrame, ok: str, out_cols: list, reject_cols: list, policy: str,
-           what: str) -> Decoded:
+def split_by_validity(df: DataFrame, ok: str, out_cols: list, reject_cols: list, policy: str,
+                      what: str) -> Decoded:
+    """Rows where boolean column ``ok`` holds, and rejects, under an error policy."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
     rejects = df.where(~F.col(ok)).select(*reject_cols)
@@ -92,7 +93,7 @@ def decode_json_records(lines: DataFrame, fields: list, required: list, keep: li
             ok = ok & P.typed_member_ok(m, json_type)
     typed = [P.as_type(members[n], t).alias(n) for n, t, _ in fields]
     staged = parsed.select(*keep, "value", *typed, ok.alias("_ok"))
-    return _split(staged, "_ok", [n for n, _, _ in fields] + keep, keep + ["value"], policy, what)
+    return split_by_validity(staged, "_ok", [n for n, _, _ in fields] + keep, keep + ["value"], policy, what)
 
 
 def decode_cars(lines: DataFrame, policy: str = "quarantine") -> Decoded:
@@ -131,7 +132,7 @@ def decode_people(lines: DataFrame, policy: str = "quarantine",
     ok = (F.col("_n") & F.col("id").isNotNull() & F.col("birthDate").isNotNull()
           & F.col("salary").isNotNull())
     typed = typed.withColumn("_ok", ok)
-    return _split(typed, "_ok", PEOPLE_COLUMNS + keep, keep + ["value"], policy, "person line")
+    return split_by_validity(typed, "_ok", PEOPLE_COLUMNS + keep, keep + ["value"], policy, "person line")
 
 
 # --- stocks: headerless CSV -------------------------------------------------------------------
@@ -151,7 +152,7 @@ def decode_stocks(lines: DataFrame, policy: str = "quarantine",
           & F.col("value_").isNotNull())
     typed = typed.withColumn("_ok", ok)
     out = [F.col("company"), F.col("date"), F.col("value_").alias("value")] + keep
-    return _split(typed, "_ok", out, keep + ["value"], policy, "stock line")
+    return split_by_validity(typed, "_ok", out, keep + ["value"], policy, "stock line")
 
 
 # --- socket lines: colour events, storage updates, purchases --------------------------------
@@ -167,7 +168,7 @@ def decode_colour_events(lines: DataFrame, policy: str = "quarantine") -> Decode
         (F.size("_f") == 2).alias("_n"))
     ok = F.col("_n") & F.col("created").isNotNull() & (F.length("color") > 0)
     typed = typed.withColumn("_ok", ok)
-    return _split(typed, "_ok", ["line_id", "arrival_ts", "created", "color"],
+    return split_by_validity(typed, "_ok", ["line_id", "arrival_ts", "created", "color"],
                   ["line_id", "value"], policy, "colour line")
 
 
@@ -185,7 +186,7 @@ def decode_storage_updates(lines: DataFrame, policy: str = "quarantine") -> Deco
     ok = (F.col("_n") & (F.length("post_type") > 0) & F.col("post_count").isNotNull()
           & F.col("storage_used").isNotNull())
     typed = typed.withColumn("_ok", ok)
-    return _split(typed, "_ok", ["line_id", "arrival_ts", "post_type", "post_count", "storage_used"],
+    return split_by_validity(typed, "_ok", ["line_id", "arrival_ts", "post_type", "post_count", "storage_used"],
                   ["line_id", "value"], policy, "storage line")
 
 
@@ -208,7 +209,7 @@ def decode_purchases(lines: DataFrame, policy: str = "quarantine") -> Decoded:
         P.parsed_object(F.col("value"), v).alias("_obj"))
     ok = F.col("_obj") & F.col("id").isNotNull() & F.col("time").isNotNull()
     typed = typed.withColumn("_ok", ok)
-    return _split(typed, "_ok", ["line_id", "id", "time", "item", "quantity", "arrival_ts"],
+    return split_by_validity(typed, "_ok", ["line_id", "id", "time", "item", "quantity", "arrival_ts"],
                   ["line_id", "value"], policy, "purchase line")
 
 
@@ -236,5 +237,5 @@ def decode_clicks(records: DataFrame, policy: str = "quarantine") -> Decoded:
         F.coalesce(F.size("_f") == 2, F.lit(False)).alias("_n"))
     ok = F.col("_n") & (F.length("session_id") > 0) & F.col("click_interval").isNotNull()
     typed = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    return _split(typed, "_ok", ["session_id", "click_interval", "partition", "offset", "timestamp"],
+    return split_by_validity(typed, "_ok", ["session_id", "click_interval", "partition", "offset", "timestamp"],
                   ["partition", "offset", "value"], policy, "click record")

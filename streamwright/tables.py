@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,8 +46,3 @@ def stream_folder(spark: SparkSession, folder: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
-
-
-def utc(col):
-    """Timestamps are stored as UTC instants; make timezone-less ones explicit instants."""
-    return F.to_timestamp(col)

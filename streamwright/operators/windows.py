@@ -118,3 +118,29 @@ def mark_late(events: DataFrame, event_ts: str, arrival_ts: str, batch_s: int, d
                            start.alias("window_start"), end.alias("window_end"))
     return (staged.join(batches.select("batch_start", "watermark"), "batch_start", "left")
             .withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))))
+
+
+def late_counts(events: DataFrame, event_ts: str, arrival_ts: str, batch_s: int, delay_s: int,
+                window_s: int, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Watermark replay on aggregates: one pass over the events.
+
+    Events are first counted per (arrival batch, event window, keys) with their event-time
+    range; per-batch statistics and watermarks come from that table, and the late test
+    (window end at or before the batch's watermark) is applied to its rows, so the join
+    with the watermarks never touches individual events. Returns ``(flagged, batches)``:
+    ``flagged`` has batch_start, window_start, window_end, keys, ``n`` and ``late``;
+    ``batches`` is :func:`watermark_per_batch`'s table.
+    """
+    start = floor_time(event_ts, window_s)
+    fine = (events.groupBy(batch_start(arrival_ts, batch_s).alias("batch_start"), start.alias("window_start"), *keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.min(event_ts).alias("_min"), F.max(event_ts).alias("_max")))
+    per_batch = fine.groupBy("batch_start").agg(
+        F.sum("n").alias("events"), F.min("_min").alias("min_created"), F.max("_max").alias("max_created"))
+    with_prev = exclusive_running_max(per_batch, "batch_start", "max_created", "_prev_max")
+    batches = with_prev.select("batch_start", "events", "min_created", "max_created",
+                               (F.col("_prev_max") - F.expr(f"INTERVAL {int(delay_s)} SECONDS")).alias("watermark"))
+    end = F.timestamp_micros(F.unix_micros("window_start") + int(window_s) * 1_000_000)
+    flagged = (fine.join(batches.select("batch_start", "watermark"), "batch_start", "left")
+               .select("batch_start", "window_start", end.alias("window_end"), *keys, "n",
+                       F.coalesce(end <= F.col("watermark"), F.lit(False)).alias("late")))
+    return flagged, batches

@@ -92,3 +92,14 @@ def test_pane_sums_equal_direct_sliding_windows(spark):
         panes = pane_sums(df, "ts", length, slide, ["k"], {"n": F.lit(1), "total": F.col("v")})
         direct = window_agg(df, "ts", length, slide, ["k"], [F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")])
         assert sorted(map(tuple, panes.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_aggregated_watermark_replay_matches_the_sequences(spark):
+    from streamwright.operators.windows import late_counts
+    for batches, emitted in SEQUENCES:
+        ev = events(spark, batches)
+        flagged, per_batch = late_counts(ev, "created", "arrival_ts", 1, 2, 2, ["color"])
+        final = per_batch.agg(F.max("max_created")).first()[0] - dt.timedelta(seconds=2)
+        kept = flagged.where(~F.col("late") & (F.col("window_end") <= F.lit(final)))
+        got = {(int((r.window_start - EPOCH).total_seconds()), r.color) for r in kept.collect()}
+        assert got == emitted

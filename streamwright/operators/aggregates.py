@@ -27,6 +27,16 @@ def ordered_string_agg(df: DataFrame, col: str, sep: str = ", ", out_col: str =
     return parts.agg(F.coalesce(F.array_join(ordered, sep), F.lit("")).alias(out_col))
 
 
+def aggregate_with(df: DataFrame, column, functions: dict) -> DataFrame:
+    """One row aggregating ``column`` with caller-chosen aggregates, named by the dict keys.
+
+    Each value maps a column to an aggregate column, for example ``F.avg`` or
+    ``lambda c: F.sum(c).cast("bigint")``. Works as a running aggregate on a stream.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return df.agg(*[fn(c).alias(name) for name, fn in functions.items()])
+
+
 def inspect(df: DataFrame, sample_rows: int = 5) -> DataFrame:
     """Print the schema and a few rows, and return the row count as a one-row table."""
     df.printSchema()

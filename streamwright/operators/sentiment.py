@@ -39,28 +39,34 @@ def sentences(docs: DataFrame, id_col: str = "post_id", text_col: str = "text")
 
 
 def classify(docs: DataFrame, lexicon: DataFrame, id_col: str = "post_id", text_col: str = "text",
-             max_lexicon_rows: int = 1_000_000) -> DataFrame:
+             max_lexicon_rows: int = 1_000_000, carry: list[str] = ()) -> DataFrame:
     """Sentence classes of every document in one pass over the documents.
 
-    Returns (id, sentence_no, sentence_class); a document without any sentence keeps one
-    row whose sentence_no and class are null, so document scores need no second read of
-    the documents. Words meet the lexicon in a broadcast join once its size is checked.
+    Returns (id, sentence_no, sentence_class, *carry); a document without any sentence keeps
+    one row whose sentence_no and class are null, so document scores need no second read of
+    the documents. ``carry`` names per-document columns passed through unchanged. Words
+    meet the lexicon in a broadcast join once its size is checked.
     """
+    carry = list(carry)
     lex = bounded_broadcast(lexicon.select("word", "polarity"), max_lexicon_rows)
-    sents = docs.select(id_col, F.posexplode_outer(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
-    words = (sents.select(id_col, "sentence_no", F.explode_outer(F.split(F.lower("sentence"), r"\s+", -1)).alias("w"))
-             .select(id_col, "sentence_no", strip_non_alnum("w").alias("word")))
+    sents = docs.select(id_col, *carry,
+                        F.posexplode_outer(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
+    words = (sents.select(id_col, *carry, "sentence_no",
+                          F.explode_outer(F.split(F.lower("sentence"), r"\s+", -1)).alias("w"))
+             .select(id_col, *carry, "sentence_no", strip_non_alnum("w").alias("word")))
     summed = (words.join(lex, "word", "left")
-              .groupBy(id_col, "sentence_no").agg(F.sum("polarity").alias("_p")))
+              .groupBy(id_col, "sentence_no")
+              .agg(F.sum("polarity").alias("_p"), *[F.first(c).alias(c) for c in carry]))
     clamped = F.least(F.greatest(F.lit(2) + F.coalesce("_p", F.lit(0)), F.lit(0)), F.lit(4)).cast("int")
     return summed.select(id_col, "sentence_no",
-                         F.when(F.col("sentence_no").isNotNull(), clamped).alias("sentence_class"))
+                         F.when(F.col("sentence_no").isNotNull(), clamped).alias("sentence_class"), *carry)
 
 
-def scores_from_classes(classes: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """(id, score) from :func:`classify` output: mean class, or -1.0 without sentences."""
-    return (classes.groupBy(id_col).agg(F.avg("sentence_class").alias("_m"))
-            .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score")))
+def scores_from_classes(classes: DataFrame, id_col: str = "post_id", carry: list[str] = ()) -> DataFrame:
+    """(id, score, *carry) from :func:`classify` output: mean class, or -1.0 without sentences."""
+    carry = list(carry)
+    return (classes.groupBy(id_col).agg(F.avg("sentence_class").alias("_m"), *[F.first(c).alias(c) for c in carry])
+            .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score"), *carry))
 
 
 def score_sentences_with_model(sents: DataFrame, predict: Callable, id_col: str = "post_id") -> DataFrame:

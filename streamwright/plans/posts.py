@@ -185,11 +185,18 @@ def top_hashtags_by_window(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 
 def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hour and hashtag: posts using the tag and their mean sentiment (unscored posts excluded)."""
-    posts = english_posts(spark, folder)
-    scores = _scores(spark, posts, folder)
-    used = hashtags(posts).select("post_id", floor_time("arrival_ts", 3600).alias("window_start"), "tag").distinct()
-    return (used.join(scores, "post_id")
+    """Per hour and hashtag: posts using the tag and their mean sentiment (unscored posts excluded).
+
+    Each post carries its arrival hour and distinct tags through scoring, so the feed is
+    decoded once; the tags are exploded only after each post has one score.
+    """
+    tags = F.array_distinct(F.filter(split_words("text"), lambda t: t.startswith("#")))
+    posts = english_posts(spark, folder).select(
+        "post_id", "text", floor_time("arrival_ts", 3600).alias("window_start"), tags.alias("tags"))
+    classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS,
+                       carry=["window_start", "tags"])
+    scored = scores_from_classes(classes, carry=["window_start", "tags"])
+    return (scored.select("window_start", F.explode("tags").alias("tag"), "score")
             .groupBy("window_start", "tag")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.avg(F.when(F.col("score") != -1.0, F.col("score"))).alias("avg_score")))

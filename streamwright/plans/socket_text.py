@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import code_points, lenient_int, split_words
+from ..operators.aggregates import aggregate_with
 from ..operators.windows import batch_start, pane_sums, window_agg, window_rows
 from ..session import run_folder
 from ..sources.custom import LineTableSource
@@ -63,11 +64,10 @@ def running_number_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_number_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running mean, sum, min, max and sample standard deviation of the numeric lines."""
-    n = lenient_int("value")
-    agg = (text_stream(spark, folder).select(n.alias("n"))
-           .agg(F.avg("n").alias("avg_value"), F.sum("n").cast("bigint").alias("sum_value"),
-                F.min("n").alias("min_value"), F.max("n").alias("max_value"),
-                F.stddev_samp("n").alias("stddev_value")))
+    numbers = text_stream(spark, folder).select(lenient_int("value").alias("n"))
+    agg = aggregate_with(numbers, "n", {
+        "avg_value": F.avg, "sum_value": lambda c: F.sum(c).cast("bigint"), "min_value": F.min,
+        "max_value": F.max, "stddev_value": F.stddev_samp})
     return run_complete(spark, agg, "running_number_stats")
 
 

@@ -92,3 +92,25 @@ def small():
 def test_job_matches_sql(spark, small, job, sql):
     folder, con = small
     assert_same(job(spark, folder), con, sql)
+
+
+ODD_JOBS = [j for j in JOBS if j[0].__name__ in {
+    "car_json_decode", "car_names_joined", "car_upsert_by_name", "people_ages", "stock_file_stream",
+    "line_words", "running_number_stats", "word_count_by_window", "colour_watermarked_counts",
+    "late_data_audit", "storage_stateful_average", "purchase_decode", "click_rolling_average_batch",
+    "click_intervals", "player_guitar_join", "player_band_stream_join", "post_feed_json",
+    "post_sentiment", "hashtag_rank_by_window", "hashtag_sentiment_by_hour"}]
+
+
+@pytest.fixture(scope="module")
+def odd():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with nulls and repeats")
+    return folder, duck(folder)
+
+
+@pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
+def test_job_matches_sql_on_nulls_and_repeats(spark, odd, job, sql):
+    folder, con = odd
+    assert_same(job(spark, folder), con, sql)

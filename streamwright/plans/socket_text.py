@@ -72,10 +72,14 @@ def running_number_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_name_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count per lower-cased line (spaces kept)."""
+    """Running count per lower-cased line (spaces kept).
+
+    One row per distinct line can be a large state, so the stream runs in update mode:
+    each batch writes only the names it changed, and the latest row per name is the result.
+    """
     agg = (text_stream(spark, folder).groupBy(F.lower("value").alias("name"))
            .agg(F.count(F.lit(1)).alias("name_count")))
-    return run_complete(spark, agg, "running_name_count")
+    return run_update(spark, agg, "running_name_count", ["name"])
 
 
 def running_count_modes(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +209,8 @@ def word_count_resume(spark: SparkSession, folder: str, batches: int = 4) -> Dat
 
     The lines are replayed in arrival order; the first run sees only the first chunks,
     more land while the query is stopped, and the second run picks up from the checkpoint.
-    The final counts equal one uninterrupted run.
+    Batches write only the words they changed (update mode); the latest row per word is
+    the result, equal to one uninterrupted run.
     """
     run = run_folder(spark, "word_count_resume")
     lines = text_lines(spark, folder).select("line_id", "value")
@@ -218,12 +223,10 @@ def word_count_resume(spark: SparkSession, folder: str, batches: int = 4) -> Dat
                 .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
 
     write_chunks(chunked.where(F.col("chunk") < first), ["line_id"], f"{run}/source")
-    runner.run(counts(), f"{run}/checkpoint", mode="complete",
-               for_each_batch=sinks.batch_folders(f"{run}/out"))
+    runner.run(counts(), f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
     write_chunks(chunked.where(F.col("chunk") >= first), ["line_id"], f"{run}/source", mode="append")
-    runner.run(counts(), f"{run}/checkpoint", mode="complete",
-               for_each_batch=sinks.batch_folders(f"{run}/out"))
-    return sinks.read_latest_batch(spark, f"{run}/out", "word string, word_count bigint")
+    runner.run(counts(), f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
+    return sinks.read_update_log(spark, f"{run}/out", "word string, word_count bigint", ["word"])
 
 
 def continuous_upper_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,24 +99,26 @@ def _latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 # --- relational table ------------------------------------------------------------------------------
 
 def table_writer(table: str, mode: str) -> Callable:
-    """Write each batch into a catalog table with an explicit mode.
+    """Write each batch into a catalog table partitioned by ``batch_id``, with an explicit mode.
 
-    ``"overwrite"`` replaces the table with every batch, so only the last non-empty batch
-    survives. ``"append"`` keeps every batch; the table is partitioned by batch id and a
-    retried batch overwrites only its own partition, so it is never added twice.
+    ``"overwrite"`` replaces the whole table with every non-empty batch, so only the last
+    one survives. ``"append"`` keeps every batch; a retried batch overwrites only its own
+    partition, so it is never added twice.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if mode == "overwrite":
-            if not batch.isEmpty():
-                batch.write.mode("overwrite").insertInto(table, overwrite=True)
+        if mode == "overwrite" and batch.isEmpty():
             return
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.insertInto(table, overwrite=True)
+        conf = batch.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(key)
+        conf.set(key, "dynamic" if mode == "append" else "static")
+        try:
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.insertInto(table, overwrite=True)
+        finally:
+            conf.set(key, previous)
     return write
 
 

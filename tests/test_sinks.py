@@ -36,3 +36,15 @@ def test_table_writer_append_is_idempotent_per_batch(spark):
     write(df, 1)
     write(df, 1)
     assert spark.table(name).count() == 4
+
+
+def test_table_writer_overwrite_keeps_the_last_non_empty_batch(spark):
+    run = run_folder(spark, "test_table_overwrite")
+    name = "t_" + run.rsplit("/", 1)[-1]
+    spark.sql(f"CREATE TABLE {name} (k int, batch_id bigint) USING parquet PARTITIONED BY (batch_id) "
+              f"LOCATION '{run}/t'")
+    write = sinks.table_writer(name, "overwrite")
+    write(spark.createDataFrame([(1,), (2,)], "k int"), 0)
+    write(spark.createDataFrame([(3,)], "k int"), 1)
+    write(spark.createDataFrame([], "k int"), 2)
+    assert [r.k for r in spark.table(name).collect()] == [3]

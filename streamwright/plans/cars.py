@@ -45,6 +45,7 @@ def car_row_count(spark: SparkSession, folder: str) -> DataFrame:
 # --- projections and filters ------------------------------------------------------------------
 
 def car_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of every valid car line, exactly as given."""
     return valid_cars(spark, folder).select("path", "line_no", "Name")
 
 
@@ -62,6 +63,7 @@ def non_usa_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cars_with_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Cars whose origin is known (an absent origin counts as unknown)."""
     return valid_cars(spark, folder).where(F.col("Origin").isNotNull()) \
         .select("path", "line_no", "Name", "Origin")
 
@@ -75,6 +77,7 @@ def american_car_names(spark: SparkSession, folder: str) -> DataFrame:
 # --- aggregates ---------------------------------------------------------------------------------
 
 def car_avg_horsepower(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean horsepower over all valid car lines, missing values ignored."""
     return valid_cars(spark, folder).agg(F.avg("Horsepower").alias("avg_horsepower"))
 
 

@@ -43,6 +43,7 @@ def join_players_bands(players: DataFrame, bands: DataFrame, how: str = "inner")
 
 
 def player_band_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Players matched to the band they name; the band table is broadcast when small."""
     bands = bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS)
     return join_players_bands(table(spark, folder, "guitar_players"), bands)
 

@@ -115,10 +115,12 @@ def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
 
 
 def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """One sentiment score per post: the mean sentence class, or -1 without sentences."""
     return _scores(spark, all_posts(spark, folder), folder)
 
 
 def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's score with its six-way label."""
     return post_sentiment(spark, folder).withColumn("label", label(F.col("score")))
 
 
@@ -173,6 +175,7 @@ def rank_tags(counts: DataFrame) -> DataFrame:
 
 
 def hashtag_rank_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Every window's hashtags ranked by count, ties by tag, over the complete result."""
     return rank_tags(hashtag_count_by_window(spark, folder)) \
         .select("window_start", "window_end", "tag", "tag_count", "rank")
 

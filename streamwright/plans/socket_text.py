@@ -46,12 +46,14 @@ def short_lines(spark: SparkSession, folder: str, max_chars: int = 5) -> DataFra
 
 
 def line_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every space-separated token of every text line, with its position in the line."""
     return tokens(text_lines(spark, folder)).select("line_id", F.col("position").cast("int"), "word")
 
 
 # --- running aggregates over the stream ---------------------------------------------------------
 
 def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of all text lines, rewritten whole after each batch."""
     agg = text_stream(spark, folder).agg(F.count(F.lit(1)).alias("line_count"))
     return run_complete(spark, agg, "running_line_count")
 
@@ -121,11 +123,13 @@ def trailing_window_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_window_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line in each 10 s window sliding by 5 s (two rows per line)."""
     return window_rows(text_lines(spark, folder), "arrival_ts", 10, 5) \
         .select("window_start", "window_end", "line_id", "value")
 
 
 def tumbling_window_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line in its disjoint 10 s arrival window."""
     return window_rows(text_lines(spark, folder), "arrival_ts", 10) \
         .select("window_start", "window_end", "line_id", "value")
 

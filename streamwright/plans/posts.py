@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.text import code_points, split_words
 from ..operators.dedupe import keep_earliest
 from ..operators.joins import bounded_broadcast
-from ..operators.posts import (LINE_ORDER, POST_COLUMNS, decode_envelopes, distinct_posts, english,
+from ..operators.posts import (LINE_ORDER, decode_envelopes, distinct_posts, english,
                                extract_text, post_lines, render_post)
 from ..operators.sentiment import (apply_sentence_model, classify, label, scores_from_classes, sentences,
                                    train_sentence_model)

@@ -101,7 +101,7 @@ def sentence_words_array(sentence: Column) -> Column:
     return F.filter(words, lambda w: F.length(w) > 0)
 
 
-def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 10,
+def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 9,
                          hidden: tuple = (16,), max_iter: int = 40, seed: int = 7):
     """Train a small neural network (multilayer perceptron) that maps a sentence to a class 0..4.
 

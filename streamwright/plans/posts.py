@@ -91,19 +91,25 @@ def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
         .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
 
-def post_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+def post_sentiment_model(spark: SparkSession, folder: str, max_training_rows: int = 50_000,
+                         seed: int = 7) -> DataFrame:
     """Sentence classes from a trained neural model in place of the lexicon scorer.
 
-    The model is a multilayer perceptron over hashed words, trained on every sentence of
-    the feed with the lexicon's class as its label, then applied to every sentence. Rows:
-    post_id, sentence_no, sentence_class (the model's) and lexicon_class for comparison.
+    The model is a multilayer perceptron over hashed words with the lexicon's class as its
+    label. Training holds its examples as dense blocks, so it uses a seeded random sample of
+    at most ``max_training_rows`` labelled sentences; the trained model is then applied to
+    every sentence of the feed. Rows: post_id, sentence_no, sentence_class (the model's)
+    and lexicon_class for comparison.
     """
     posts = all_posts(spark, folder)
     sents = sentences(posts)
     classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS) \
         .where(F.col("sentence_no").isNotNull())
     labelled = sents.join(classes, ["post_id", "sentence_no"])
-    model = train_sentence_model(labelled)
+    total = labelled.count()
+    training = labelled if total <= max_training_rows else \
+        labelled.sample(withReplacement=False, fraction=max_training_rows / total, seed=seed)
+    model = train_sentence_model(training)
     predicted = apply_sentence_model(model, sents)
     return predicted.join(classes.select("post_id", F.col("sentence_no").cast("int"),
                                          F.col("sentence_class").alias("lexicon_class")),

@@ -76,3 +76,18 @@ def test_running_totals_in_update_mode_do_not_depend_on_batches_or_restarts(spar
     got = {r.post_type: (r.total_count, r.total_bytes, r.avg_storage)
            for r in sinks.read_update_log(spark, f"{run}/out", schema, ["post_type"]).collect()}
     assert got == want
+
+
+def test_explicit_keyed_state_matches_the_built_in_running_totals(spark):
+    from streamwright.operators.state import running_totals, running_totals_with_state
+    updates = _storage_updates(spark)
+    want = {r.post_type: (r.total_count, r.total_bytes, r.avg_storage)
+            for r in running_totals(updates, "post_type", "post_count", "storage_used").collect()}
+    run = run_folder(spark, "test_keyed_fold")
+    write_chunks(chunk_rows(updates, ["line_id"], 60), ["line_id"], f"{run}/source")
+    src = stream_chunks(spark, f"{run}/source", updates.schema).drop("chunk")
+    totals = running_totals_with_state(src, "post_type", "post_count", "storage_used")
+    runner.run(totals, f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
+    got = {r.post_type: (r.total_count, r.total_bytes, r.avg_storage)
+           for r in sinks.read_update_log(spark, f"{run}/out", totals.schema, ["post_type"]).collect()}
+    assert got == want

@@ -10,6 +10,7 @@ T = dt.datetime(2026, 3, 2)
 
 
 def small_tables(spark):
+    """Players, bands and guitars made up for the tests."""
     bands = spark.createDataFrame([(1, "AC/DC", "Sydney", 1973, T), (0, "Led Zeppelin", "London", 1968, T),
                                    (3, "Metallica", "Los Angeles", 1981, T), (4, "The Beatles", "Liverpool", 1960, T)],
                                   "id bigint, name string, hometown string, year bigint, arrival_ts timestamp")

@@ -15,6 +15,7 @@ def lines(spark, values, prefix="cars/x.json"):
 
 
 def test_car_lines_are_checked_against_the_declared_types(spark):
+    # made-up car lines for the test, broken ones on purpose
     values = ['{"Name":"a","Horsepower":130,"Year":"1970-01-01","Origin":"USA"}',
               '{"Name":"b","Horsepower":null,"Miles_per_Gallon":18}',
               '{"Name":"c","Horsepower":"fast"}', '{"Name":12}', '{"Name":null}', '', 'null', '[]',
@@ -29,12 +30,14 @@ def test_car_lines_are_checked_against_the_declared_types(spark):
 
 
 def test_fail_policy_stops_on_the_first_bad_line(spark):
+    # a made-up good line and a deliberately broken one
     d = decode_cars(lines(spark, ['{"Name":"a"}', "junk"]), "fail")
     with pytest.raises(Exception, match="malformed car line"):
         d.rows.collect()
 
 
 def test_people_lines(spark):
+    # made-up people (names, birth dates, ssn, salaries are invented), some lines corrupted on purpose
     values = ["1:Ann::Lee:F:2000-02-29:123-45-6789:50000", "2:Bo:X:Yu:M:1999-02-30:1:2",
               "3:Cy:Z:Q:M:1980-01-01:1:n/a", "", "4:Di:Z:Q", "5:Ed:Z:Q:M:1980-01-01:1:2:extra",
               "1:Ann::Lee:F:2000-02-29:123-45-6789:50000"]
@@ -46,6 +49,7 @@ def test_people_lines(spark):
 
 
 def test_stock_lines(spark):
+    # made-up prices, some lines malformed on purpose
     values = ["AAA,Jan 1 2000,10.5", "AAA,Jan 01 2000,11", "AAA,Sept 1 2000,1", "AAA,2000-01-01,1",
               "AAA,Feb 1 2000,", ",Feb 1 2000,3", "AAA,Feb 1 2000,3,4"]
     d = decode_stocks(lines(spark, values, "stocks/AAA.csv"))
@@ -59,6 +63,7 @@ def sockets(spark, values):
 
 
 def test_colour_storage_and_purchase_lines(spark):
+    # made-up socket lines, some malformed on purpose
     colours = decode_colour_events(sockets(spark, ["1000,blue", "2000,Blue", "x,red", "3000,", "4000,a,b"]))
     assert [(r.line_id, r.color) for r in colours.rows.collect()] == [(0, "blue"), (1, "Blue")]
     assert colours.rows.collect()[0].created == dt.datetime(1970, 1, 1, 0, 0, 1)
@@ -76,6 +81,7 @@ def test_colour_storage_and_purchase_lines(spark):
 
 
 def test_click_records(spark):
+    # made-up click records, some malformed on purpose
     values = [b"s1,100", b"s1,n/a", b",512", b"s2", None, b"s2,1,2", b"s2,0"]
     df = spark.createDataFrame([(None, v, "science", 0, i, TS, 0) for i, v in enumerate(values)],
                                "key binary, value binary, topic string, partition int, offset bigint, "

@@ -20,6 +20,7 @@ def drain(spark, df, run):
 
 def test_json_folder_stream_keeps_broken_lines_for_quarantine(spark):
     run = run_folder(spark, "test_json_stream")
+    # made-up car file with one deliberately truncated line
     write_file(f"{run}/in", "a.json", '{"Name":"x","Horsepower":130}\n{"Name":"y","Horsepower":\n'
                                       '{"Name":"z","Origin":"Japan"}\n')
     rows = drain(spark, json_file_stream(spark, f"{run}/in", CAR_SCHEMA_DDL), run)

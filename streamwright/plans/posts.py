@@ -193,6 +193,26 @@ def top_hashtags_by_window(spark: SparkSession, folder: str, k: int = 10) -> Dat
             .select("window_start", "window_end", "rank", "tag", "tag_count"))
 
 
+def rank_windows_live(tags: DataFrame, checkpoint: str, out: str, length_s: int = 60, slide_s: int = 10,
+                      k: int | None = None, trigger: dict | None = None):
+    """Live form of the window ranking over a stream of (arrival_ts, tag) rows.
+
+    Counts run in complete mode, so every micro-batch hands the whole result to the
+    callback, which ranks it (optionally keeping the top ``k``) and writes it to a folder per
+    batch id. Ranking the complete result, never only the rows a batch changed, keeps ranks
+    right. Returns the started query.
+    """
+    counts = window_agg(tags, "arrival_ts", length_s, slide_s, ["tag"], [F.count(F.lit(1)).alias("tag_count")])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_tags(batch)
+        if k is not None:
+            ranked = ranked.where(F.col("rank") <= k)
+        ranked.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return runner.start(counts, checkpoint, mode="complete", for_each_batch=write, trigger=trigger)
+
+
 def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour and hashtag: posts using the tag and their mean sentiment (unscored posts excluded).
 

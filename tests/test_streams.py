@@ -56,3 +56,29 @@ def test_stream_static_semi_and_anti_joins(spark):
     semi = {r.player_id for r in join_players_bands(players, bands, "left_semi").collect()}
     anti = {r.player_id for r in join_players_bands(players, bands, "left_anti").collect()}
     assert semi == {0, 1, 3} and anti == {2}
+
+
+def test_live_window_ranking_ranks_the_complete_result(spark):
+    import datetime as dt
+    import random
+
+    from streamwright.plans.posts import rank_tags, rank_windows_live
+    from streamwright.operators.windows import window_agg
+    rnd = random.Random(4)
+    base = dt.datetime(2026, 3, 2)
+    rows = [(base + dt.timedelta(seconds=rnd.randint(0, 300)), rnd.choice(["#a", "#b", "#B", "#c", "#"]))
+            for _ in range(400)]
+    tags = spark.createDataFrame(rows, "arrival_ts timestamp, tag string")
+    run = run_folder(spark, "test_live_rank")
+    spark.createDataFrame(rows[:200], tags.schema).write.parquet(f"{run}/in")
+    spark.createDataFrame(rows[200:], tags.schema).write.mode("append").parquet(f"{run}/in")
+    src = spark.readStream.schema(tags.schema).option("maxFilesPerTrigger", 4).parquet(f"{run}/in")
+    q = rank_windows_live(src, f"{run}/ck", f"{run}/out", k=2, trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted(map(tuple, sinks.read_latest_batch(
+        spark, f"{run}/out", "window_start timestamp, window_end timestamp, tag string, tag_count bigint, rank int")
+        .collect()))
+    direct = rank_tags(window_agg(tags, "arrival_ts", 60, 10, ["tag"], [F.count(F.lit(1)).alias("tag_count")]))
+    want = sorted(map(tuple, direct.where("rank <= 2").select("window_start", "window_end", "tag", "tag_count", "rank")
+                      .collect()))
+    assert got == want

@@ -1,10 +1,10 @@
 """Ordered sequences inside groups: positions, running sums, rolling means and gaps.
 
 A group (for example one click session) may hold a large share of all rows, so nothing
-here puts a whole group in one task. Rows are range-partitioned on (group, order), which
-splits a hot group into consecutive slices; positions and running sums are computed inside
-each slice and shifted by the totals of the group's earlier slices (a table of at most one
-row per group and slice). Looking back a fixed number of rows is then an equi-join on
+here puts a whole group in one task. Rows are cut into consecutive ranges of the ordering
+(slices), which splits a hot group; positions and running sums are computed inside each
+(group, slice) and shifted by the totals of the group's earlier slices (a table of at most
+one row per group and slice). Looking back a fixed number of rows is then an equi-join on
 (group, position), which spreads evenly whatever the group sizes.
 """
 
@@ -12,23 +12,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import checkpoint_root
 
 
+def _numeric_key(df: DataFrame, col: str):
+    """``col`` as a double when it is numeric or a timestamp, else None."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(col).cast("timestamp")).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(col)).cast("double")
+    if isinstance(dtype, T.NumericType):
+        return F.col(col).cast("double")
+    return None
+
+
+def _sliced(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
+    """Add ``_slice``: consecutive ranges of the ordering, stable if tasks are re-run.
+
+    With a numeric or time first ordering column the ranges are cut at its approximate
+    quantiles (one pass over that column) and assigned by binary search; otherwise the
+    rows are range-partitioned and checkpointed so the slice numbers cannot change.
+    """
+    key = _numeric_key(df, order[0])
+    if key is None:
+        checkpoint_root(df.sparkSession)
+        return (df.repartitionByRange(n, *[F.col(c) for c in group + order])
+                .withColumn("_slice", F.spark_partition_id())
+                .checkpoint(eager=True))
+    from pyspark.ml.feature import Bucketizer
+    keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
+    cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 0.001) if n > 1 else []
+    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
+    return bucketizer.transform(keyed).withColumn("_slice", F.col("_bucket").cast("int")).drop("_key", "_bucket")
+
+
 def rank_within_groups(df: DataFrame, group: list[str], order: list[str], sums: list[str] = (),
                        slices: int | None = None) -> DataFrame:
     """Add ``_pos`` (1-based position in the group by ``order``) and ``_cum_<c>`` running sums.
 
-    ``order`` must make rows unique within a group. The sliced input is checkpointed to the
-    shared checkpoint folder so slice numbers stay fixed if tasks are re-run.
+    ``order`` must make rows unique within a group. Rows are cut into consecutive slices of
+    the ordering (see ``_sliced``), so a group holding a large share of the rows spans
+    several slices and no task holds it whole.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, *[F.col(c) for c in group + order])
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = _sliced(df, group, order, n)
     local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
     run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_lpos", F.row_number().over(local_w))

@@ -45,25 +45,34 @@ def _dataset(path: str):
     return ds.dataset(base, format="parquet", filesystem=filesystem)
 
 
+def _fragment_max(fragment) -> int:
+    """Largest line id in one Parquet file: footer statistics, or the column if they are missing."""
+    meta = fragment.metadata
+    col = meta.schema.names.index("line_id")
+    top = -1
+    for rg in range(meta.num_row_groups):
+        stats = meta.row_group(rg).column(col).statistics
+        if stats is None or not stats.has_min_max:
+            values = fragment.to_table(columns=["line_id"])["line_id"].to_pylist()
+            return max([-1] + [v for v in values if v is not None])
+        top = max(top, stats.max)
+    return top
+
+
 class LineTableReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.partitions_per_batch = int(options.get("numPartitions", 4))
         self.visible = int(options["visibleUpTo"]) if "visibleUpTo" in options else None
+        self._file_max: dict[str, int] = {}
 
     def _max_line_id(self) -> int:
-        """Newest line id, from the Parquet footers' statistics (no data is read)."""
+        """Newest line id, from Parquet footer statistics; each file's value is read once."""
         top = -1
         for fragment in _dataset(self.path).get_fragments():
-            meta = fragment.metadata
-            col = meta.schema.names.index("line_id")
-            for rg in range(meta.num_row_groups):
-                stats = meta.row_group(rg).column(col).statistics
-                if stats is None or not stats.has_min_max:
-                    table = fragment.to_table(columns=["line_id"])
-                    top = max([top] + [v for v in table["line_id"].to_pylist() if v is not None])
-                    break
-                top = max(top, stats.max)
+            if fragment.path not in self._file_max:
+                self._file_max[fragment.path] = _fragment_max(fragment)
+            top = max(top, self._file_max[fragment.path])
         return top if self.visible is None else min(top, self.visible)
 
     def initialOffset(self) -> dict:

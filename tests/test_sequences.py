@@ -69,3 +69,12 @@ def test_gaps_between_consecutive_clicks(spark):
     pdf = pdf[pdf["prev"].notna()]
     want = {r.offset: int((r.timestamp - r.prev) / pd.Timedelta(milliseconds=1)) for r in pdf.itertuples()}
     assert got == want
+
+
+def test_a_hot_session_is_split_across_slices(spark):
+    from streamwright.operators.sequences import _sliced
+    sliced = _sliced(clicks(spark), ["session_id"], ORDER, 6)
+    per_slice = {r._slice: r.n for r in sliced.where("session_id = 'hot'").groupBy("_slice").count()
+                 .withColumnRenamed("count", "n").collect()}
+    assert len(per_slice) >= 5
+    assert max(per_slice.values()) < 0.3 * sum(per_slice.values())

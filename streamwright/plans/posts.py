@@ -25,13 +25,21 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return decode_envelopes(table(spark, folder, "post_envelopes"))
 
 
-def all_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct posts of every language, each from its earliest line."""
-    return distinct_posts(post_lines(envelopes(spark, folder)).rows)
+def all_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct posts of every language, each from its earliest line.
+
+    With ``columns``, only those fields (plus the id and line order) are decoded and
+    shuffled; fields nobody reads are never extracted.
+    """
+    rows = post_lines(envelopes(spark, folder)).rows
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["post_id", *columns, *LINE_ORDER]))
+    return distinct_posts(rows)
 
 
-def english_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return english(all_posts(spark, folder))
+def english_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct English posts (``lang`` exactly 'en'), each from its earliest line."""
+    return english(all_posts(spark, folder, None if columns is None else [*columns, "lang"]))
 
 
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +94,7 @@ def post_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each sentence of each post with its lexicon class 0..4."""
-    classes = classify(all_posts(spark, folder), lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
+    classes = classify(all_posts(spark, folder, ["text"]), lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
     return classes.where(F.col("sentence_no").isNotNull()) \
         .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
@@ -101,7 +109,7 @@ def post_sentiment_model(spark: SparkSession, folder: str, max_training_rows: in
     every sentence of the feed. Rows: post_id, sentence_no, sentence_class (the model's)
     and lexicon_class for comparison.
     """
-    posts = all_posts(spark, folder)
+    posts = all_posts(spark, folder, ["text"])
     sents = sentences(posts)
     classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS) \
         .where(F.col("sentence_no").isNotNull())
@@ -122,7 +130,7 @@ def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
 
 def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """One sentiment score per post: the mean sentence class, or -1 without sentences."""
-    return _scores(spark, all_posts(spark, folder), folder)
+    return _scores(spark, all_posts(spark, folder, ["text"]), folder)
 
 
 def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +178,7 @@ def hashtags(posts: DataFrame) -> DataFrame:
 
 def hashtag_count_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Hashtag occurrences in English posts per 60 s window sliding by 10 s."""
-    return pane_sums(hashtags(english_posts(spark, folder)), "arrival_ts", 60, 10, ["tag"],
+    return pane_sums(hashtags(english_posts(spark, folder, ["arrival_ts", "text"])), "arrival_ts", 60, 10, ["tag"],
                      {"tag_count": F.lit(1)}).withColumn("tag_count", F.col("tag_count").cast("bigint"))
 
 
@@ -220,7 +228,7 @@ def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     decoded once; the tags are exploded only after each post has one score.
     """
     tags = F.array_distinct(F.filter(split_words("text"), lambda t: t.startswith("#")))
-    posts = english_posts(spark, folder).select(
+    posts = english_posts(spark, folder, ["arrival_ts", "text"]).select(
         "post_id", "text", floor_time("arrival_ts", 3600).alias("window_start"), tags.alias("tags"))
     classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS,
                        carry=["window_start", "tags"])
@@ -233,7 +241,7 @@ def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_avg_length_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Mean text length (code points) of English posts per 5 s tumbling arrival window."""
-    return window_agg(english_posts(spark, folder), "arrival_ts", 5, None, [],
+    return window_agg(english_posts(spark, folder, ["arrival_ts", "text"]), "arrival_ts", 5, None, [],
                       [F.count(F.lit(1)).alias("posts"), F.avg(code_points("text")).alias("avg_length")])
 
 

@@ -32,3 +32,12 @@ def test_hour_windows_expand_panes_not_rows(spark, sf001):
 
 def test_lexicon_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(posts.post_sentiment(spark, sf001))
+
+
+def test_no_window_holds_a_whole_click_session(spark, sf001):
+    import re
+
+    from streamwright.plans import topics
+    p = plan(topics.click_rolling_average_batch(spark, sf001))
+    specs = re.findall(r"windowspecdefinition\(session_id#\d+, (\w+)", p)
+    assert specs and all(s == "_slice" for s in specs)

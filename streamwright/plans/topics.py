@@ -23,6 +23,7 @@ CLICK_ORDER = ["timestamp", "partition", "offset"]
 
 
 def clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks of the 'science' topic (malformed records skipped)."""
     return decode_clicks(on_topic(table(spark, folder, "topic_records"), "science"), "drop").rows
 
 

@@ -221,6 +221,20 @@ def rank_windows_live(tags: DataFrame, checkpoint: str, out: str, length_s: int
     return runner.start(counts, checkpoint, mode="complete", for_each_batch=write, trigger=trigger)
 
 
+def tag_counts_live(tags: DataFrame, delay: str = "1 minute", length_s: int = 60,
+                    slide_s: int = 10) -> DataFrame:
+    """Live form of the window counts with bounded state, for append mode.
+
+    With a watermark of ``delay`` on ``arrival_ts``, each (window, tag) count is emitted
+    once, when the watermark passes the window's end, and its state is dropped then; tags
+    arriving after their window has closed are not counted.
+    """
+    w = F.window("arrival_ts", f"{int(length_s)} seconds", f"{int(slide_s)} seconds").alias("_w")
+    return (tags.withWatermark("arrival_ts", delay).groupBy(w, "tag")
+            .agg(F.count(F.lit(1)).alias("tag_count"))
+            .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "tag", "tag_count"))
+
+
 def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour and hashtag: posts using the tag and their mean sentiment (unscored posts excluded).
 

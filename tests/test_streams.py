@@ -82,3 +82,37 @@ def test_live_window_ranking_ranks_the_complete_result(spark):
     want = sorted(map(tuple, direct.where("rank <= 2").select("window_start", "window_end", "tag", "tag_count", "rank")
                       .collect()))
     assert got == want
+
+
+def test_live_tag_counts_emit_closed_windows_once_with_bounded_state(spark):
+    import datetime as dt
+
+    from streamwright.plans.posts import tag_counts_live
+    from streamwright.operators.windows import window_agg
+    base = dt.datetime(2026, 3, 2)
+    # made-up tag arrivals: two batches, then one far later to close every earlier window
+    first = [(base + dt.timedelta(seconds=s), t) for s, t in [(1, "#a"), (5, "#a"), (15, "#b"), (70, "#a")]]
+    second = [(base + dt.timedelta(seconds=s), t) for s, t in [(130, "#b"), (135, "#a")]]
+    closing = [(base + dt.timedelta(seconds=600), "#z")]
+    schema = "arrival_ts timestamp, tag string"
+    run = run_folder(spark, "test_live_tags")
+    spark.createDataFrame(first, schema).write.parquet(f"{run}/in")
+    src = spark.readStream.schema(schema).parquet(f"{run}/in")
+    seen = []
+    q = runner.start(tag_counts_live(src, delay="30 seconds"), f"{run}/ck", mode="append",
+                     for_each_batch=lambda b, i: seen.extend(map(tuple, b.collect())),
+                     trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        for rows in (second, closing):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{run}/in")
+            q.processAllAvailable()
+        for _ in range(3):
+            time.sleep(0.5)
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    everything = spark.createDataFrame(first + second, schema)
+    want = {tuple(r) for r in window_agg(everything, "arrival_ts", 60, 10, ["tag"],
+                                         [F.count(F.lit(1)).alias("tag_count")]).collect()}
+    assert set(seen) == want and len(seen) == len(want)

@@ -144,3 +144,23 @@ def late_counts(events: DataFrame, event_ts: str, arrival_ts: str, batch_s: int,
                .select("batch_start", "window_start", end.alias("window_end"), *keys, "n",
                        F.coalesce(end <= F.col("watermark"), F.lit(False)).alias("late")))
     return flagged, batches
+
+
+def zero_fill(df: DataFrame, start_col: str, step_s: int, fill: dict) -> DataFrame:
+    """Add a row for every empty window between the first and the last one.
+
+    Windows are ``step_s`` apart starting at epoch-aligned ``start_col`` values; missing ones
+    get the values in ``fill`` (for example ``{"total_chars": 0}``) and nulls elsewhere. The
+    generated range grows with the time span covered, not with the data.
+    """
+    spark = df.sparkSession
+    bounds = df.agg(F.min(F.unix_micros(start_col)).alias("lo"), F.max(F.unix_micros(start_col)).alias("hi")).first()
+    if bounds.lo is None:
+        return df
+    step = int(step_s) * 1_000_000
+    starts = (spark.range(0, (bounds.hi - bounds.lo) // step + 1)
+              .select(F.timestamp_micros(F.lit(bounds.lo) + F.col("id") * step).alias(start_col)))
+    filled = starts.join(df, start_col, "left")
+    for col, value in fill.items():
+        filled = filled.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    return filled.select(*df.columns)

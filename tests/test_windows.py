@@ -103,3 +103,13 @@ def test_aggregated_watermark_replay_matches_the_sequences(spark):
         kept = flagged.where(~F.col("late") & (F.col("window_end") <= F.lit(final)))
         got = {(int((r.window_start - EPOCH).total_seconds()), r.color) for r in kept.collect()}
         assert got == emitted
+
+
+def test_zero_fill_adds_the_empty_windows(spark):
+    from streamwright.operators.windows import zero_fill
+    base = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([(base, 5), (base + dt.timedelta(seconds=3), 2)], "batch_start timestamp, total int")
+    got = sorted((r.batch_start, r.total) for r in zero_fill(df, "batch_start", 1, {"total": 0}).collect())
+    assert got == [(base, 5), (base + dt.timedelta(seconds=1), 0), (base + dt.timedelta(seconds=2), 0),
+                   (base + dt.timedelta(seconds=3), 2)]
+    assert zero_fill(df.limit(0), "batch_start", 1, {"total": 0}).count() == 0

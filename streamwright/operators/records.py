@@ -5,8 +5,8 @@ One error policy governs bad input:
 
 * ``"quarantine"``: bad lines go to ``rejects`` with their position and raw value;
 * ``"drop"``: the same rows, the caller simply ignores ``rejects``;
-* ``"fail"``: the first bad line fails the job (the strict behaviour of line parsers that
-  throw on malformed input).
+* ``"fail"`` (the default): the first bad line fails the job, as line parsers that throw
+  on malformed input do.
 
 All decoding is built-in expressions, so it runs inside whole-stage code generation on
 tables and streams alike.
@@ -75,7 +75,7 @@ CAR_SCHEMA_DDL = ", ".join(f"{n} {t}" for n, t, _ in CAR_FIELDS)
 
 
 def decode_json_records(lines: DataFrame, fields: list, required: list, keep: list,
-                        policy: str = "quarantine", what: str = "record") -> Decoded:
+                        policy: str = "fail", what: str = "record") -> Decoded:
     """Decode JSON-object lines against a declared schema.
 
     ``fields`` lists (name, Spark type, JSON type); ``required`` names fields that must be
@@ -96,7 +96,7 @@ def decode_json_records(lines: DataFrame, fields: list, required: list, keep: li
     return split_by_validity(staged, "_ok", [n for n, _, _ in fields] + keep, keep + ["value"], policy, what)
 
 
-def decode_cars(lines: DataFrame, policy: str = "quarantine") -> Decoded:
+def decode_cars(lines: DataFrame, policy: str = "fail") -> Decoded:
     """Car records from JSON lines (path, line_no, modified_ts, value).
 
     A line is a car when it is a JSON object with a string ``Name`` and every other
@@ -111,7 +111,7 @@ def decode_cars(lines: DataFrame, policy: str = "quarantine") -> Decoded:
 PEOPLE_COLUMNS = ["id", "firstName", "middleName", "lastName", "gender", "birthDate", "ssn", "salary"]
 
 
-def decode_people(lines: DataFrame, policy: str = "quarantine",
+def decode_people(lines: DataFrame, policy: str = "fail",
                   keep: tuple = ("path", "line_no", "modified_ts")) -> Decoded:
     """``id:firstName:middleName:lastName:gender:birthDate:ssn:salary`` lines.
 
@@ -137,7 +137,7 @@ def decode_people(lines: DataFrame, policy: str = "quarantine",
 
 # --- stocks: headerless CSV -------------------------------------------------------------------
 
-def decode_stocks(lines: DataFrame, policy: str = "quarantine",
+def decode_stocks(lines: DataFrame, policy: str = "fail",
                   keep: tuple = ("path", "line_no")) -> Decoded:
     """``company,date,price`` lines with dates written like ``Jan 1 2000``."""
     keep = list(keep)
@@ -157,7 +157,7 @@ def decode_stocks(lines: DataFrame, policy: str = "quarantine",
 
 # --- socket lines: colour events, storage updates, purchases --------------------------------
 
-def decode_colour_events(lines: DataFrame, policy: str = "quarantine") -> Decoded:
+def decode_colour_events(lines: DataFrame, policy: str = "fail") -> Decoded:
     """``epochMillis,colour`` lines into (line_id, arrival_ts, created, color)."""
     staged = with_value_once(lines.select("line_id", "arrival_ts", "value"), "_f", P.fields(F.col("value"), ","))
     ms = P.strict_int(P.field(F.col("_f"), 0), "bigint")
@@ -172,7 +172,7 @@ def decode_colour_events(lines: DataFrame, policy: str = "quarantine") -> Decode
                   ["line_id", "value"], policy, "colour line")
 
 
-def decode_storage_updates(lines: DataFrame, policy: str = "quarantine") -> Decoded:
+def decode_storage_updates(lines: DataFrame, policy: str = "fail") -> Decoded:
     """``postType,count,bytes`` lines; fields are trimmed, bytes may exceed 32 bits."""
     staged = with_value_once(lines.select("line_id", "arrival_ts", "value"), "_f", P.fields(F.col("value"), ","))
     def t(i):
@@ -190,7 +190,7 @@ def decode_storage_updates(lines: DataFrame, policy: str = "quarantine") -> Deco
                   ["line_id", "value"], policy, "storage line")
 
 
-def decode_purchases(lines: DataFrame, policy: str = "quarantine") -> Decoded:
+def decode_purchases(lines: DataFrame, policy: str = "fail") -> Decoded:
     """JSON purchases ``{"id","time","item","quantity"}``.
 
     Valid when the line is a JSON object with a string id and a string ISO-8601 instant.
@@ -222,7 +222,7 @@ def decode_topic_text(records: DataFrame) -> DataFrame:
                           "topic", "partition", "offset", "timestamp")
 
 
-def decode_clicks(records: DataFrame, policy: str = "quarantine") -> Decoded:
+def decode_clicks(records: DataFrame, policy: str = "fail") -> Decoded:
     """``sessionId,clickInterval`` topic values into typed clicks.
 
     Exactly two comma fields: a non-empty session id (kept as given) and a base-10

@@ -32,7 +32,7 @@ def car_stream(spark: SparkSession, folder: str) -> DataFrame:
 def car_json_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the cars folder with the declared car schema; broken lines are quarantined."""
     lines = under(stream(spark, folder, "landed_files"), PREFIX)
-    rows_schema = decode_cars(under(table(spark, folder, "landed_files"), PREFIX)).rows.schema
+    rows_schema = decode_cars(under(table(spark, folder, "landed_files"), PREFIX), "quarantine").rows.schema
     return decode_stream_to_folders(spark, lines, "car_json_decode",
                                     lambda b: decode_cars(b, "quarantine"), rows_schema)
 

@@ -12,7 +12,7 @@ from .common import decode_stream_to_folders, run_to_batches, stream, table
 def stock_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the stocks folder and parse ``company,date,price`` lines; bad lines are quarantined."""
     lines = under(stream(spark, folder, "landed_files"), "stocks/")
-    schema = decode_stocks(under(table(spark, folder, "landed_files"), "stocks/")).rows.schema
+    schema = decode_stocks(under(table(spark, folder, "landed_files"), "stocks/"), "quarantine").rows.schema
     return decode_stream_to_folders(spark, lines, "stock_file_stream",
                                     lambda b: decode_stocks(b, "quarantine"), schema)
 

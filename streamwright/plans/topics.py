@@ -48,7 +48,7 @@ def click_log(spark: SparkSession, folder: str, show_batches: bool = True) -> Da
             batch.unpersist()
 
     runner.run(src, f"{run}/checkpoint", for_each_batch=write)
-    schema = decode_clicks(on_topic(table(spark, folder, "topic_records"), "science")).rows.schema
+    schema = decode_clicks(on_topic(table(spark, folder, "topic_records"), "science"), "quarantine").rows.schema
     return sinks.read_batch_folders(spark, f"{run}/rows", schema)
 
 

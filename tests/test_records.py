@@ -20,7 +20,7 @@ def test_car_lines_are_checked_against_the_declared_types(spark):
               '{"Name":"b","Horsepower":null,"Miles_per_Gallon":18}',
               '{"Name":"c","Horsepower":"fast"}', '{"Name":12}', '{"Name":null}', '', 'null', '[]',
               '{"Name":"d","Horsepower":', '{"Name":"it\'s \\"quoted\\""}']
-    d = decode_cars(lines(spark, values))
+    d = decode_cars(lines(spark, values), "quarantine")
     rows = {r.line_no: r for r in d.rows.collect()}
     assert sorted(rows) == [1, 2, 10]
     assert rows[1].Horsepower == 130 and rows[1].Origin == "USA"
@@ -41,7 +41,7 @@ def test_people_lines(spark):
     values = ["1:Ann::Lee:F:2000-02-29:123-45-6789:50000", "2:Bo:X:Yu:M:1999-02-30:1:2",
               "3:Cy:Z:Q:M:1980-01-01:1:n/a", "", "4:Di:Z:Q", "5:Ed:Z:Q:M:1980-01-01:1:2:extra",
               "1:Ann::Lee:F:2000-02-29:123-45-6789:50000"]
-    d = decode_people(lines(spark, values, "people/p.txt"))
+    d = decode_people(lines(spark, values, "people/p.txt"), "quarantine")
     rows = d.rows.collect()
     assert [r.line_no for r in rows] == [1, 7]
     assert rows[0].middleName == "" and rows[0].birthDate == dt.date(2000, 2, 29) and rows[0].salary == 50000
@@ -52,7 +52,7 @@ def test_stock_lines(spark):
     # made-up prices, some lines malformed on purpose
     values = ["AAA,Jan 1 2000,10.5", "AAA,Jan 01 2000,11", "AAA,Sept 1 2000,1", "AAA,2000-01-01,1",
               "AAA,Feb 1 2000,", ",Feb 1 2000,3", "AAA,Feb 1 2000,3,4"]
-    d = decode_stocks(lines(spark, values, "stocks/AAA.csv"))
+    d = decode_stocks(lines(spark, values, "stocks/AAA.csv"), "quarantine")
     assert [(r.line_no, r.value) for r in d.rows.collect()] == [(1, 10.5), (2, 11.0)]
 
 
@@ -64,18 +64,19 @@ def sockets(spark, values):
 
 def test_colour_storage_and_purchase_lines(spark):
     # made-up socket lines, some malformed on purpose
-    colours = decode_colour_events(sockets(spark, ["1000,blue", "2000,Blue", "x,red", "3000,", "4000,a,b"]))
+    colours = decode_colour_events(sockets(spark, ["1000,blue", "2000,Blue", "x,red", "3000,", "4000,a,b"]),
+                                   "quarantine")
     assert [(r.line_id, r.color) for r in colours.rows.collect()] == [(0, "blue"), (1, "Blue")]
     assert colours.rows.collect()[0].created == dt.datetime(1970, 1, 1, 0, 0, 1)
     storage = decode_storage_updates(sockets(spark, ["text,5,4509", " image , 3 , 9999999999", "video,,1",
-                                                     "audio,1", "", "text,x,1"]))
+                                                     "audio,1", "", "text,x,1"]), "drop")
     assert [(r.post_type, r.post_count, r.storage_used) for r in storage.rows.collect()] == \
         [("text", 5, 4509), ("image", 3, 9999999999)]
     purchases = decode_purchases(sockets(spark, [
         '{"id":"p1","time":"2026-03-02T00:10:38.399Z","item":"sku","quantity":9}',
         '{"id":"p2","time":"2026-03-02T00:10:38Z","quantity":"3"}',
         '{"id":"p3","time":"soon","quantity":1}', '{"id":"p4","time":"2026-03-02T00:10:38Z"',
-        '{"id":"p5","time":"2026-03-02T00:10:38Z","item":null,"quantity":2.5}']))
+        '{"id":"p5","time":"2026-03-02T00:10:38Z","item":null,"quantity":2.5}']), "drop")
     got = [(r.id, r.item, r.quantity) for r in purchases.rows.collect()]
     assert got == [("p1", "sku", 9), ("p2", None, None), ("p5", None, None)]
 
@@ -86,7 +87,7 @@ def test_click_records(spark):
     df = spark.createDataFrame([(None, v, "science", 0, i, TS, 0) for i, v in enumerate(values)],
                                "key binary, value binary, topic string, partition int, offset bigint, "
                                "timestamp timestamp, timestampType int")
-    d = decode_clicks(df)
+    d = decode_clicks(df, "quarantine")
     assert [(r.session_id, r.click_interval) for r in d.rows.collect()] == [("s1", 100), ("s2", 0)]
     assert sorted(r.offset for r in d.rejects.collect()) == [1, 2, 3, 4, 5]
 

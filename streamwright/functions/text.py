@@ -29,6 +29,12 @@ def code_points(col: Column | str) -> Column:
     return F.length(col)
 
 
+def utf16_units(col: Column | str) -> Column:
+    """Length in UTF-16 code units, as JVM strings count it (an emoji outside the basic
+    plane counts two). Jobs use :func:`code_points`; this is for matching JVM lengths."""
+    return F.floor(F.octet_length(F.encode(col, "UTF-16BE")) / 2).cast("int")
+
+
 def trim_space(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
     return F.regexp_replace(col, _OUTER_SPACE, "")

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamwright.functions import parsing as P
-from streamwright.functions.text import code_points, lenient_int, split_words
+from streamwright.functions.text import code_points, lenient_int, split_words, utf16_units
 from streamwright.functions.time import completed_years
 from streamwright.operators.sentiment import label
 
@@ -24,8 +24,9 @@ def test_lenient_int(spark):
 
 
 def test_code_points_count_each_code_point(spark):
-    df = spark.createDataFrame([("☕️",), ("naïve",), ("",)], "v string")
-    assert [r[0] for r in df.select(code_points("v")).collect()] == [2, 5, 0]
+    df = spark.createDataFrame([("☕️",), ("naïve",), ("",), ("😢",)], "v string")
+    assert [r[0] for r in df.select(code_points("v")).collect()] == [2, 5, 0, 1]
+    assert [r[0] for r in df.select(utf16_units("v")).collect()] == [2, 5, 0, 2]
 
 
 def test_completed_years_around_birthdays(spark):

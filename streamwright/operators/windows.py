@@ -29,16 +29,24 @@ def batch_start(ts: Column | str, interval_s: int = 1) -> Column:
     return floor_time(ts, interval_s)
 
 
-def window_rows(df: DataFrame, ts: str, length_s: int, slide_s: int | None = None) -> DataFrame:
-    """Every row once per window containing it, with ``window_start`` and ``window_end``."""
-    w = F.window(ts, seconds(length_s), seconds(slide_s or length_s))
+def window_rows(df: DataFrame, ts: str, length_s: int, slide_s: int | None = None,
+                offset_s: int = 0) -> DataFrame:
+    """Every row once per window containing it, with ``window_start`` and ``window_end``.
+
+    Windows start at the epoch plus ``offset_s`` plus multiples of the slide, so a job can
+    align them to when a stream started instead of to the epoch.
+    """
+    w = F.window(ts, seconds(length_s), seconds(slide_s or length_s), seconds(offset_s))
     return df.select(w.start.alias("window_start"), w.end.alias("window_end"), "*")
 
 
 def window_agg(df: DataFrame, ts: str, length_s: int, slide_s: int | None, keys: list,
-               aggs: list[Column]) -> DataFrame:
-    """Aggregate per window (and keys) directly with ``window``; aggregates must be aliased."""
-    w = F.window(ts, seconds(length_s), seconds(slide_s or length_s)).alias("_w")
+               aggs: list[Column], offset_s: int = 0) -> DataFrame:
+    """Aggregate per window (and keys) directly with ``window``; aggregates must be aliased.
+
+    ``offset_s`` shifts window alignment away from the epoch, as in :func:`window_rows`.
+    """
+    w = F.window(ts, seconds(length_s), seconds(slide_s or length_s), seconds(offset_s)).alias("_w")
     out = df.groupBy(w, *keys).agg(*aggs)
     return out.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                       *[c for c in out.columns if c != "_w"])

@@ -113,3 +113,11 @@ def test_zero_fill_adds_the_empty_windows(spark):
     assert got == [(base, 5), (base + dt.timedelta(seconds=1), 0), (base + dt.timedelta(seconds=2), 0),
                    (base + dt.timedelta(seconds=3), 2)]
     assert zero_fill(df.limit(0), "batch_start", 1, {"total": 0}).count() == 0
+
+
+def test_windows_can_be_aligned_to_a_stream_start(spark):
+    from streamwright.operators.windows import window_rows
+    t = dt.datetime(2026, 3, 2, 0, 0, 12)
+    df = spark.createDataFrame([(t,)], "ts timestamp")
+    got = {(r.window_start.second, r.window_end.second) for r in window_rows(df, "ts", 10, 5, offset_s=3).collect()}
+    assert got == {(3, 13), (8, 18)}

@@ -41,3 +41,8 @@ def test_no_window_holds_a_whole_click_session(spark, sf001):
     p = plan(topics.click_rolling_average_batch(spark, sf001))
     specs = re.findall(r"windowspecdefinition\(session_id#\d+, (\w+)", p)
     assert specs and all(s == "_slice" for s in specs)
+
+
+def test_top_tags_are_cut_per_task_before_the_shuffle(spark, sf001):
+    p = plan(posts.top_hashtags_by_window(spark, sf001))
+    assert "WindowGroupLimit" in p and "Partial" in p[p.index("WindowGroupLimit"):]

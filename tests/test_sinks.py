@@ -48,3 +48,12 @@ def test_table_writer_overwrite_keeps_the_last_non_empty_batch(spark):
     write(spark.createDataFrame([(3,)], "k int"), 1)
     write(spark.createDataFrame([], "k int"), 2)
     assert [r.k for r in spark.table(name).collect()] == [3]
+
+
+def test_empty_batches_write_no_folder_when_skipped(spark):
+    run = run_folder(spark, "test_skip_empty")
+    write = sinks.batch_folders(f"{run}/json", fmt="json", skip_empty=True)
+    write(spark.createDataFrame([], "k int"), 0)
+    write(spark.createDataFrame([(7,)], "k int"), 1)
+    assert sinks._batch_ids(spark, f"{run}/json") == [1]
+    assert [r.k for r in sinks.read_batch_folders(spark, f"{run}/json", "k int", fmt="json").collect()] == [7]

@@ -45,7 +45,7 @@ def read_batch_folders(spark: SparkSession, folder: str, schema: StructType | st
 
 def read_latest_batch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The newest batch folder, as written by a complete-mode query."""
-    ids = _batch_ids(spark, folder)
+    ids = batch_ids(spark, folder)
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(_batch_path(folder, max(ids)))
@@ -268,7 +268,8 @@ def _exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids that have a folder under ``folder``."""
     if not _exists(spark, folder):
         return []
     fs, path = _jvm_path(spark, folder)

@@ -55,5 +55,5 @@ def test_empty_batches_write_no_folder_when_skipped(spark):
     write = sinks.batch_folders(f"{run}/json", fmt="json", skip_empty=True)
     write(spark.createDataFrame([], "k int"), 0)
     write(spark.createDataFrame([(7,)], "k int"), 1)
-    assert sinks._batch_ids(spark, f"{run}/json") == [1]
+    assert sinks.batch_ids(spark, f"{run}/json") == [1]
     assert [r.k for r in sinks.read_batch_folders(spark, f"{run}/json", "k int", fmt="json").collect()] == [7]

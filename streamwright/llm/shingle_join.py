@@ -4,8 +4,9 @@ Documents whose shingle sets could be similar meet in *tiles*. A tile holds the
 and have about the same size. Inside a tile, a bitmap of hashed shingles per set bounds the overlap from above, and
 only pairs that pass are compared exactly, by intersecting their sorted shingles.
 
-Links are only needed to tell groups apart, so a first round compares each set with one other of its tiles, and a
-second one compares the pairs of a tile that the first has left in different groups.
+Links are only needed to tell groups apart. So a first round compares each set with the most central one of its tiles,
+which settles most of a large family of near copies, and a second one compares the pairs of a tile that the first
+has left in different groups.
 """
 
 from __future__ import annotations
@@ -87,9 +88,9 @@ def _describe(words: int):
                 digest = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) if len(s) else None
                           for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("text_key"), pa.array(sizes, pa.int64()), pa.array(digest, pa.int64()),
+                    [rows.column("doc_id"), rows.column("text_key"), pa.array(sizes, pa.int64()), pa.array(digest, pa.int64()), pa.array(bitmaps.sum(1)),
                      _lists(tiles.view(np.int64)), _lists(packed)],
-                    ["doc_id", "text_key", "n_shingles", "set_key", "tiles", "bitmap"])
+                    ["doc_id", "text_key", "n_shingles", "set_key", "n_bits", "tiles", "bitmap"])
     return describe
 
 
@@ -125,18 +126,16 @@ def _similar(percent: int):
     return similar
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(one: str, other: str, percent: int) -> Column:
     """Whether sizes and bitmaps leave room for enough overlap.
 
     A bit that only one set has stands for at least one shingle that the other lacks.
     """
-    def lacking(one: str, other: str) -> Column:
-        return reduce(lambda p, q: p + q, (
-            F.bit_count(F.col(f"{one}.bitmap")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.bitmap")[i]))) for i in range(BITMAP_WORDS)))
-
-    n, m = F.col("l.n_shingles"), F.col("r.n_shingles")
-    overlap = F.least(n - lacking("l", "r"), m - lacking("r", "l"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * overlap >= percent * (n + m - overlap))
+    n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    common = reduce(lambda p, q: p + q, (
+        F.bit_count(F.col(f"{one}.bitmap")[i].bitwiseAND(F.col(f"{other}.bitmap")[i])) for i in range(BITMAP_WORDS)))
+    overlap = common + F.least(n - F.col(f"{one}.n_bits"), m - F.col(f"{other}.n_bits"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * overlap >= percent * (n + m))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -150,7 +149,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     path = run_folder(spark, "shingle_join")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts.mapInArrow(_describe(words), f"doc_id {kind}, text_key long, n_shingles long, set_key long, "
+    texts.mapInArrow(_describe(words), f"doc_id {kind}, text_key long, n_shingles long, set_key long, n_bits long, "
                                        "tiles array<long>, bitmap array<long>").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
@@ -159,11 +158,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
               .select("set_key", F.explode("tiles").alias("tile"),
                       F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int").alias("size_band")))
     crowded = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    placed.join(crowded, "tile").select("tile", "size_band", "set_key").write.parquet(f"{path}/tiles")
+    placed.join(crowded, "tile").select("tile", "size_band", "set_key", "sets").write.parquet(f"{path}/tiles")
     tiles = spark.read.parquet(f"{path}/tiles")
 
     one_each = sets.join(tiles.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
+        F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("n_shingles").alias("n_shingles"),
+        F.first("n_bits").alias("n_bits"), F.first("bitmap").alias("bitmap"))
     one_each.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     wanted = members.select("set_key", F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("text_key"))
@@ -172,21 +172,25 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     shingles = spark.read.parquet(f"{path}/shingles")
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
-        bound = (pairs.join(members.alias("l"), F.col("a") == F.col("l.set_key")).join(members.alias("r"), F.col("b") == F.col("r.set_key"))
-                 .where(_may_link(percent)).select("a", "b"))
-        (bound.join(shingles.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+        (pairs.join(shingles.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
          .join(shingles.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
          .select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long").write.parquet(f"{path}/{name}"))
         return spark.read.parquet(f"{path}/{name}")
 
-    heads = tiles.groupBy("tile", "size_band").agg(F.min("set_key").alias("head"))
-    first = (tiles.join(heads, ["tile", "size_band"]).groupBy("set_key").agg(F.min("head").alias("b"))
-             .where("b <> set_key").select(F.col("set_key").alias("a"), "b"))
+    # The more sets a set meets, the fewer changes set it apart from its family.
+    central = tiles.groupBy("set_key").agg(F.sum("sets").alias("met"))
+    heads = (tiles.join(central, "set_key").groupBy("tile", "size_band")
+             .agg(F.max(F.struct("met", F.col("set_key").alias("b"))).alias("head")))
+    first = (tiles.join(heads, ["tile", "size_band"]).groupBy("set_key").agg(F.max("head").alias("head"))
+             .select(F.col("set_key").alias("a"), F.col("head.b").alias("b")).where("a <> b")
+             .join(members.alias("l"), F.col("a") == F.col("l.set_key")).join(members.alias("r"), F.col("b") == F.col("r.set_key"))
+             .where(_may_link("l", "r", percent)).select("a", "b"))
     links = verify(first, "first_links")
 
     groups = connected_components(links)
-    labelled = (tiles.join(groups, F.col("set_key") == F.col("node"), "left")
-                .select("tile", "size_band", "set_key", F.coalesce("component", "set_key").alias("group")))
+    grouped = (members.join(groups, F.col("set_key") == F.col("node"), "left")
+               .select("set_key", "n_shingles", "n_bits", "bitmap", F.coalesce("component", "set_key").alias("group")))
+    labelled = tiles.select("tile", "size_band", "set_key").join(grouped, "set_key")
     labelled.write.parquet(f"{path}/labelled")
     labelled = spark.read.parquet(f"{path}/labelled")
     main = (labelled.groupBy("tile", "group").agg(F.count(F.lit(1)).alias("n"))
@@ -195,7 +199,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     outside = labelled.join(main, "tile").where(F.col("group") != F.col("main"))
     # Every pair of different groups has a side outside the tile's main group.
     second = (outside.alias("o").join(labelled.alias("i"), "tile")
-              .where((F.col("o.group") != F.col("i.group")) & (F.abs(F.col("o.size_band") - F.col("i.size_band")) <= 1))
+              .where((F.col("o.group") != F.col("i.group")) & (F.abs(F.col("o.size_band") - F.col("i.size_band")) <= 1)
+                     & _may_link("o", "i", percent))
               .select(F.greatest("o.set_key", "i.set_key").alias("a"), F.least("o.set_key", "i.set_key").alias("b")).distinct())
     groups = connected_components(links.union(verify(second, "second_links")))
 

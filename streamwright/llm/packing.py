@@ -20,9 +20,9 @@ from streamwright.session import run_folder
 #: waste less and smaller ones spread better.
 GROUP_PIECES = 8192
 #: Fillings that the search tries in one group before it settles for the best packing so far.
-SEARCH_STEPS = 20_000
-#: Documents that a filling adds beside the largest one before it is closed greedily.
-CHOICES = 3
+SEARCH_STEPS = 5000
+#: Choices that one enumeration of fillings makes, and documents it chooses before it goes on with the largest that fit.
+CHOICES, CHOSEN = 200, 8
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -70,28 +70,34 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(left: list[int], room: int, choices: int) -> list[tuple[int, ...]]:
+def _fillings(left: list[int], room: int) -> list[tuple[int, ...]]:
     """Ways to fill ``room`` from the ascending lengths ``left``, fullest first.
 
-    Each begins with another largest length and goes on with the best that fits. A filling is left out if
-    another one holds the same lengths but a longer one in place of one of them, as that one dominates it.
+    A filling is left out if it is dominated: a longer document that is still there fits in place of one of its own.
     """
     found: dict[tuple[int, ...], int] = {}
-    end = bisect_right(left, room)
-    for _ in range(choices):
+    tries = CHOICES
+
+    def extend(chosen: list[int], space: int, end: int) -> None:
+        nonlocal tries
+        end = bisect_right(left, space, 0, end)
+        if len(chosen) >= CHOSEN:
+            while end:
+                chosen = [*chosen, left[end - 1]]
+                space -= left[end - 1]
+                end = bisect_right(left, space, 0, end - 1)
         if not end:
-            break
-        chosen, space, at = [], room, end
-        while at:
-            length = left[at - 1]
-            chosen.append(length)
-            space -= length
-            at = min(at - 1, bisect_right(left, space))
-        found[tuple(chosen)] = space
-        end = bisect_left(left, left[end - 1])
-    kept = [f for f in found if not any(
-        len(f) == len(g) and f != g and all(a <= b for a, b in zip(f, g, strict=True)) for g in found)]
-    return sorted(kept, key=lambda f: found[f]) or [()]
+            if not any((at := bisect_right(left, x)) < len(left) and left[at] <= x + space and left[at] not in chosen for x in chosen):
+                found[tuple(chosen)] = space
+            return
+        while end and tries:
+            tries -= 1
+            length = left[end - 1]
+            extend([*chosen, length], space - length, end - 1)
+            end = bisect_left(left, length)
+
+    extend([], room, len(left))
+    return sorted(found, key=lambda f: found[f]) or [()]
 
 
 def bin_completion(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
@@ -109,7 +115,7 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS)
         left, bins, wasted = sorted(lengths), [], 0
         trail: list[tuple[list[tuple[int, ...]], int]] = []  # untried fillings of each bin, waste before it
         largest = left.pop()
-        options = _fillings(left, capacity - largest, CHOICES)
+        options = _fillings(left, capacity - largest)
         while steps > 0:
             steps -= 1
             if options:
@@ -125,7 +131,7 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS)
                         best = bins
                         break
                     largest = left.pop()
-                    options = _fillings(left, capacity - largest, CHOICES)
+                    options = _fillings(left, capacity - largest)
                     continue
                 options = []  # the others waste more
             if not trail:

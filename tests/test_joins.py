@@ -11,15 +11,14 @@ T = dt.datetime(2026, 3, 2)
 
 def small_tables(spark):
     """Players, bands and guitars made up for the tests."""
-    bands = spark.createDataFrame([(1, "AC/DC", "Sydney", 1973, T), (0, "Led Zeppelin", "London", 1968, T),
-                                   (3, "Metallica", "Los Angeles", 1981, T), (4, "The Beatles", "Liverpool", 1960, T)],
+    bands = spark.createDataFrame([(11, "Copper Lanterns", "Graz", 1994, T), (12, "Night Ferry", "Porto", 2003, T),
+                                   (15, "Paper Comets", None, 2011, T), (18, "Slow Orbit", "Leeds", None, T)],
                                   "id bigint, name string, hometown string, year bigint, arrival_ts timestamp")
-    players = spark.createDataFrame([(0, "Jimmy Page", 0, [0], T), (1, "Angus Young", 1, [1], T),
-                                     (2, "Eric Clapton", 2, [1, 5], T), (3, "Kirk Hammett", 3, [3], T)],
+    players = spark.createDataFrame([(101, "Mira Holt", 12, [31], T), (102, "Teo Brandt", 11, [33, 36], T),
+                                     (103, "Ansel Ruiz", 14, [33], T), (104, "Ines Volk", 15, [38], T)],
                                     "id bigint, name string, band bigint, guitars array<bigint>, arrival_ts timestamp")
-    guitars = spark.createDataFrame([(0, "LesPaul", "Gibson", "Electric"), (5, "Stratocaster", "Fender", "Electric"),
-                                     (1, "SG", "Gibson", "Electric"), (2, "914", "Taylor", "Acoustic"),
-                                     (3, "M-II", "ESP", "Electric")],
+    guitars = spark.createDataFrame([(31, "Finch", "Arlo", "Electric"), (33, "Heron", "Arlo", "Acoustic"),
+                                     (36, "Nova", "Brightwood", None), (38, "Drift", "Cask", "Electric")],
                                     "id bigint, model string, make string, guitarType string")
     return players, bands, guitars
 
@@ -27,19 +26,19 @@ def small_tables(spark):
 def test_player_band_join_names_columns_apart(spark):
     players, bands, _ = small_tables(spark)
     got = join_players_bands(players, bands).collect()
-    assert sorted(r.player_id for r in got) == [0, 1, 3]
-    assert {r.player_name: r.band_name for r in got}["Jimmy Page"] == "Led Zeppelin"
+    assert sorted(r.player_id for r in got) == [101, 102, 104]
+    assert {r.player_name: r.band_name for r in got}["Mira Holt"] == "Night Ferry"
     left = join_players_bands(players, bands, "left").collect()
-    assert {r.player_id: r.band_id for r in left}[2] == 2 and {r.player_id: r.band_name for r in left}[2] is None
+    assert {r.player_id: r.band_id for r in left}[103] == 14 and {r.player_id: r.band_name for r in left}[103] is None
 
 
 def test_array_membership_join_counts_each_element_once(spark):
     players, _, guitars = small_tables(spark)
-    extra = spark.createDataFrame([(9, "Dup", None, [1, 1, None], T), (10, "Empty", None, [], T),
+    extra = spark.createDataFrame([(9, "Dup", None, [33, 33, None], T), (10, "Empty", None, [], T),
                                    (11, "Null", None, None, T)], players.schema)
     got = array_membership_join(players.unionByName(extra), "guitars", guitars, "id", "guitar_id").collect()
     pairs = sorted((r.id, r.guitar_id) for r in got)
-    assert pairs == [(0, 0), (1, 1), (2, 1), (2, 5), (3, 3), (9, 1)]
+    assert pairs == [(9, 33), (101, 31), (102, 33), (102, 36), (103, 33), (104, 38)]
 
 
 def test_stream_stream_join_matches_rows_arriving_apart(spark):
@@ -60,12 +59,12 @@ def test_stream_stream_join_matches_rows_arriving_apart(spark):
         q.processAllAvailable()
     finally:
         q.stop()
-    assert sorted(r.player_id for r in out) == [0, 1, 3]
+    assert sorted(r.player_id for r in out) == [101, 102, 104]
 
 
 def test_watermarked_outer_join_bounds_matches_in_time(spark):
     players, bands, _ = small_tables(spark)
-    late_band = spark.createDataFrame([(3, "Late", None, None, T + dt.timedelta(days=3))], bands.schema)
-    bands2 = bands.where("id != 3").unionByName(late_band)
+    late_band = spark.createDataFrame([(15, "Late", None, None, T + dt.timedelta(days=3))], bands.schema)
+    bands2 = bands.where("id != 15").unionByName(late_band)
     got = {r.player_id: r.band_name for r in watermarked_player_band_outer_join(players, bands2).collect()}
-    assert got == {0: "Led Zeppelin", 1: "AC/DC", 2: None, 3: None}
+    assert got == {101: "Night Ferry", 102: "Copper Lanterns", 103: None, 104: None}

@@ -15,17 +15,16 @@ EPOCH = dt.datetime(1970, 1, 1)
 def local(path):
     return path[len("file:"):] if path.startswith("file:") else path
 
-# Late-data sequences: event seconds and colours per micro-batch.
+# Made-up arrivals: event seconds and colours per micro-batch, and the (window start, colour) pairs that a
+# watermark of two seconds lets through and closes.
 SEQUENCES = [
-    ([[(7, "blue")], [(8, "green")], [(14, "blue")], [(9, "red")], [(15, "red"), (8, "blue")], [(13, "green")],
-      [(21, "green")], [(4, "purple")], [(17, "green")]],
-     {(6, "blue"), (8, "green"), (12, "green"), (14, "blue"), (14, "red")}),
-    ([[(5, "red"), (5, "green"), (4, "blue")], [(1, "yellow"), (2, "cyan"), (3, "magenta"), (5, "black")],
-      [(10, "pink")]],
-     {(2, "cyan"), (2, "magenta"), (4, "black"), (4, "blue"), (4, "green"), (4, "red")}),
-    ([[(9, "blue")], [(2, "green"), (1, "blue"), (8, "red")], [(5, "red"), (18, "blue")], [(2, "green")],
-      [(30, "purple"), (10, "pink")]],
-     {(8, "blue"), (8, "red"), (18, "blue")}),
+    ([[(3, "teal"), (6, "plum")], [(1, "gold")], [(7, "teal")], [(12, "rose"), (4, "plum")], [(10, "gold"), (6, "rose")],
+      [(20, "plum")]],
+     {(2, "teal"), (4, "plum"), (6, "plum"), (6, "teal"), (10, "gold"), (12, "rose")}),
+    ([[(2, "gold"), (3, "rose"), (2, "teal")], [(9, "plum"), (0, "gold")], [(5, "teal"), (8, "rose")], [(16, "gold")]],
+     {(0, "gold"), (2, "gold"), (2, "rose"), (2, "teal"), (8, "plum"), (8, "rose")}),
+    ([[(13, "teal")], [(5, "plum"), (12, "gold")], [(6, "rose"), (25, "teal")], [(23, "gold")], [(41, "rose"), (22, "plum")]],
+     {(12, "teal"), (12, "gold"), (22, "gold"), (22, "plum"), (24, "teal")}),
 ]
 
 
@@ -76,10 +75,10 @@ def test_late_audit_counts_dropped_rows_per_batch(spark):
     ev = events(spark, batches)
     per_batch = watermark_per_batch(ev, "created", "arrival_ts", 1, 2).orderBy("batch_start").collect()
     assert per_batch[0].watermark is None
-    assert [int((r.watermark - EPOCH).total_seconds()) for r in per_batch[1:]] == [7, 7, 16, 16]
+    assert [int((r.watermark - EPOCH).total_seconds()) for r in per_batch[1:]] == [11, 11, 23, 23]
     late = mark_late(ev, "created", "arrival_ts", 1, 2, 2).groupBy("batch_start") \
         .agg(F.sum(F.col("late").cast("int")).alias("n")).orderBy("batch_start").collect()
-    assert [r.n for r in late] == [0, 2, 1, 1, 1]
+    assert [r.n for r in late] == [0, 1, 1, 0, 0]
 
 
 def test_pane_sums_equal_direct_sliding_windows(spark):

@@ -61,9 +61,20 @@ def iso_instant(col: Column) -> Column:
 
 # --- JSON -----------------------------------------------------------------------------
 
+#: Follows every JSON text that is parsed, to tell where its value ends.
+_END = "end of text"
+
+
 def parse_json(col: Column | str) -> Column:
-    """Parse JSON text into a variant; malformed text gives null."""
-    return F.try_parse_json(col)
+    """Parse JSON text into a variant; malformed text, or text after the value, gives null.
+
+    The parser stops at the end of the first value, so the text is parsed as the first element of a
+    list whose second and last element is known.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def member(v: Column, path: str) -> Column:

@@ -7,19 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large side;
-    beyond the bound the join falls back to a shuffle join (and AQE may still pick a
-    broadcast from runtime statistics).
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select and rename columns: ``{old: new}``."""
     return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])

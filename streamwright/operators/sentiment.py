@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_non_alnum, trim_space
-from .joins import bounded_broadcast
 
 # Cut after '.', '!' or '?' when white space or the end follows, and at every newline.
 SENTENCE_BREAK = r"(?<=[.!?])(?=\s|$)|\n"
@@ -39,16 +38,16 @@ def sentences(docs: DataFrame, id_col: str = "post_id", text_col: str = "text")
 
 
 def classify(docs: DataFrame, lexicon: DataFrame, id_col: str = "post_id", text_col: str = "text",
-             max_lexicon_rows: int = 1_000_000, carry: list[str] = ()) -> DataFrame:
+             carry: list[str] = ()) -> DataFrame:
     """Sentence classes of every document in one pass over the documents.
 
     Returns (id, sentence_no, sentence_class, *carry); a document without any sentence keeps
     one row whose sentence_no and class are null, so document scores need no second read of
-    the documents. ``carry`` names per-document columns passed through unchanged. Words
-    meet the lexicon in a broadcast join once its size is checked.
+    the documents. ``carry`` names per-document columns passed through unchanged. Spark
+    broadcasts the lexicon if it is small in bytes.
     """
     carry = list(carry)
-    lex = bounded_broadcast(lexicon.select("word", "polarity"), max_lexicon_rows)
+    lex = lexicon.select("word", "polarity")
     sents = docs.select(id_col, *carry,
                         F.posexplode_outer(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
     words = (sents.select(id_col, *carry, "sentence_no",

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import array_membership_join, bounded_broadcast, interval_join, renamed
+from ..operators.joins import array_membership_join, interval_join, renamed
 from ..session import run_folder
 from ..sources.replay import chunk_batches, chunk_rows, stream_chunks, write_chunks
 from ..streaming import runner, sinks
-from .common import table
+from .common import stream, table
 
 ORDER = ["arrival_ts", "id"]
 OUTPUT = ["player_id", "player_name", "band_id", "band_name", "hometown", "year"]
-#: Lookup tables up to this many rows are broadcast to the join; larger ones are shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _players(df: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def join_players_bands(players: DataFrame, bands: DataFrame, how: str = "inner")
 
 def player_band_join(spark: SparkSession, folder: str) -> DataFrame:
     """Players matched to the band they name; the band table is broadcast when small."""
-    bands = bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS)
+    bands = table(spark, folder, "bands")
     return join_players_bands(table(spark, folder, "guitar_players"), bands)
 
 
 def player_guitar_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each player paired with every guitar whose id is in the player's guitar list."""
-    guitars = bounded_broadcast(table(spark, folder, "guitars"), MAX_BROADCAST_ROWS)
+    guitars = table(spark, folder, "guitars")
     players = table(spark, folder, "guitar_players").select(F.col("id").alias("player_id"), "guitars")
     return (array_membership_join(players, "guitars", guitars, "id", "guitar_id")
             .select("player_id", "guitar_id", "make", "model", "guitarType"))
@@ -66,7 +66,7 @@ def player_stream_band_join(spark: SparkSession, folder: str, batches: int = 4)
     """Arriving players joined batch by batch with the static band table (no state)."""
     run = run_folder(spark, "player_stream_band_join")
     players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
-    joined = join_players_bands(players, bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS))
+    joined = join_players_bands(players, table(spark, folder, "bands"))
     runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
@@ -75,7 +75,7 @@ def player_stream_band_outer_join(spark: SparkSession, folder: str, batches: int
     """Every arriving player, with band fields when the static table has its band."""
     run = run_folder(spark, "player_stream_band_outer_join")
     players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
-    joined = join_players_bands(players, bounded_broadcast(table(spark, folder, "bands"), MAX_BROADCAST_ROWS),
+    joined = join_players_bands(players, table(spark, folder, "bands"),
                                 "left")
     runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
@@ -108,10 +108,34 @@ def watermarked_player_band_outer_join(players: DataFrame, bands: DataFrame, bou
                          "hometown", "year")
 
 
-def player_band_watermarked_outer_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Final result of the watermarked outer join once every row is past the watermark."""
-    return watermarked_player_band_outer_join(table(spark, folder, "guitar_players"),
-                                              table(spark, folder, "bands"))
+def _closed_stream(spark: SparkSession, folder: str, name: str, run: str, close_at, key: int | None) -> DataFrame:
+    """A table as a stream, followed by one row with ``key`` that arrives at ``close_at``."""
+    rows = stream(spark, folder, name)
+    closing = spark.createDataFrame([{"id": key, "arrival_ts": close_at}], rows.schema)
+    closing.write.parquet(f"{run}/closing_{name}")
+    return rows.union(spark.readStream.schema(rows.schema).parquet(f"{run}/closing_{name}"))
+
+
+def player_band_watermarked_outer_join(spark: SparkSession, folder: str, bound_days: int = 1,
+                                       delay_hours: int = 1) -> DataFrame:
+    """Players joined with bands arriving within a day of them, as two watermarked streams.
+
+    Join state older than the bound is dropped. A closing row on each side moves both watermarks past
+    all data, which releases the players that found no band; it is left out of the result.
+    """
+    run = run_folder(spark, "player_band_watermarked_outer_join")
+    last = (table(spark, folder, "guitar_players").select("arrival_ts").union(table(spark, folder, "bands").select("arrival_ts"))
+            .agg(F.max("arrival_ts")).first()[0])
+    if last is None:
+        return watermarked_player_band_outer_join(table(spark, folder, "guitar_players"), table(spark, folder, "bands"))
+    close_at = last + dt.timedelta(days=2 * bound_days + 1, hours=2 * delay_hours)
+    joined = watermarked_player_band_outer_join(
+        _closed_stream(spark, folder, "guitar_players", run, close_at, None),
+        # Bands without a key are filtered out before the watermark, so this one has a key of its own.
+        _closed_stream(spark, folder, "bands", run, close_at, -1),
+        f"{bound_days} day", f"{delay_hours} hour")
+    runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    return sinks.read_batch_folders(spark, f"{run}/out", joined.schema).where("player_id is not null")
 
 
 def player_table_replay(spark: SparkSession, folder: str, rows_per_chunk: int = 1000) -> DataFrame:

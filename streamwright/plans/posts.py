@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import code_points, split_words
 from ..operators.dedupe import keep_earliest
-from ..operators.joins import bounded_broadcast
 from ..operators.posts import (LINE_ORDER, decode_envelopes, distinct_posts, english,
                                extract_text, post_lines, render_post)
 from ..operators.sentiment import (apply_sentence_model, classify, label, scores_from_classes, sentences,
@@ -18,7 +17,6 @@ from ..session import run_folder
 from ..streaming import runner, sinks
 from .common import stream, table, with_quarantine
 
-MAX_LEXICON_ROWS = 1_000_000
 
 
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +92,7 @@ def post_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each sentence of each post with its lexicon class 0..4."""
-    classes = classify(all_posts(spark, folder, ["text"]), lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS)
+    classes = classify(all_posts(spark, folder, ["text"]), lexicon(spark, folder))
     return classes.where(F.col("sentence_no").isNotNull()) \
         .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
@@ -111,7 +109,7 @@ def post_sentiment_model(spark: SparkSession, folder: str, max_training_rows: in
     """
     posts = all_posts(spark, folder, ["text"])
     sents = sentences(posts)
-    classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS) \
+    classes = classify(posts, lexicon(spark, folder)) \
         .where(F.col("sentence_no").isNotNull())
     labelled = sents.join(classes, ["post_id", "sentence_no"])
     total = labelled.count()
@@ -125,7 +123,7 @@ def post_sentiment_model(spark: SparkSession, folder: str, max_training_rows: in
 
 
 def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
-    return scores_from_classes(classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS))
+    return scores_from_classes(classify(posts, lexicon(spark, folder)))
 
 
 def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,23 +139,23 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
 def post_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Label each English post on the feed and render it with user and follower count.
 
-    Each micro-batch is scored with the lexicon broadcast to the tasks; a post delivered
-    more than once keeps the row of its earliest line.
+    Each micro-batch is scored with the lexicon broadcast to the tasks. A post delivered more than once
+    counts by its earliest line, so a later English line never stands in for an earlier other one.
     """
     run = run_folder(spark, "post_sentiment_stream")
-    lex = bounded_broadcast(lexicon(spark, folder), MAX_LEXICON_ROWS)
+    lex = lexicon(spark, folder)
     src = stream(spark, folder, "post_envelopes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        posts = english(post_lines(decode_envelopes(batch)).rows).where("has_author")
-        posts = keep_earliest(posts, ["post_id"], LINE_ORDER).persist()
+        posts = keep_earliest(post_lines(decode_envelopes(batch)).rows, ["post_id"], LINE_ORDER).persist()
+        shown = english(posts).where("has_author")
         try:
-            scores = scores_from_classes(classify(posts, lex))
-            labelled = posts.join(scores, "post_id").withColumn("label", label(F.col("score")))
-            out = labelled.select(
+            scores = scores_from_classes(classify(shown, lex))
+            labelled = shown.join(scores, "post_id").withColumn("label", label(F.col("score"))).select(
                 "post_id", "label",
-                render_post(F.col("author_name"), F.col("followers"), F.col("text"), F.col("label")).alias("line"),
-                *LINE_ORDER)
+                render_post(F.col("author_name"), F.col("followers"), F.col("text"), F.col("label")).alias("line"))
+            out = posts.select("post_id", *LINE_ORDER).join(labelled, "post_id", "left").select(
+                "post_id", "label", "line", *LINE_ORDER)
             out.write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
         finally:
             posts.unpersist()
@@ -165,7 +163,7 @@ def post_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
     runner.run(src, f"{run}/checkpoint", for_each_batch=write)
     schema = "post_id string, label string, line string, arrival_ts timestamp, file_name string, line_no int"
     out = sinks.read_batch_folders(spark, f"{run}/out", schema)
-    return keep_earliest(out, ["post_id"], LINE_ORDER).select("post_id", "label", "line")
+    return keep_earliest(out, ["post_id"], LINE_ORDER).where("line is not null").select("post_id", "label", "line")
 
 
 # --- hashtags and windows --------------------------------------------------------------------------
@@ -244,7 +242,7 @@ def hashtag_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     tags = F.array_distinct(F.filter(split_words("text"), lambda t: t.startswith("#")))
     posts = english_posts(spark, folder, ["arrival_ts", "text"]).select(
         "post_id", "text", floor_time("arrival_ts", 3600).alias("window_start"), tags.alias("tags"))
-    classes = classify(posts, lexicon(spark, folder), max_lexicon_rows=MAX_LEXICON_ROWS,
+    classes = classify(posts, lexicon(spark, folder),
                        carry=["window_start", "tags"])
     scored = scores_from_classes(classes, carry=["window_start", "tags"])
     return (scored.select("window_start", F.explode("tags").alias("tag"), "score")

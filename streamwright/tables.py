@@ -9,34 +9,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts).
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
+    return spark.read.parquet(table_path(folder, name))
 
-    With ``min_partitions``, a table whose scan yields fewer partitions (a small file with
-    few row groups) is spread round-robin so parsing uses every core. Large tables already
-    scan in many partitions and are left as they are; filters and column pruning still
-    reach the scan below the spread.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder``.
+    """Stream table ``name`` of ``folder``: every part file, also those that land later.
 
-    The schema is taken from the table footer, so the stream has a declared schema.
-    Streaming a single-file path is not allowed by the file source, so the folder is
-    watched with a glob that matches the table's file name.
+    The schema is taken from the table itself. The file source watches folders only, so for a
+    table that is a single file, its parent is watched for that file's name.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,

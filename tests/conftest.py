@@ -11,13 +11,12 @@ from streamwright.session import SESSION_SETTINGS
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("streamwright-tests")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="streamwright-"))
                .config("spark.ui.enabled", "false"))
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="streamwright-ckpt-"))
     yield session
     session.stop()
 

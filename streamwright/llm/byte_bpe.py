@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 #: How text is split before merging, for ``.tiktoken`` rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stretches whose ids a worker remembers. Common ones come early; once this is full, new ones are forgotten.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 450_000
 #: Words of more bytes are merged one by one with a queue.
 LONG_WORD = 64
 

@@ -12,7 +12,7 @@ from functools import lru_cache
 import regex
 
 #: Words whose ids a worker remembers. Common words come early; once this is full, new ones are forgotten.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 450_000
 
 #: Where the tokenizer file splits normalised text before it merges bytes.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")

@@ -73,8 +73,12 @@ def parse_json(col: Column | str) -> Column:
     """
     text = F.col(col) if isinstance(col, str) else col
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+    def only_value(p: Column) -> Column:
+        whole = (F.try_variant_get(p, "$[1]", "string") == _END) & F.variant_get(p, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(p, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(pair), only_value), F.lit(0))  # the list makes Spark parse only once
 
 
 def member(v: Column, path: str) -> Column:

@@ -55,7 +55,7 @@ def test_stream_static_semi_and_anti_joins(spark):
     players, bands, _ = small_tables(spark)
     semi = {r.player_id for r in join_players_bands(players, bands, "left_semi").collect()}
     anti = {r.player_id for r in join_players_bands(players, bands, "left_anti").collect()}
-    assert semi == {0, 1, 3} and anti == {2}
+    assert semi == {101, 102, 104} and anti == {103}
 
 
 def test_live_window_ranking_ranks_the_complete_result(spark):

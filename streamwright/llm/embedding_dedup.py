@@ -2,8 +2,8 @@
 
 A pass gives each vector the signs of its projections on random directions, sorts the vectors of a
 label by those bits, and compares neighbours. Near vectors share leading bits, so they come to stand close
-together in some pass. Links of all passes are united, and inside each united group every pair is
-compared, which makes the number of links exact.
+together in some pass. The passes carry rounded vectors and unite whatever may be near. Inside each united
+group every pair is then compared in full precision, which settles links, their number and components.
 """
 
 from __future__ import annotations
@@ -21,21 +21,20 @@ from streamwright.llm.components import connected_components
 from streamwright.session import run_folder
 
 #: Neighbours on each side that a vector is compared with in a pass.
-WINDOW = 24
+WINDOW = 1024
 #: Chance that the passes miss a single pair whose cosine is just the threshold.
 MISS = 1e-3
 #: Vectors of a group that one task compares with as many others.
-BLOCK = 1024
+BLOCK = 2048
 
 
-def passes_needed(vectors: int, threshold: float) -> int:
+def passes_needed(vectors: int, threshold: float, window: int = WINDOW) -> int:
     """Passes after which a pair at the threshold has stood within a window, but for the chance MISS.
 
-    Two vectors are neighbours if the bits that cut ``vectors`` into runs of WINDOW agree.
+    Two vectors are neighbours if the bits that cut ``vectors`` into runs of ``window`` agree.
     """
-    bits = max(0.0, math.log2(max(1, vectors) / WINDOW))
-    together = (1 - math.acos(threshold) / math.pi) ** bits
-    return 1 if together > 1 - MISS else math.ceil(math.log(MISS) / math.log(1 - together))
+    bits = max(1.0, math.log2(max(1, vectors) / max(1, window)))
+    return math.ceil(math.log(MISS) / math.log(1 - (1 - math.acos(threshold) / math.pi) ** bits))
 
 
 def _unit_vectors(batch: pa.RecordBatch) -> list[np.ndarray | None]:
@@ -55,62 +54,96 @@ def _unit_vectors(batch: pa.RecordBatch) -> list[np.ndarray | None]:
     return out
 
 
-def _keep_usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label and length of the vectors that can link."""
     for batch in batches:
         vectors = _unit_vectors(batch)
-        rows = [i for i, v in enumerate(vectors) if v is not None]
+        rows = pa.array([i for i, v in enumerate(vectors) if v is not None], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(pa.array(rows, pa.int64())), batch.column("label").take(pa.array(rows, pa.int64())),
-             pa.array([len(vectors[i]) for i in rows], pa.int32()),
-             pa.array([vectors[i].tobytes() for i in rows], pa.binary())], ["row", "label", "dim", "unit"])
-
-
-def _matrix(units, dim: int) -> np.ndarray:
-    return np.frombuffer(b"".join(units), np.float64).reshape(-1, dim)
+            [batch.column("label").take(rows), pa.array([len(v) for v in vectors if v is not None], pa.int32())], ["label", "dim"])
 
 
 def _project(passes: int, seed: int):
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each usable vector once a pass, with its sign bits and its components rounded to signed bytes."""
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for dim, part in batch.groupby("dim"):
-                vectors = _matrix(part["unit"], dim)
+            vectors = _unit_vectors(batch)
+            for dim in sorted({len(v) for v in vectors if v is not None}):
+                at = [i for i, v in enumerate(vectors) if v is not None and len(v) == dim]
+                units, rows = np.array([vectors[i] for i in at]), pa.array(at, pa.int64())
+                rounded = np.rint(units / np.abs(units).max(1, keepdims=True) * 127).astype(np.int8)
+                columns = [batch.column("row").take(rows), batch.column("label").take(rows), pa.array([dim] * len(at), pa.int32()),
+                           pa.array([r.tobytes() for r in rounded], pa.binary())]
                 for k in range(passes):
                     directions = np.random.default_rng((seed, k, dim)).standard_normal((dim, 63))
-                    bits = (vectors @ directions > 0) @ (1 << np.arange(63, dtype=np.int64)[::-1])
-                    yield part.assign(turn=np.int32(k), code=bits)
+                    bits = (units @ directions > 0) @ (1 << np.arange(63, dtype=np.int64)[::-1])
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array([k] * len(at), pa.int32()), pa.array(bits, pa.int64())],
+                                                     ["row", "label", "dim", "rounded", "turn", "code"])
     return project
 
 
-def _window_links(threshold: float):
+def _roots(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a matrix of links, the first row it is connected with (columns without any: the row count)."""
+    none = len(near)
+    left = np.arange(none)
+    while True:
+        right = np.where(near, left[:, None], none).min(0, initial=none)
+        lower = np.minimum(left, np.where(near, right, none).min(1, initial=none))
+        lower = lower[lower]
+        if (lower == left).all():
+            return left, right
+        left = lower
+
+
+def _forest(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the ids ``left`` and ``right`` as the matrix ``near`` does, at most one for each id."""
+    rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+    left, right = left[rows], right[columns]
+    up, down = _roots(near[np.ix_(rows, columns)])
+    a, b = np.concatenate([left, right]), np.concatenate([left[up], left[down]])
+    return a[a != b], b[a != b]
+
+
+def _may_link(threshold: float):
+    """Unite neighbours whose rounded vectors leave it open, or sure, that they are near."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
         for batch in batches:
             rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
             tail = rows.tail(WINDOW)
-            found = [pd.DataFrame({"a": [], "b": []}, dtype=np.int64)]
             for (_, _, dim), part in rows.groupby(["turn", "label", "dim"], sort=False):
-                vectors, ids = _matrix(part["unit"], dim), part["row"].to_numpy()
-                root = ids.copy()  # a row that is already united with this one
-                for shift in range(1, min(WINDOW, len(part) - 1) + 1):
-                    near = np.einsum("ij,ij->i", vectors[shift:], vectors[:-shift]) >= threshold
-                    at = np.flatnonzero(near & (root[shift:] != root[:-shift]))
-                    found.append(pd.DataFrame({"a": ids[at], "b": ids[at + shift]}))
-                    root[at + shift] = root[at]
-            yield pd.concat(found, ignore_index=True)
+                ids = part["row"].to_numpy()
+                vectors = np.frombuffer(b"".join(part["rounded"]), np.int8).reshape(-1, dim).astype(np.float64)
+                length = np.sqrt((vectors ** 2).sum(1))
+                vectors /= length[:, None]
+                # Each component is off by half a step at most, which turns a vector by no more than this angle.
+                turned = np.arcsin(np.minimum(1, math.sqrt(dim) / 2 / length))
+                for at in range(0, len(part), WINDOW):
+                    one, two = slice(at, at + WINDOW), slice(at, at + 2 * WINDOW)
+                    angle = math.acos(threshold) + turned[one].max() + turned[two].max() + 1e-9
+                    near = vectors[one] @ vectors[two].T >= math.cos(min(math.pi, angle))
+                    np.fill_diagonal(near, False)
+                    a, b = _forest(near, ids[one], ids[two])
+                    yield pd.DataFrame({"a": a, "b": b})
     return link
 
 
-def _count_links(threshold: float):
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        left, right = group[group["left"]], group[~group["left"]]
-        same = right.empty
-        right = left if same else right
-        near = _matrix(left["unit"], left["dim"].iloc[0]) @ _matrix(right["unit"], right["dim"].iloc[0]).T >= threshold
+def _compare(threshold: float):
+    """Links between two blocks of a group: how many each vector has, and one that connects it."""
+    def compare(batch: pa.Table) -> pa.Table:
+        units = np.array(_unit_vectors(batch.combine_chunks().to_batches()[0]))
+        ids, left = batch["row"].to_numpy(), batch["left"].to_numpy()
+        same = left.all()
+        one, two = (ids, ids) if same else (ids[left], ids[~left])
+        near = (units @ units.T if same else units[left] @ units[~left].T) >= threshold
         if same:
             np.fill_diagonal(near, False)
-            return pd.DataFrame({"row": left["row"], "n": near.sum(1)})
-        return pd.DataFrame({"row": [*left["row"], *right["row"]], "n": [*near.sum(1), *near.sum(0)]})
-    return count
+        a, b = _forest(near, one, two)
+        n = near.sum(1) if same else np.concatenate([near.sum(1), near.sum(0)])
+        counted = one if same else np.concatenate([one, two])
+        return pa.table({"a": pa.array(np.concatenate([counted, a]), pa.int64()), "b": pa.array(np.concatenate([counted, b]), pa.int64()),
+                         "n": pa.array(np.concatenate([n, np.zeros(len(a), np.int64)]), pa.int64())})
+    return compare
 
 
 def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 0) -> DataFrame:
@@ -127,31 +160,35 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 0
      .write.parquet(f"{path}/rows"))
     rows = spark.read.parquet(f"{path}/rows")
     label = rows.schema["label"].dataType.simpleString()
-    (rows.select("row", "label", "embedding")
-     .mapInArrow(_keep_usable, f"row long, label {label}, dim int, unit binary").write.parquet(f"{path}/units"))
-    units = spark.read.parquet(f"{path}/units")
 
-    largest = units.groupBy("label", "dim").count().agg(F.max("count")).first()[0] or 0
-    fields = f"row long, label {label}, dim int, unit binary"
+    counts = (rows.select("label", "embedding").mapInArrow(_usable, f"label {label}, dim int").groupBy("label", "dim").count()
+              .agg(F.max("count"), F.sum("count")).first())
+    largest, usable = counts[0] or 0, counts[1] or 0
+    # A task's share of the sorted rows bounds the window too.
+    window = min(WINDOW, usable // int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_by = ["turn", "label", "dim", "code", "row"]
-    (units.mapInPandas(_project(passes_needed(largest, threshold), seed), f"{fields}, turn int, code long")
+    (rows.select("row", "label", "embedding")
+     .mapInArrow(_project(passes_needed(largest, threshold, window), seed),
+                 f"row long, label {label}, dim int, rounded binary, turn int, code long")
      .repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
-     .mapInPandas(_window_links(threshold), "a long, b long").distinct().write.parquet(f"{path}/links"))
-    groups = connected_components(spark.read.parquet(f"{path}/links")).withColumnRenamed("node", "row")
+     .mapInPandas(_may_link(threshold), "a long, b long").distinct().write.parquet(f"{path}/candidates"))
+    groups = connected_components(spark.read.parquet(f"{path}/candidates")).withColumnRenamed("node", "row")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "component").join(units, "row")
+    placed = (groups.join(sizes, "component").join(rows.select("row", "label", "embedding"), "row")
               .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
-    tiles = placed.select("component", "row", "dim", "unit", "block",
+    tiles = placed.select("component", "row", "label", "embedding", "block",
                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    links = (tiles.select("component", "row", "dim", "unit", F.least("block", "other").alias("i"),
-                          F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("left"))
-             .groupBy("component", "i", "j").applyInPandas(_count_links(threshold), "row long, n long")
-             .groupBy("row").agg(F.sum("n").alias("n_links")))
-    smallest = (groups.join(rows.select("row", "vec_id"), "row").groupBy("component")
+    (tiles.select("component", "row", "label", "embedding", F.least("block", "other").alias("i"),
+                  F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("left"))
+     .groupBy("component", "i", "j").applyInArrow(_compare(threshold), "a long, b long, n long").write.parquet(f"{path}/links"))
+    links = spark.read.parquet(f"{path}/links")
+    counted = links.groupBy(F.col("a").alias("row")).agg(F.sum("n").alias("n_links"))
+    linked = connected_components(links).withColumnRenamed("node", "row")
+    smallest = (linked.join(rows.select("row", "vec_id"), "row").groupBy("component")
                 .agg(F.min("vec_id").alias("component_id")))
-    return (rows.select("row", "vec_id").join(links, "row", "left")
-            .join(groups.join(smallest, "component").select("row", "component_id"), "row", "left")
+    return (rows.select("row", "vec_id").join(counted, "row", "left")
+            .join(linked.join(smallest, "component").select("row", "component_id"), "row", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -4,13 +4,13 @@ A group (for example one click session) may hold a large share of all rows, so n
 here puts a whole group in one task. Rows are cut into consecutive ranges of the ordering
 (slices), which splits a hot group; positions and running sums are computed inside each
 (group, slice) and shifted by the totals of the group's earlier slices (a table of at most
-one row per group and slice). Looking back a fixed number of rows is then an equi-join on
-(group, position), which spreads evenly whatever the group sizes.
+one row per group and slice). To look back a fixed number of rows, each slice is handed only
+the last rows of its group's earlier slices; the rest is a row frame inside the slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,20 +81,36 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str], sums:
     return out.drop(*drop)
 
 
+def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value: Column, n: int) -> DataFrame:
+    """Cut ``df`` into slices; add ``_v`` (``value``) and ``_before``, the group's last ``n`` values before the slice.
+
+    Each slice that has the group holds a row of it at least, so its ``n`` slices before suffice.
+    """
+    sliced = _sliced(df, group, order, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).withColumn("_v", value)
+    key = [*group, "_slice"]
+    from_end = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
+    last = (sliced.select(*dict.fromkeys([*key, *order, "_v"])).withColumn("_back", F.row_number().over(from_end))
+            .where(F.col("_back") <= n).groupBy(*key)
+            .agg(F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("at"), "_v"))).getField("_v").alias("_last")))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(-n, -1)
+    before = last.select(*key, F.flatten(F.collect_list("_last").over(earlier)).alias("_before"))
+    return sliced.join(before, key)
+
+
 def rolling_mean_last_n(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
                         out_col: str = "avg_value") -> DataFrame:
     """Mean of ``value`` over each row and the ``n - 1`` rows before it in its group.
 
-    Rows with fewer than ``n - 1`` predecessors give no row. Computed exactly as the
-    difference of running sums ``n`` positions apart.
+    Rows with fewer than ``n - 1`` predecessors give no row; a null value counts as 0.
     """
-    ranked = rank_within_groups(df, group, order, [value])
-    cum = f"_cum_{value}"
-    back = ranked.select(*group, (F.col("_pos") + n).alias("_pos"), F.col(cum).alias("_back"))
-    current = ranked.where(F.col("_pos") >= n)
-    joined = current.join(back, [*group, "_pos"], "left")
-    return joined.withColumn(out_col, (F.col(cum) - F.coalesce("_back", F.lit(0))) / F.lit(float(n))) \
-        .drop("_back", cum)
+    rows = _with_rows_before(df, group, order, F.coalesce(value, F.lit(0)), max(1, n - 1))
+    frame = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(1 - n, 0)
+    rows = (rows.withColumn("_sum", F.sum("_v").over(frame)).withColumn("_missing", F.lit(n) - F.count(F.lit(1)).over(frame))
+            .where(F.size("_before") >= F.col("_missing")))
+    kind = rows.schema["_sum"].dataType
+    carried = F.slice("_before", (F.size("_before") - F.col("_missing") + 1).cast("int"), F.col("_missing").cast("int"))
+    total = F.aggregate(carried, F.col("_sum"), lambda acc, v: (acc + v).cast(kind))
+    return rows.withColumn(out_col, total / F.lit(float(n))).drop("_slice", "_v", "_before", "_sum", "_missing")
 
 
 def gaps_to_previous(df: DataFrame, group: list[str], order: list[str], ts: str,
@@ -103,8 +119,10 @@ def gaps_to_previous(df: DataFrame, group: list[str], order: list[str], ts: str,
 
     The first row of a group gives no row.
     """
-    ranked = rank_within_groups(df, group, order).withColumn("_us", F.unix_micros(ts))
-    prev = ranked.select(*group, (F.col("_pos") + 1).alias("_pos"), F.col("_us").alias("_prev_us"))
-    joined = ranked.join(prev, [*group, "_pos"], "inner")
-    return joined.withColumn(out_col, F.floor((F.col("_us") - F.col("_prev_us")) / 1000).cast("bigint")) \
-        .drop("_us", "_prev_us")
+    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
+    rows = (_with_rows_before(df, group, order, F.unix_micros(ts), 1)
+            .withColumn("_first", F.row_number().over(inside) == 1).withColumn("_previous", F.lag("_v").over(inside))
+            .where(~F.col("_first") | (F.size("_before") > 0)))
+    previous = F.when(F.col("_first"), F.get("_before", F.lit(0))).otherwise(F.col("_previous"))
+    return (rows.withColumn(out_col, F.floor((F.col("_v") - previous) / 1000).cast("bigint"))
+            .drop("_slice", "_v", "_before", "_first", "_previous"))

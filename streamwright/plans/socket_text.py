@@ -268,7 +268,7 @@ def custom_source_lines(spark: SparkSession, folder: str) -> DataFrame:
     middle = table(spark, folder, "socket_lines").agg(F.percentile_approx("line_id", 0.5)).first()[0]
 
     def lines(visible):
-        r = spark.readStream.format("line_table").option("path", path).option("numPartitions", 4)
+        r = spark.readStream.format("line_table").option("path", path)
         if visible is not None:
             r = r.option("visibleUpTo", visible)
         return r.load()

@@ -1,15 +1,16 @@
 """A user-defined stream source over a landed line table.
 
 Serves ``(line_id, port, value)`` rows in ``line_id`` order. Offsets are line ids, so a
-restarted query resumes after the last committed line; each micro-batch is split into
-``numPartitions`` line-id ranges that executors read in parallel straight from the
-Parquet files (row groups outside a range are skipped by their statistics).
+restarted query resumes after the last committed line. Each micro-batch is split into ranges of
+``linesPerPartition`` line ids, which executors read in parallel and batch by batch straight from the
+Parquet files (row groups outside a range are skipped by their statistics), so a task needs no more
+memory for a longer backlog.
 
 Register with ``spark.dataSource.register(LineTableSource)`` and read with
 ``spark.readStream.format("line_table").option("path", ...)``. Options:
 
 * ``path``: Parquet file or folder of the line table;
-* ``numPartitions``: ranges per micro-batch (default 4);
+* ``linesPerPartition``: line ids in one range (default 1,000,000);
 * ``visibleUpTo``: the largest line id that has arrived (default: all), for replays that
   let the table grow between runs.
 """
@@ -62,7 +63,7 @@ def _fragment_max(fragment) -> int:
 class LineTableReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.partitions_per_batch = int(options.get("numPartitions", 4))
+        self.lines_per_partition = int(options.get("linesPerPartition", 1_000_000))
         self.visible = int(options["visibleUpTo"]) if "visibleUpTo" in options else None
         self._file_max: dict[str, int] = {}
 
@@ -83,18 +84,15 @@ class LineTableReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         lo, hi = start["line_id"], end["line_id"]
-        if hi <= lo:
-            return []
-        n = self.partitions_per_batch
-        step = max(1, -(-(hi - lo) // n))
+        step = self.lines_per_partition
         return [LineRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
     def read(self, partition: LineRange):
         import pyarrow.dataset as ds
         data = _dataset(self.path)
         flt = (ds.field("line_id") > partition.lo) & (ds.field("line_id") <= partition.hi)
-        table = data.to_table(columns=["line_id", "port", "value"], filter=flt)
-        for batch in table.to_batches():
+        for batch in data.to_batches(columns=["line_id", "port", "value"], filter=flt, batch_size=10_000, batch_readahead=1,
+                                     fragment_readahead=1):
             yield from zip(*(batch.column(i).to_pylist() for i in range(3)))
 
     def commit(self, end: dict) -> None:

@@ -25,21 +25,28 @@ def _batch_path(folder: str, batch_id: int) -> str:
 
 def batch_folders(folder: str, fmt: str = "parquet", skip_empty: bool = False,
                   transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable:
-    """Write each micro-batch into ``<folder>/batch_id=<id>``, replacing it on retry."""
+    """Write each micro-batch into ``<folder>/batch_id=<id>``, replacing it on retry.
+
+    In text files only a line feed ends a row, so carriage returns stay part of the text.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         if skip_empty and batch.isEmpty():
             return
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(_batch_path(folder, batch_id))
+        out.write.mode("overwrite").format(fmt).options(**_line_ends(fmt)).save(_batch_path(folder, batch_id))
     return write
 
 
+def _line_ends(fmt: str) -> dict[str, str]:
+    return {"lineSep": "\n"} if fmt == "text" else {}
+
+
 def read_batch_folders(spark: SparkSession, folder: str, schema: StructType | str,
                        fmt: str = "parquet") -> DataFrame:
     """Union of every batch folder (without the batch id), or an empty table."""
     if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
-    df = spark.read.format(fmt).schema(with_batch_id(spark, schema)).load(folder)
+    df = spark.read.format(fmt).options(**_line_ends(fmt)).schema(with_batch_id(spark, schema)).load(folder)
     return df.drop("batch_id")
 
 

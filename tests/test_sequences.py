@@ -78,3 +78,11 @@ def test_a_hot_session_is_split_across_slices(spark):
                  .withColumnRenamed("count", "n").collect()}
     assert len(per_slice) >= 5
     assert max(per_slice.values()) < 0.3 * sum(per_slice.values())
+
+
+def test_looking_back_over_slices_with_few_rows(spark):
+    """Six rows of a session lie in slices of their own, so a mean of four reaches back over several."""
+    rows = [("s", i, 10 * i) for i in range(6)]
+    df = spark.createDataFrame(rows, "k string, at int, v bigint")
+    got = rolling_mean_last_n(df, ["k"], ["at"], "v", 4).orderBy("at").collect()
+    assert [(r.at, r.avg_value) for r in got] == [(3, 15.0), (4, 25.0), (5, 35.0)]

@@ -57,3 +57,10 @@ def test_empty_batches_write_no_folder_when_skipped(spark):
     write(spark.createDataFrame([(7,)], "k int"), 1)
     assert sinks.batch_ids(spark, f"{run}/json") == [1]
     assert [r.k for r in sinks.read_batch_folders(spark, f"{run}/json", "k int", fmt="json").collect()] == [7]
+
+
+def test_text_batches_keep_carriage_returns(spark):
+    run = run_folder(spark, "test_text")
+    sinks.batch_folders(f"{run}/out", fmt="text")(spark.createDataFrame([("a\rb",), ("c",)], "value string"), 0)
+    got = sinks.read_batch_folders(spark, f"{run}/out", "value string", fmt="text").collect()
+    assert sorted(r.value for r in got) == ["a\rb", "c"]

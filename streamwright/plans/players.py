@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import array_membership_join, interval_join, renamed
 from ..session import run_folder
-from ..sources.replay import chunk_batches, chunk_rows, stream_chunks, write_chunks
+from ..sources.replay import chunk_rows, land_in_turn, landed, stream_chunks, write_chunks
 from ..streaming import runner, sinks
 from .common import stream, table
 
@@ -56,29 +57,23 @@ def player_guitar_join(spark: SparkSession, folder: str) -> DataFrame:
             .select("player_id", "guitar_id", "make", "model", "guitarType"))
 
 
-def _replay(spark: SparkSession, df: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Replay a table in arrival order as about ``batches`` micro-batches."""
-    write_chunks(chunk_batches(df, ORDER, batches), ORDER, folder)
-    return stream_chunks(spark, folder, df.schema).drop("chunk")
+def _join_arriving_players(spark: SparkSession, folder: str, name: str, how: str, batches: int) -> DataFrame:
+    """Players in order of arrival, each micro-batch joined with the band table."""
+    run, players = run_folder(spark, name), table(spark, folder, "guitar_players")
+    for _ in land_in_turn(players, "arrival_ts", f"{run}/players", batches):
+        joined = join_players_bands(landed(spark, f"{run}/players", players.schema), table(spark, folder, "bands"), how)
+        runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 
 def player_stream_band_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Arriving players joined batch by batch with the static band table (no state)."""
-    run = run_folder(spark, "player_stream_band_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
-    joined = join_players_bands(players, table(spark, folder, "bands"))
-    runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
-    return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
+    return _join_arriving_players(spark, folder, "player_stream_band_join", "inner", batches)
 
 
 def player_stream_band_outer_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Every arriving player, with band fields when the static table has its band."""
-    run = run_folder(spark, "player_stream_band_outer_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
-    joined = join_players_bands(players, table(spark, folder, "bands"),
-                                "left")
-    runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
-    return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
+    return _join_arriving_players(spark, folder, "player_stream_band_outer_join", "left", batches)
 
 
 def player_band_stream_join(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
@@ -87,10 +82,11 @@ def player_band_stream_join(spark: SparkSession, folder: str, batches: int = 4)
     Both sides are kept as join state, so rows that arrive in different batches match.
     """
     run = run_folder(spark, "player_band_stream_join")
-    players = _replay(spark, table(spark, folder, "guitar_players"), f"{run}/players", batches)
-    bands = _replay(spark, table(spark, folder, "bands"), f"{run}/bands", batches)
-    joined = join_players_bands(players, bands)
-    runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    players, bands = table(spark, folder, "guitar_players"), table(spark, folder, "bands")
+    for _ in zip_longest(land_in_turn(players, "arrival_ts", f"{run}/players", batches),
+                         land_in_turn(bands, "arrival_ts", f"{run}/bands", batches)):
+        joined = join_players_bands(landed(spark, f"{run}/players", players.schema), landed(spark, f"{run}/bands", bands.schema))
+        runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 

@@ -16,7 +16,7 @@ from ..operators.aggregates import aggregate_with
 from ..operators.windows import batch_start, pane_sums, window_agg, window_rows
 from ..session import run_folder
 from ..sources.custom import LineTableSource
-from ..sources.replay import chunk_batches, stream_chunks, write_chunks
+from ..sources.replay import land_in_turn, landed
 from ..sources.sockets import on_port
 from ..streaming import runner, sinks
 from ..tables import table_path
@@ -208,28 +208,20 @@ def word_batches_to_text(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("value").alias("word"))
 
 
-def word_count_resume(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+def word_count_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count that is stopped part-way and resumed from its checkpoint.
 
-    The lines are replayed in arrival order; the first run sees only the first chunks,
+    The lines are replayed in arrival order; the first run sees only the first half,
     more land while the query is stopped, and the second run picks up from the checkpoint.
     Batches write only the words they changed (update mode); the latest row per word is
     the result, equal to one uninterrupted run.
     """
     run = run_folder(spark, "word_count_resume")
     lines = text_lines(spark, folder).select("line_id", "value")
-    chunked = chunk_batches(lines, ["line_id"], batches)
-    first = batches // 2
-
-    def counts():
-        src = stream_chunks(spark, f"{run}/source", lines.schema)
-        return (src.select(F.explode(split_words("value")).alias("word"))
-                .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
-
-    write_chunks(chunked.where(F.col("chunk") < first), ["line_id"], f"{run}/source")
-    runner.run(counts(), f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
-    write_chunks(chunked.where(F.col("chunk") >= first), ["line_id"], f"{run}/source", mode="append")
-    runner.run(counts(), f"{run}/checkpoint", mode="update", for_each_batch=sinks.update_log(f"{run}/out"))
+    for _ in land_in_turn(lines, "line_id", f"{run}/source", 2):
+        words = landed(spark, f"{run}/source", lines.schema).select(F.explode(split_words("value")).alias("word"))
+        runner.run(words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count")), f"{run}/checkpoint", mode="update",
+                   for_each_batch=sinks.update_log(f"{run}/out"))
     return sinks.read_update_log(spark, f"{run}/out", "word string, word_count bigint", ["word"])
 
 

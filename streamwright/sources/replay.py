@@ -1,19 +1,20 @@
 """Replaying a table as an ordered sequence of micro-batches.
 
-The table is cut into consecutive chunks of ``chunk_rows`` rows in a given order and
-written once, in parallel, as one file per chunk. File modification times are then set
-to follow the chunk number, so a file stream reading one file per trigger delivers
-chunk ``c`` as micro-batch ``c``.
+:func:`land_in_turn` lands range after range, and the query runs after each. Where batches must hold an exact
+number of rows, :func:`chunk_rows` cuts the table into chunks, written in parallel as one file each. File
+modification times are then set to follow the chunk number, so a file stream reading one file
+per trigger delivers chunk ``c`` as micro-batch ``c``; the file system must keep such times.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from ..operators.sequences import rank_within_groups
-from ..session import checkpoint_root
 
 _EPOCH_MS = 1_000_000_000_000  # modification time of chunk 0, in epoch milliseconds
 
@@ -28,19 +29,34 @@ def chunk_rows(df: DataFrame, order: list[str], rows_per_chunk: int) -> DataFram
             .drop("_pos").repartition("chunk"))
 
 
-def chunk_batches(df: DataFrame, order: list[str], batches: int) -> DataFrame:
-    """Add ``chunk`` so that ``df`` replays as about ``batches`` micro-batches in ``order``.
+def land_in_turn(df: DataFrame, by: str, folder: str, turns: int = 4, most_rows: int = 10_000_000) -> Iterator[None]:
+    """Land the rows of ``df`` in ``folder`` as consecutive ranges of the time or number ``by``, one at each step.
 
-    Chunks are the ranges of a range partitioning, so each is one partition. The result
-    is checkpointed, which keeps chunks fixed when it is read more than once.
+    Run the query on ``landed(...)`` after every step: its micro-batches then follow the order of landing.
+    There are about ``turns`` ranges, or more if one would hold over ``most_rows``. Rows with
+    equal ``by`` land together, those without it first. Each range is written by as many tasks as read it.
     """
-    checkpoint_root(df.sparkSession)
-    return (df.repartitionByRange(max(1, batches), *[F.col(c) for c in order])
-            .withColumn("chunk", F.spark_partition_id().cast("bigint"))
-            .checkpoint(eager=True))
-
-
-def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "overwrite") -> int:
+    timed = isinstance(df.schema[by].dataType, TimestampType)
+    key = (F.unix_micros(by) if timed else F.col(by)).cast("double").alias("key")
+    turns = max(turns, -(-df.count() // most_rows))
+    cuts = sorted({int(c) for c in df.select(key).approxQuantile("key", [i / turns for i in range(1, turns)], 0.1 / turns)})
+    ends = [F.timestamp_micros(F.lit(c)) if timed else F.lit(c) for c in cuts]
+    for after, last in zip([None, *ends], [*ends, None]):
+        rows = df
+        if last is not None:
+            rows = rows.where((F.col(by) <= last) if after is not None else (F.col(by) <= last) | F.col(by).isNull())
+        if after is not None:
+            rows = rows.where(F.col(by) > after)
+        rows.write.mode("append").parquet(folder)
+        yield
+
+
+def landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows landed in ``folder`` as a stream."""
+    return spark.readStream.schema(schema).parquet(folder)
+
+
+def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "errorifexists") -> int:
     """Write chunked rows (each chunk in one partition) as one file per chunk under
     ``folder``; returns the chunk count.
 

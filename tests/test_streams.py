@@ -6,7 +6,7 @@ from streamwright.operators.records import decode_cars
 from streamwright.plans.players import join_players_bands
 from streamwright.plans.socket_text import upper_lines_continuous
 from streamwright.session import run_folder
-from streamwright.sources.replay import chunk_batches, stream_chunks, write_chunks
+from streamwright.sources.replay import land_in_turn, landed
 from streamwright.sources.files import under
 from streamwright.streaming import runner, sinks
 from streamwright.tables import read_table
@@ -34,19 +34,18 @@ def test_topic_publishing_resumes_without_resending(spark, sf001):
     cars = under(read_table(spark, sf001, "landed_files"), "cars/")
     want = sorted((r.Name.upper(), r.Name) for r in decode_cars(cars, "drop").rows.collect())
     run = run_folder(spark, "test_topic_resume")
-    order = ["path", "line_no"]
-    chunked = chunk_batches(cars, order, 4)
 
     def publish():
-        src = stream_chunks(spark, f"{run}/source", cars.schema)
+        src = landed(spark, f"{run}/source", cars.schema)
         msgs = decode_cars(src, "drop").rows.select(F.upper("Name").alias("key"), F.col("Name").alias("value"))
         runner.run(msgs, f"{run}/checkpoint", for_each_batch=sinks.topic_writer("cars", f"{run}/topics"))
 
-    write_chunks(chunked.where("chunk < 2"), order, f"{run}/source")
-    publish()
-    publish()
-    write_chunks(chunked.where("chunk >= 2"), order, f"{run}/source", mode="append")
-    publish()
+    landings = 0
+    for _ in land_in_turn(cars, "line_no", f"{run}/source", 2):
+        publish()
+        publish()
+        landings += 1
+    assert landings == 2
     got = sinks.read_topic_folder(spark, f"{run}/topics", "cars", "key string, value string").collect()
     assert sorted(map(tuple, got)) == want
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one numpy step works on (a longer text is a step of its own).
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 19
 
 
 def text_steps(column: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

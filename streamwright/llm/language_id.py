@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: n-grams of one to three letters are hashed into this many buckets.
 BUCKETS = 1 << 14
 #: Characters that one numpy step works on.
-STEP_CHARS = 1 << 19
+STEP_CHARS = 1 << 17
 UNKNOWN = "und"
 
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)

@@ -217,7 +217,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     Documents that link with nothing all stay. Rows that repeat both id and text are told apart by nothing and share
     one fate, so exact copies should be dropped first.
     """
-    groups = group_near_duplicates(docs, words, percent)
+    path = run_folder(docs.sparkSession, "near_duplicates")
+    group_near_duplicates(docs, words, percent).write.parquet(path)
+    groups = docs.sparkSession.read.parquet(path)  # read twice below
     first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("n"))
     dropped = (groups.join(first.where("n > 1"), "component_id").where("n_shingles > 0")
                .where(~F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))).select("doc_id", "text_key").distinct())

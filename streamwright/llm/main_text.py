@@ -1,8 +1,8 @@
-"""Main text of web pages, chosen by the ratios of their tag paths.
+"""Main text of web pages, found by the ratios of their tag paths.
 
 Every piece of text lies at the end of a path of tags from the root. Pieces with the same path
-play the same part on a page, so text length and punctuation are added up per path, smoothed over the
-enclosing elements, and the paths that stand out are the article.
+play the same part on a page, so text length and punctuation are added up per path and smoothed over the
+enclosing elements. The paths that stand out tell which element holds the article, and all its text counts.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,78 +42,172 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
          "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table div section article main body td th blockquote".split())
 
-#: Share of the strongest path's weight that a path needs.
+#: Elements that hold the content of a page.
+HOLDERS = frozenset("html body main article".split())
+
+#: Share of the strongest path's weight that a path needs to tell where the article is.
 THRESHOLD = 0.1
 
 
-def _aside(tag: str, attrs: str) -> bool:
-    if tag in ASIDES:
-        return True
+def _named_aside(attrs: str) -> bool:
     return any(w in ASIDE_WORDS for m in _NAMES.finditer(attrs) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """Blocks of text in page order: (tag path, whether it lies in an aside, text with single spaces)."""
-    stack: list[tuple[str, bool]] = []
-    blocks: list[tuple[tuple[str, ...], bool, str]] = []
-    parts: list[str] = []
-    where: tuple[tuple[str, ...], bool] = ((), False)
+class Element(NamedTuple):
+    """An element of a page; its parent stands before it, and the first one, without a tag, holds the page."""
+
+    parent: int
+    tag: str
+    path: int  #: number of its path of block tags
+    aside: bool  #: whether its tag, or that of an element around it, marks an aside
+    named: bool  #: whether its own names mark one
+    link: bool
+
+
+class Block(NamedTuple):
+    """A line of text with single spaces, the element it starts in, and how many of its characters are links."""
+
+    element: int
+    text: str
+    linked: int
+
+
+def read_page(page: str) -> tuple[list[Element], list[int], list[Block]]:
+    """Elements, the parent of each path of block tags, and blocks of text, all in page order."""
+    elements, above, paths = [Element(0, "", 0, False, False, False)], [0], {}
+    stack, blocks, parts = [0], [], []
+    where = linked = 0
 
     def end_block() -> None:
-        nonlocal parts
+        nonlocal parts, linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append((*where, text))
-        parts = []
+            blocks.append(Block(where, text, min(linked, len(text))))
+        parts, linked = [], 0
+
+    def leave(depth: int) -> None:
+        if any(elements[e].named for e in stack[depth:]):
+            end_block()
+        del stack[depth:]
 
     for token in _TOKEN.finditer(page):
         text = token["text"] or token["cdata"]
         if text:
             if not parts:
-                where = tuple(t for t, _ in stack if t in BLOCKS), any(a for _, a in stack)
+                where = stack[-1]
             parts.append(text)
+            linked += len(text) if elements[stack[-1]].link else 0
             continue
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            parts.append(" ")
+            if parts:
+                parts.append(" ")
             continue
-        aside = not token["close"] and bool(tag in ASIDES or token["attrs"]) and _aside(tag, token["attrs"])
-        if tag in BLOCKS or aside or tag in ASIDES:
+        named = not token["close"] and bool(token["attrs"]) and _named_aside(token["attrs"])
+        if tag in BLOCKS or named or tag in ASIDES:
             end_block()
         if token["close"]:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            for i in range(len(stack) - 1, 0, -1):
+                if elements[stack[i]].tag == tag:
+                    leave(i)
+                    break
         elif tag not in VOID and not token["attrs"].endswith("/"):
             if tag in _ENDS:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] in _ENDS[tag]:
-                        del stack[i:]
+                for i in range(len(stack) - 1, 0, -1):
+                    if elements[stack[i]].tag in _ENDS[tag]:
+                        leave(i)
                         break
-                    if stack[i][0] in _SCOPES:
+                    if elements[stack[i]].tag in _SCOPES:
                         break
-            stack.append((tag, aside))
+            around = elements[stack[-1]]
+            path = around.path
+            if tag in BLOCKS:
+                path = paths.setdefault((around.path, tag), len(above))
+                if path == len(above):
+                    above.append(around.path)
+            stack.append(len(elements))
+            elements.append(Element(stack[-2], tag, path, around.aside or tag in ASIDES, named, around.link or tag == "a"))
     end_block()
-    return blocks
+    return elements, above, blocks
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none.
+def _sums(elements: list[Element], blocks: list[Block], value) -> list[int]:
+    """``value`` of all blocks in each element."""
+    sums = [0] * len(elements)
+    for block in blocks:
+        sums[block.element] += value(block)
+    for e in range(len(elements) - 1, 0, -1):
+        sums[elements[e].parent] += sums[e]
+    return sums
+
+
+def _outside(elements: list[Element], blocks: list[Block], named: set[int]) -> list[Block]:
+    """Blocks that lie in none of the elements ``named``."""
+    inside = [False] * len(elements)
+    for e, element in enumerate(elements):
+        inside[e] = e in named or inside[element.parent]
+    return [b for b in blocks if not inside[b.element]]
+
+
+def _telling(elements: list[Element], above: list[int], blocks: list[Block]) -> list[int]:
+    """Elements whose paths stand out.
 
     A path weighs the characters and punctuation marks of its text. Half of an element's weight counts for
     the paths beside it, so headings and short paragraphs go with the article that holds them.
     """
-    blocks = [(path, text) for path, aside, text in text_blocks(page or "") if not aside]
-    weights: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text in blocks:
-        weights[path] += len(text) + 10 * len(re.findall(r"[.,;:!?…。，、]", text))
-    around: dict[tuple[str, ...], float] = defaultdict(float)
+    weights: dict[int, float] = defaultdict(float)
+    for element, text, _ in blocks:
+        weights[elements[element].path] += len(text) + 10 * len(re.findall(r"[.,;:!?…。，、]", text))
+    around: dict[int, float] = defaultdict(float)
     for path, weight in weights.items():
-        around[path[:-1]] += weight / 2
-    fused = {path: weight + max(around[path[:-1]], around.get(path, 0.0)) for path, weight in weights.items()}
+        around[above[path]] += weight / 2
+    fused = {path: weight + max(around[above[path]], around.get(path, 0.0)) for path, weight in weights.items()}
     least = THRESHOLD * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text in blocks if fused[path] >= least)
+    return [b.element for b in blocks if fused[elements[b.element].path] >= least]
+
+
+def _article(elements: list[Element], blocks: list[Block], telling: list[int]) -> int:
+    """The element that holds the article: the one around all ``telling`` elements, or a wider one.
+
+    The nearest article or main element around it counts. Where there is none, it widens within the body as long as
+    that doesn't add mostly links.
+    """
+    def common(a: int, b: int) -> int:
+        while a != b:
+            a, b = min(a, b), elements[max(a, b)].parent
+        return a
+
+    root = holder = reduce(common, telling)
+    while holder and elements[holder].tag not in ("article", "main"):
+        holder = elements[holder].parent
+    if holder:
+        return holder
+    chars, linked = _sums(elements, blocks, lambda b: len(b.text)), _sums(elements, blocks, lambda b: b.linked)
+    while (wider := elements[root].parent) and elements[wider].tag not in HOLDERS:
+        if 2 * (linked[wider] - linked[root]) > chars[wider] - chars[root]:
+            break
+        root = wider
+    return root
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, one line per block; empty if there is none.
+
+    Every block of the element that holds the article counts, except in asides.
+    """
+    elements, above, blocks = read_page(page or "")
+    blocks = [b for b in blocks if not elements[b.element].aside]
+    named = {e for e, element in enumerate(elements) if element.named}
+    kept = _outside(elements, blocks, named)
+    telling = _telling(elements, above, kept)
+    if not telling:
+        return ""
+    root = _article(elements, kept, telling)
+    inside = [False] * len(elements)
+    for e, element in enumerate(elements):
+        inside[e] = e == root or inside[element.parent]
+    return "\n".join(b.text for b in kept if inside[b.element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -264,6 +264,17 @@ def test_main_text_of_pages(spark):
     assert got == {1: (main_text(page), 51), 2: ("", 0), 3: ("", 0)}
 
 
+def test_main_text_keeps_every_part_of_an_article():
+    # Pages made up for the test.
+    parts = ["Title", *["A sentence, and more of it. " * 40] * 6, "In a list. " * 30, "Quoted words. " * 20, "In a table. " * 15]
+    parts = [p.strip() for p in parts]
+    inner = f"<h1>{parts[0]}</h1>{''.join(f'<p>{p}</p>' for p in parts[1:7])}"
+    inner += f"<ul><li>{parts[7]}</ul><blockquote><p>{parts[8]}</p></blockquote><table><tr><td>{parts[9]}</table>"
+    menu = "<div><ul><li><a href='/a'>One page</a><li><a href='/b'>Other page</a></ul></div>"
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{inner}</{tag}></body>").split("\n") == parts
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     model = train_language_model(none)

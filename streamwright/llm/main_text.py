@@ -32,7 +32,7 @@ tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
 ASIDES = frozenset("nav header footer aside form button select menu dialog head label".split())
-#: Words in class, id and role that mark the same things.
+#: Words that mark the same things where a name in class, id or role consists of nothing else.
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent contentinfo cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices pager
 pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe
@@ -42,7 +42,7 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
          "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table div section article main body td th blockquote".split())
 
-#: Elements that hold the content of a page.
+#: Elements that hold the content of a page, whatever their names say.
 HOLDERS = frozenset("html body main article".split())
 
 #: Share of the strongest path's weight that a path needs to tell where the article is.
@@ -50,7 +50,8 @@ THRESHOLD = 0.1
 
 
 def _named_aside(attrs: str) -> bool:
-    return any(w in ASIDE_WORDS for m in _NAMES.finditer(attrs) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+    names = (name for m in _NAMES.finditer(attrs) for name in (m[1] or m[2] or m[3] or "").lower().split())
+    return any(ASIDE_WORDS.issuperset(words) for name in names if (words := re.findall(r"[^\W\d_]+", name)))
 
 
 class Element(NamedTuple):
@@ -104,7 +105,7 @@ def read_page(page: str) -> tuple[list[Element], list[int], list[Block]]:
             if parts:
                 parts.append(" ")
             continue
-        named = not token["close"] and bool(token["attrs"]) and _named_aside(token["attrs"])
+        named = not token["close"] and tag not in HOLDERS and bool(token["attrs"]) and _named_aside(token["attrs"])
         if tag in BLOCKS or named or tag in ASIDES:
             end_block()
         if token["close"]:
@@ -194,13 +195,21 @@ def _article(elements: list[Element], blocks: list[Block], telling: list[int]) -
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    Every block of the element that holds the article counts, except in asides.
+    Every block of the element that holds the article counts, except in asides. Names mark an aside unless it holds
+    most of the text of a page that has no article or main element besides.
     """
     elements, above, blocks = read_page(page or "")
     blocks = [b for b in blocks if not elements[b.element].aside]
     named = {e for e, element in enumerate(elements) if element.named}
     kept = _outside(elements, blocks, named)
     telling = _telling(elements, above, kept)
+    if len(kept) < len(blocks):
+        chars = _sums(elements, kept, lambda b: len(b.text))
+        if not any(chars[e] for e, element in enumerate(elements) if element.tag in ("article", "main")):
+            chars = _sums(elements, blocks, lambda b: len(b.text))
+            named = {e for e in named if 2 * chars[e] <= chars[0]}
+            kept = _outside(elements, blocks, named)
+            telling += _telling(elements, above, kept)
     if not telling:
         return ""
     root = _article(elements, kept, telling)

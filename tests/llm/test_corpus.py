@@ -275,6 +275,16 @@ def test_main_text_keeps_every_part_of_an_article():
         assert main_text(f"<body>{menu}<{tag}>{inner}</{tag}></body>").split("\n") == parts
 
 
+def test_names_of_large_elements_do_not_hide_an_article():
+    # Pages made up for the test.
+    text = "<div class='article-header'><h1>Title</h1></div><p>One line, <span class='ad'>Buy!</span> and the rest.</p>"
+    want = "Title\nOne line,\nand the rest."
+    for page in (f"<body class='single has-sidebar'><article class='post comments-open'>{text}</article></body>",
+                 f"<body class='sidebar'><main id='menu'>{text}</main></body>", f"<body><div class='widget'>{text}</div></body>",
+                 f"<body><div class='ad'>{'More words than the article has. ' * 9}</div><article>{text}</article></body>"):
+        assert main_text(page) == want
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     model = train_language_model(none)

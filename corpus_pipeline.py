@@ -36,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long passages that also stand elsewhere; drop documents of which nothing is left."""
-    cut = remove_repeats(docs, as_text=True).where("n_removed = 0 or kept <> ''")
+    """Cut passages of over 50 words that also stand elsewhere; drop documents of which nothing is left."""
+    cut = remove_repeats(docs, as_text=True, words=51).where("n_removed = 0 or kept <> ''")
     return (cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("kept")).otherwise(F.col("n_chars")).cast("long"))
             .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))).select(docs.columns))
 

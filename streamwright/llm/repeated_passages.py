@@ -9,6 +9,8 @@ compared from the most telling one down, and a position whose digit nobody share
 3. *Window*: for runs that share their anchor but not their context, every single window.
 
 Positions that stay together to the end are exactly the repeated ones.
+
+Passages can be measured in words too: then every word is sorted as a code of CODE bytes.
 """
 
 from __future__ import annotations
@@ -27,10 +29,57 @@ from streamwright.session import run_folder
 ANCHOR = 100
 #: Contexts around one anchor that are compared inside a task; those of commoner anchors are shuffled by window.
 LOCAL_CONTEXTS = 5000
+#: Bytes that stand for a word.
+CODE = 4
+#: Longer words, such as encoded data, count as a word for every PIECE bytes.
+LONG_WORD, PIECE = 64, 8
 
 _PLACE_BITS = np.uint64(30)
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word of some texts in UTF-8.
+
+    White space parts words, and each kana or ideograph is a word, as those scripts have no spaces.
+    """
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    sign = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    first = np.ones(len(data) + 3, bool)
+    first[1:len(data)] = space[:-1]
+    first[offsets] = first[sign] = first[sign + 3] = True
+    first = first[:len(data)] & ~space
+    breaks = np.append(np.flatnonzero(first | space), len(data))
+    is_word = first[breaks[:-1]]
+    start, end = breaks[:-1][is_word], breaks[1:][is_word]
+    pieces = np.where(end - start > LONG_WORD, -(-(end - start) // PIECE), 1)
+    if (pieces > 1).any():
+        piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        long, start, end = np.repeat(pieces > 1, pieces), np.repeat(start, pieces) + PIECE * piece, np.repeat(end, pieces)
+        end = np.where(long, np.minimum(start + PIECE, end), end)
+    return start, end
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with a code of CODE bytes in place of every word."""
+    for batch in batches:
+        for first, stop, data, offsets in text_steps(batch.column("text")):
+            start, end = word_bounds(data, offsets)
+            codes = (StretchHash(data, 4).of(start, end) >> np.uint64(64 - 8 * CODE)).astype(np.uint32)
+            ends = (np.searchsorted(start, offsets) * CODE).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key").slice(first, stop - first),
+                 pa.LargeBinaryArray.from_buffers(pa.large_binary(), stop - first, [None, pa.py_buffer(ends), pa.py_buffer(codes)]).cast(pa.binary())],
+                ["text_key", "text"])
+
+
+def _to_bytes(data: bytes, start: list[int], end: list[int]) -> tuple[list[int], list[int]]:
+    """Where stretches of word codes lie in the text itself, with the white space behind them."""
+    first, _ = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    bounds = np.append(first, len(data))
+    bounds[0] = 0
+    return bounds[-(-np.array(start) // CODE)].tolist(), bounds[np.array(end) // CODE].tolist()
+
+
 def _runs(length: int):
     """Runs of positions with the same anchor: hash of the anchor, hash of the context, first position, positions."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,17 +219,23 @@ def find_repeats(texts: DataFrame, length: int = 400) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("stop") - 1 + length).alias("end")))).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False, words: int | None = None) -> DataFrame:
     """Cut repeated passages out of every ``text``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts at another place of the input, in the same
     text or in another. All columns of ``docs`` stay; added (or replaced) are ``kept`` (the bytes that are left; with
     ``as_text`` a string without the characters that were cut in part), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). Null counts as empty; copies of
     a text of at least ``length`` bytes lose everything; an empty table gives an empty result.
+
+    With ``words``, passages of so many words count instead of ``length`` bytes, whatever white space parts the words.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_key", "_spans")
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     texts = docs.where("text is not null").select(key.alias("text_key"), "text")
+    if words:
+        path = run_folder(docs.sparkSession, "repeated_words")
+        texts.mapInArrow(_word_codes, "text_key long, text binary").write.parquet(f"{path}/codes")
+        texts, length = docs.sparkSession.read.parquet(f"{path}/codes"), words * CODE
     spans = find_repeats(texts, length).select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
     joined = docs.withColumn("_key", key).join(spans, "_key", "left").drop("_key")
     names, kinds = docs.columns, [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
@@ -193,7 +248,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) ->
                 parts, at, n = [], 0, 0
                 if spans.is_valid:
                     fields = spans.values
-                    for start, end in zip(fields.field("start").to_pylist(), fields.field("end").to_pylist(), strict=True):
+                    starts, ends = fields.field("start").to_pylist(), fields.field("end").to_pylist()
+                    if words:
+                        starts, ends = _to_bytes(data, starts, ends)
+                    for start, end in zip(starts, ends, strict=True):
                         if start > at or not n:
                             parts.append(data[at:start])
                             n += 1

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from streamwright.llm import repeated_passages
 from streamwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, read_ranks
 from streamwright.llm.components import connected_components
@@ -158,6 +159,19 @@ def test_repeated_strings_go_everywhere(docs, monkeypatch, local):
     assert sum(w[1] for w in want) > 5000
 
 
+def test_passages_of_over_50_words_are_cut_however_short(spark):
+    rng = random.Random(5)
+    own = [" ".join(f"{rng.randrange(16 ** 4):x}" for _ in range(60)) for _ in range(8)]
+    passage, shorter = (" ".join(f"{rng.randrange(16 ** 4):x}" for _ in range(n)) for n in (51, 50))
+    signs = "".join(chr(0x4E00 + rng.randrange(9000)) for _ in range(60))
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}", f"{own[3]} {shorter} {own[4]}", f"{own[5]} {shorter}",
+             f"{own[6]} 一{signs}二", f"{own[7]} 三{signs}四", passage.replace(" ", "  "), "", "z" * 3000, None]
+    want = [f"{own[0]} {own[1]}", f"{own[2]}\n", texts[2], texts[3], f"{own[6]} 一二", f"{own[7]} 三四", "", None]
+    table = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(texts)], f"{DOCS}, n_chars long")
+    got = {r.doc_id: r.text for r in cut_repeated_passages(spark, table, "").collect()}
+    assert got == {i: t for i, t in zip([0, 1, 2, 3, 4, 5, 7, 9], want, strict=True)}
+
+
 def test_packing_holds_every_piece_once(docs):
     got = pack_documents(docs, capacity=512).collect()
     tokens = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

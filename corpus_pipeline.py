@@ -19,8 +19,10 @@ from streamwright.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where it is missing."""
+    """Drop documents without a letter; fill in the language where it is missing and any document tells one."""
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 

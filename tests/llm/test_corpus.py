@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, keep_known_languages
 from streamwright.llm import repeated_passages
 from streamwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, read_ranks
 from streamwright.llm.components import connected_components
@@ -258,6 +258,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert identify_languages(table.limit(1), nothing).first().lang_pred == UNKNOWN
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    table = spark.createDataFrame([(1, "Plain words.", None), (2, "字", None), (3, "12 ?!", None), (4, "", None), (5, None, None)], DOCS)
+    assert {(r.doc_id, r.lang) for r in keep_known_languages(spark, table, "").collect()} == {(1, None), (2, None)}
+
+
 def test_licences_match_whatever_their_spelling(spark):
     full = dict(FULL_TEXTS)["MIT"]
     rows = [(1, "Copyright (c) 2020 Somebody\n" + full.upper().replace(",", " ,")), (2, "Hello. Released under the MIT  LICENCE!\nMore."),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ UNKNOWN = "und"
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
+@cache
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x10000)), bool, 0x10000)
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def ngram_steps(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -39,7 +42,7 @@ def ngram_steps(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.n
         lowered = [f"  {(t or '').lower()}" for t in texts[start:end]]
         chars = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
         owner = np.repeat(np.arange(end - start), [len(t) for t in lowered])
-        letter = np.where(chars < 0x10000, is_letter[np.minimum(chars, 0xFFFF)], True)
+        letter = is_letter[chars]
         edge_run = ~letter
         edge_run[1:] &= ~letter[:-1]
         edge_run[0] = False

@@ -252,8 +252,9 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     model = train_language_model(table.where("doc_id % 3 > 0"))
     got = identify_languages(table.where("doc_id % 3 = 0").withColumn("score", F.lit("clash")), model).collect()
     assert all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in got)
-    odd = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 ?!", None)], DOCS)
+    odd = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 ?!", None), (4, "\U0001F600 \U0001F680\U0001F389", None)], DOCS)
     assert {(r.lang_pred, r.score) for r in identify_languages(odd, model).collect()} == {(UNKNOWN, 0.0)}
+    assert identify_languages(spark.createDataFrame([(1, "\U00020000\U00020001", None)], DOCS), model).first().lang_pred != UNKNOWN
     nothing = train_language_model(table.limit(0))
     assert identify_languages(table.limit(1), nothing).first().lang_pred == UNKNOWN
 

@@ -26,6 +26,8 @@ WINDOW = 1024
 MISS = 1e-3
 #: Vectors of a group that one task compares with as many others.
 BLOCK = 2048
+#: Vectors of a label, pairs made from them, and passes by which crowding is measured.
+SAMPLE, PROBES, TRIALS = 20_000, 400, 128
 
 
 def passes_needed(vectors: int, threshold: float, window: int = WINDOW) -> int:
@@ -37,6 +39,39 @@ def passes_needed(vectors: int, threshold: float, window: int = WINDOW) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - (1 - math.acos(threshold) / math.pi) ** bits))
 
 
+def passes_in_crowd(units: np.ndarray, vectors: int, threshold: float, window: int) -> int:
+    """Passes that find pairs at the threshold, but for the chance MISS, among ``vectors`` spread like the sample ``units``.
+
+    Vectors that resemble each other share many sign bits, so more than a window of them may stand between a near pair.
+    Each probe is a sampled vector with a made partner at the threshold; trial passes count the unrelated
+    vectors between the two. A sample too thin for the window is extrapolated by how the hits fall when the window halves.
+    """
+    rng = np.random.default_rng(len(units))
+    dim = units.shape[1]
+    one = units[rng.permutation(len(units))[:PROBES]]
+    aside = rng.standard_normal(one.shape)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    other = threshold * one + math.sqrt(1 - threshold ** 2) * aside / np.maximum(np.sqrt((aside ** 2).sum(1, keepdims=True)), 1e-12)
+    unrelated = one @ units.T < threshold
+    room = window * len(units) / vectors
+    least = max(room, 8.0)
+    hits, wider = np.zeros(len(one)), 0
+    for _ in range(TRIALS):
+        directions, powers = rng.standard_normal((dim, 63)), 1 << np.arange(63, dtype=np.int64)[::-1]
+        codes, a, b = ((x @ directions > 0) @ powers for x in (units, one, other))
+        order = np.argsort(codes)
+        low, high = np.searchsorted(codes[order], np.minimum(a, b), "right"), np.searchsorted(codes[order], np.maximum(a, b), "left")
+        between = np.array([np.count_nonzero(u[order[i:j]]) for u, i, j in zip(unrelated, low, high, strict=True)])
+        hits += between < least
+        wider += np.count_nonzero(between < 2 * least)
+    fall = min(1.0, hits.sum() / max(1, wider)) ** math.log2(least / room)
+    missed = np.log1p(-np.minimum((hits + 0.5) / (TRIALS + 1) * fall, 1 - 1e-9))
+    passes = 1
+    while np.exp(passes * missed).mean() > MISS:
+        passes += 1 + passes // 20
+    return passes
+
+
 def _unit_vectors(batch: pa.RecordBatch) -> list[np.ndarray | None]:
     """Vectors of length 1 in double precision; None for those that link with nothing."""
     out: list[np.ndarray | None] = []
@@ -63,8 +98,21 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("label").take(rows), pa.array([len(v) for v in vectors if v is not None], pa.int32())], ["label", "dim"])
 
 
-def _project(passes: int, seed: int):
-    """Each usable vector once a pass, with its sign bits and its components rounded to signed bytes."""
+def _measure(threshold: float, window: int):
+    """Passes that a label needs, from a sample of its vectors."""
+    def measure(sample: pa.Table) -> pa.Table:
+        found = [v for batch in sample.to_batches() for v in _unit_vectors(batch)]
+        dims = {len(v): 0 for v in found if v is not None}
+        for dim in dims:
+            units = np.array([v for v in found if v is not None and len(v) == dim])
+            total = round(sample["total"][0].as_py() * len(units) / len(found))
+            dims[dim] = passes_in_crowd(units, total, threshold, window) if total > window else 0
+        return pa.table({"label": sample["label"][:1], "passes": pa.array([max(dims.values(), default=0)], pa.int32())})
+    return measure
+
+
+def _project(seed: int):
+    """Each usable vector once for each of its label's ``passes``, with its sign bits and its components rounded to signed bytes."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _unit_vectors(batch)
@@ -74,11 +122,13 @@ def _project(passes: int, seed: int):
                 rounded = np.rint(units / np.abs(units).max(1, keepdims=True) * 127).astype(np.int8)
                 columns = [batch.column("row").take(rows), batch.column("label").take(rows), pa.array([dim] * len(at), pa.int32()),
                            pa.array([r.tobytes() for r in rounded], pa.binary())]
-                for k in range(passes):
+                passes = batch.column("passes").take(rows).to_numpy()
+                for k in range(passes.max()):
                     directions = np.random.default_rng((seed, k, dim)).standard_normal((dim, 63))
                     bits = (units @ directions > 0) @ (1 << np.arange(63, dtype=np.int64)[::-1])
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array([k] * len(at), pa.int32()), pa.array(bits, pa.int64())],
-                                                     ["row", "label", "dim", "rounded", "turn", "code"])
+                    turn = pa.RecordBatch.from_arrays([*columns, pa.array([k] * len(at), pa.int32()), pa.array(bits, pa.int64())],
+                                                      ["row", "label", "dim", "rounded", "turn", "code"])
+                    yield turn if passes.min() > k else turn.filter(pa.array(passes > k))
     return project
 
 
@@ -166,9 +216,18 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 0
     largest, usable = counts[0] or 0, counts[1] or 0
     # A task's share of the sorted rows bounds the window too.
     window = min(WINDOW, usable // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    passes = F.lit(passes_needed(largest, threshold, window))
+    turns = rows.select("row", "label", "embedding")
+    if largest > window > 0:
+        totals = rows.groupBy("label").agg(F.count(F.lit(1)).alias("total")).where(F.col("total") > window)
+        crowds = (rows.select("label", "embedding").join(totals, "label").where(F.rand(seed) * F.col("total") < SAMPLE)
+                  .groupBy("label").applyInArrow(_measure(threshold, window), f"label {label}, passes int"))
+        crowds.write.parquet(f"{path}/crowds")
+        turns = turns.join(spark.read.parquet(f"{path}/crowds"), "label", "left")
+        passes = F.greatest(passes, "passes")
     sorted_by = ["turn", "label", "dim", "code", "row"]
-    (rows.select("row", "label", "embedding")
-     .mapInArrow(_project(passes_needed(largest, threshold, window), seed),
+    (turns.withColumn("passes", passes)
+     .mapInArrow(_project(seed),
                  f"row long, label {label}, dim int, rounded binary, turn int, code long")
      .repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
      .mapInPandas(_may_link(threshold), "a long, b long").distinct().write.parquet(f"{path}/candidates"))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_known_languages
-from streamwright.llm import repeated_passages
+from streamwright.llm import embedding_dedup, repeated_passages
 from streamwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, read_ranks
 from streamwright.llm.components import connected_components
 from streamwright.llm.embedding_dedup import link_near_vectors
@@ -120,6 +120,19 @@ def test_vectors_link_as_in_brute_force(spark, spread, recall):
     assert [got[i].component_id for i in range(300)] == least.tolist()
 
 
+def test_pairs_are_found_in_a_crowd_of_similar_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 32)
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    crowd = unit(unit(rng.standard_normal(64)) * 0.85 ** 0.5 + unit(rng.standard_normal((1500, 64))) * 0.15 ** 0.5)
+    aside = rng.standard_normal((200, 64))
+    aside = unit(aside - (aside * crowd[:200]).sum(1, keepdims=True) * crowd[:200])
+    vectors = np.concatenate([crowd, 0.935 * crowd[:200] + (1 - 0.935 ** 2) ** 0.5 * aside])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    linked = {r.vec_id for r in link_near_vectors(table).where("n_links > 0").collect()}
+    assert len(linked & set(range(1500, 1700))) >= 198
+
+
 def test_near_duplicates_match_brute_force(docs):
     rows = texts(docs)
     sets = []

@@ -1,12 +1,13 @@
 """Finding known licences by canonical digests.
 
-A text is reduced to a canonical form (case, punctuation, copyright lines and equivalent
-spellings do not count), and its digest is looked up among the digests of known licence texts.
+A text is reduced to a canonical form (case, punctuation, list marks, title and copyright lines and
+equivalent spellings do not count), and its digest is looked up among the digests of known licence texts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ STATEMENTS = [
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
-#: Whole licences that are short enough to be quoted in full.
+#: Short whole licences; longer ones lie in the folder license_texts, named by their identifiers.
 FULL_TEXTS = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -57,18 +58,39 @@ SOFTWARE."""),
 ]
 
 
+#: A first line that only names the licence, with text after it.
+_TITLE = r"\A\W*(?:[^\n]{0,60}\W)?licen[sc]e(?:[ \t]*\([^)\n]*\))?[^\w\n]*\n(?=\W*\w)"
+#: Copyright lines: with a year, with a sign, or at the head of a paragraph; and the reservation of rights between them and a text.
+_COPYRIGHT = (r"(?m)(?:^\W*(?:copyright|©|\(c\))(?=.*\d{4})|^\W*(?:copyright\W*\(c\)|copyright\W*©|©)"
+              r"|(?:\A|(?<=\n\n))\W*copyright\b(?!\W+(?:holder|owner|notice|licen|law))).*$"
+              r"(?:\s*^\W*all rights reserved\W*$(?=\W*\w))?")
+#: Numbers and bullets at the start of a line.
+_MARKS = r"(?m)^[ \t]*(?:\d{1,2}[.)]|[*-])[ \t]+"
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, words apart by single spaces, equivalent words spelt alike."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|©|\(c\))(?=.*\d{4}).*$", " ")
+    """Lower case, without title, copyright lines and list marks, words apart by single spaces, equivalent words spelt alike."""
+    lines = reduce(lambda t, pattern: F.regexp_replace(t, pattern, " "), [_TITLE, _COPYRIGHT, _MARKS], F.lower(text))
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"(?U)[^\w]+", " ")), F.lit(" "))
     spelt = reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
                    EQUIVALENT_SPELLINGS.items(), words)
     return F.trim(spelt)
 
 
-def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``digest`` and ``license`` of known licence texts and statements."""
-    rows = spark.createDataFrame(known or STATEMENTS + FULL_TEXTS, "license string, text string")
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences, also without what follows the end of their terms."""
+    found = FULL_TEXTS + [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+                          for f in files("streamwright.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    end = "END OF TERMS AND CONDITIONS"
+    return found + [(name, text[:text.index(end)] + rest) for name, text in found if end in text for rest in ("", end)]
+
+
+def known_digests(spark: SparkSession, known: DataFrame | list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest`` and ``license`` of known licence texts and statements.
+
+    ``known`` is a table of ``license`` and ``text``, or such pairs, to look for instead of the texts that come with the library.
+    """
+    rows = known if isinstance(known, DataFrame) else spark.createDataFrame(known or STATEMENTS + full_texts(), "license string, text string")
     return rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
 
 

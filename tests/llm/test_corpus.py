@@ -19,7 +19,7 @@ from streamwright.llm.components import connected_components
 from streamwright.llm.embedding_dedup import link_near_vectors
 from streamwright.llm.exact_dedup import build_directory, drop_copies, group_copies
 from streamwright.llm.language_id import UNKNOWN, identify_languages, train_language_model
-from streamwright.llm.licenses import FULL_TEXTS, known_digests, scan_licenses
+from streamwright.llm.licenses import FULL_TEXTS, full_texts, known_digests, scan_licenses
 from streamwright.llm.main_text import extract_main_text, main_text
 from streamwright.llm.packing import best_fit, bin_completion, pack_documents
 from streamwright.llm.repeated_passages import remove_repeats
@@ -285,6 +285,18 @@ def test_licences_match_whatever_their_spelling(spark):
     assert sorted((r.doc_id, r.license, r.whole_text, r.statements) for r in got) == [(1, "MIT", True, 0), (2, "MIT", False, 1)]
 
 
+def test_whole_licence_files_are_known(spark):
+    texts = dict(full_texts()[::-1])
+    mit = f"The MIT License (MIT)\n\nCopyright (c) Somebody\n\n{texts['MIT']}"
+    bsd = texts["BSD-3-Clause"][texts["BSD-3-Clause"].index("Redistribution"):]
+    rows = [("MIT", mit), ("MIT", f"MIT License\n\nCopyright Some Body\n\n{texts['MIT']}"),
+            ("BSD-3-Clause", f"Copyright 2020, Somebody\nAll rights reserved.\n\n{bsd}")]
+    rows += [(name, " ".join(texts[name].split("  "))) for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "BSD-2-Clause")]
+    table = spark.createDataFrame([(i, t, None) for i, (_, t) in enumerate(rows)], DOCS)
+    got = {(r.doc_id, r.license) for r in scan_licenses(table, known_digests(spark)).where("whole_text").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_main_text_of_pages(spark):
     # Pages made up for the test.
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><ul><li>A<li>B</ul></nav>

@@ -2,8 +2,8 @@
 
 The index has three parts. *Entries* hold every document with the hash of its normalised text.
 The *directory* maps leading hash bits to buckets: a bucket with too many keys is split by one
-more bit until it fits. *Chains* hold the texts of keys that occur more than once; the
-owner of a bucket compares their bytes, so two texts that merely share a hash stay apart.
+more bit until it fits. *Chains* hold the texts of keys that occur more than once. They are grouped by
+their bytes, so two texts that merely share a hash stay apart; buckets label chains but do not place them.
 """
 
 from __future__ import annotations

@@ -15,10 +15,15 @@ from streamwright.llm.packing import pack_documents
 from streamwright.llm.repeated_passages import remove_repeats
 from streamwright.llm.sharding import shard_documents
 from streamwright.llm.shingle_join import group_near_duplicates
+from streamwright.llm.url_rules import judge_urls
 from streamwright.tables import read_table
 
 SHARDS = 24
 
+#: Host, path and verdict of the addresses that a crawl keeps or leaves out.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
+             ("net", "/fr/", "block")]
+
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible shuffle of all documents into 24 shards whose row counts differ by at most one."""
@@ -79,3 +84,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every web page is allowed, and by which rule."""
+    judged = judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -45,7 +45,7 @@ def _sliced(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFr
     from pyspark.ml.feature import Bucketizer
     keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
     cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 0.001) if n > 1 else []
-    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = sorted({-float("inf"), *cuts, float("inf")})
     bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
     return bucketizer.transform(keyed).withColumn("_slice", F.col("_bucket").cast("int")).drop("_key", "_bucket")
 

@@ -1,4 +1,4 @@
-"""Filesystem access from Python tasks, for folders named by Spark paths."""
+"""Filesystem access for folders named by Spark paths: from Python tasks, and through the session's own file systems."""
 
 from __future__ import annotations
 
@@ -18,3 +18,9 @@ def open_for_write(folder: str, name: str):
     filesystem, base = resolve(folder)
     filesystem.create_dir(base, recursive=True)
     return filesystem.open_output_stream(f"{base.rstrip('/')}/{name}")
+
+
+def jvm_path(spark, folder: str):
+    """(file system, path) of a folder, as the session itself reaches it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

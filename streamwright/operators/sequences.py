@@ -29,7 +29,7 @@ def _numeric_key(df: DataFrame, col: str):
     return None
 
 
-def _sliced(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
+def cut_slices(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
     """Add ``_slice``: consecutive ranges of the ordering, stable if tasks are re-run.
 
     With a numeric or time first ordering column the ranges are cut at its approximate
@@ -55,12 +55,12 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str], sums:
     """Add ``_pos`` (1-based position in the group by ``order``) and ``_cum_<c>`` running sums.
 
     ``order`` must make rows unique within a group. Rows are cut into consecutive slices of
-    the ordering (see ``_sliced``), so a group holding a large share of the rows spans
+    the ordering (see :func:`cut_slices`), so a group holding a large share of the rows spans
     several slices and no task holds it whole.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = _sliced(df, group, order, n)
+    sliced = cut_slices(df, group, order, n)
     local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
     run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_lpos", F.row_number().over(local_w))
@@ -86,7 +86,7 @@ def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value:
 
     Each slice that has the group holds a row of it at least, so its ``n`` slices before suffice.
     """
-    sliced = _sliced(df, group, order, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).withColumn("_v", value)
+    sliced = cut_slices(df, group, order, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).withColumn("_v", value)
     key = [*group, "_slice"]
     from_end = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
     last = (sliced.select(*dict.fromkeys([*key, *order, "_v"])).withColumn("_back", F.row_number().over(from_end))

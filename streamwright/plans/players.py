@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import array_membership_join, interval_join, renamed
 from ..session import run_folder
-from ..sources.replay import chunk_rows, land_in_turn, landed, stream_chunks, write_chunks
+from ..sources.replay import Replay, chunk_rows, stream_chunks, write_chunks
 from ..streaming import runner, sinks
-from .common import stream, table
+from .common import table
 
 ORDER = ["arrival_ts", "id"]
 OUTPUT = ["player_id", "player_name", "band_id", "band_name", "hometown", "year"]
@@ -60,9 +59,9 @@ def player_guitar_join(spark: SparkSession, folder: str) -> DataFrame:
 def _join_arriving_players(spark: SparkSession, folder: str, name: str, how: str, batches: int) -> DataFrame:
     """Players in order of arrival, each micro-batch joined with the band table."""
     run, players = run_folder(spark, name), table(spark, folder, "guitar_players")
-    for _ in land_in_turn(players, "arrival_ts", f"{run}/players", batches):
-        joined = join_players_bands(landed(spark, f"{run}/players", players.schema), table(spark, folder, "bands"), how)
-        runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    arriving = Replay(players, "arrival_ts", f"{run}/players", batches)
+    joined = join_players_bands(arriving.rows(), table(spark, folder, "bands"), how)
+    runner.run_in_turn(joined, f"{run}/checkpoint", [arriving], for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 
@@ -83,10 +82,9 @@ def player_band_stream_join(spark: SparkSession, folder: str, batches: int = 4)
     """
     run = run_folder(spark, "player_band_stream_join")
     players, bands = table(spark, folder, "guitar_players"), table(spark, folder, "bands")
-    for _ in zip_longest(land_in_turn(players, "arrival_ts", f"{run}/players", batches),
-                         land_in_turn(bands, "arrival_ts", f"{run}/bands", batches)):
-        joined = join_players_bands(landed(spark, f"{run}/players", players.schema), landed(spark, f"{run}/bands", bands.schema))
-        runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    sources = [Replay(players, "arrival_ts", f"{run}/players", batches), Replay(bands, "arrival_ts", f"{run}/bands", batches)]
+    joined = join_players_bands(sources[0].rows(), sources[1].rows())
+    runner.run_in_turn(joined, f"{run}/checkpoint", sources, for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema)
 
 
@@ -104,33 +102,25 @@ def watermarked_player_band_outer_join(players: DataFrame, bands: DataFrame, bou
                          "hometown", "year")
 
 
-def _closed_stream(spark: SparkSession, folder: str, name: str, run: str, close_at, key: int | None) -> DataFrame:
-    """A table as a stream, followed by one row with ``key`` that arrives at ``close_at``."""
-    rows = stream(spark, folder, name)
-    closing = spark.createDataFrame([{"id": key, "arrival_ts": close_at}], rows.schema)
-    closing.write.parquet(f"{run}/closing_{name}")
-    return rows.union(spark.readStream.schema(rows.schema).parquet(f"{run}/closing_{name}"))
-
-
 def player_band_watermarked_outer_join(spark: SparkSession, folder: str, bound_days: int = 1,
-                                       delay_hours: int = 1) -> DataFrame:
+                                       delay_hours: int = 1, batches: int = 4) -> DataFrame:
     """Players joined with bands arriving within a day of them, as two watermarked streams.
 
-    Join state older than the bound is dropped. A closing row on each side moves both watermarks past
-    all data, which releases the players that found no band; it is left out of the result.
+    Both arrive in time order, so no row is behind the watermark that earlier ones have set. Join state older than the bound
+    is dropped. After all data, a closing row on each side moves both watermarks past it, which releases the players that
+    found no band; it is left out of the result.
     """
     run = run_folder(spark, "player_band_watermarked_outer_join")
-    last = (table(spark, folder, "guitar_players").select("arrival_ts").union(table(spark, folder, "bands").select("arrival_ts"))
-            .agg(F.max("arrival_ts")).first()[0])
+    players, bands = table(spark, folder, "guitar_players"), table(spark, folder, "bands")
+    last = players.select("arrival_ts").union(bands.select("arrival_ts")).agg(F.max("arrival_ts")).first()[0]
     if last is None:
-        return watermarked_player_band_outer_join(table(spark, folder, "guitar_players"), table(spark, folder, "bands"))
+        return watermarked_player_band_outer_join(players, bands)
     close_at = last + dt.timedelta(days=2 * bound_days + 1, hours=2 * delay_hours)
-    joined = watermarked_player_band_outer_join(
-        _closed_stream(spark, folder, "guitar_players", run, close_at, None),
-        # Bands without a key are filtered out before the watermark, so this one has a key of its own.
-        _closed_stream(spark, folder, "bands", run, close_at, -1),
-        f"{bound_days} day", f"{delay_hours} hour")
-    runner.run(joined, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    # Bands without a key are filtered out before the watermark, so the closing one has a key of its own.
+    sources = [Replay(rows, "arrival_ts", f"{run}/{name}", batches, last=spark.createDataFrame([{"id": key, "arrival_ts": close_at}], rows.schema))
+               for name, rows, key in (("players", players, None), ("bands", bands, -1))]
+    joined = watermarked_player_band_outer_join(sources[0].rows(), sources[1].rows(), f"{bound_days} day", f"{delay_hours} hour")
+    runner.run_in_turn(joined, f"{run}/checkpoint", sources, for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", joined.schema).where("player_id is not null")
 
 

@@ -16,7 +16,7 @@ from ..operators.aggregates import aggregate_with
 from ..operators.windows import batch_start, pane_sums, window_agg, window_rows
 from ..session import run_folder
 from ..sources.custom import LineTableSource
-from ..sources.replay import land_in_turn, landed
+from ..sources.replay import Replay
 from ..sources.sockets import on_port
 from ..streaming import runner, sinks
 from ..tables import table_path
@@ -218,8 +218,9 @@ def word_count_resume(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "word_count_resume")
     lines = text_lines(spark, folder).select("line_id", "value")
-    for _ in land_in_turn(lines, "line_id", f"{run}/source", 2):
-        words = landed(spark, f"{run}/source", lines.schema).select(F.explode(split_words("value")).alias("word"))
+    arriving = Replay(lines, "line_id", f"{run}/source", 2)
+    while arriving.release():
+        words = arriving.rows().select(F.explode(split_words("value")).alias("word"))
         runner.run(words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count")), f"{run}/checkpoint", mode="update",
                    for_each_batch=sinks.update_log(f"{run}/out"))
     return sinks.read_update_log(spark, f"{run}/out", "word string, word_count bigint", ["word"])

@@ -14,7 +14,7 @@ from ..operators.records import decode_clicks, decode_topic_text
 from ..operators.sequences import gaps_to_previous, rolling_mean_last_n
 from ..operators.state import rolling_last_n_stream
 from ..session import run_folder
-from ..sources.replay import land_in_turn, landed
+from ..sources.replay import Replay
 from ..sources.topics import on_topic
 from ..streaming import runner, sinks
 from .common import run_to_batches, stream, table
@@ -74,11 +74,10 @@ def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
     run = run_folder(spark, "click_rolling_average_stream")
     records = on_topic(table(spark, folder, "topic_records"), "science")
     out_schema = "session_id string, partition int, offset bigint, avg_interval double"
-    for _ in land_in_turn(records, "timestamp", f"{run}/source", batches):
-        rows = decode_clicks(landed(spark, f"{run}/source", records.schema), "drop").rows
-        means = rolling_last_n_stream(rows, "session_id", CLICK_ORDER, "click_interval", n,
-                                      ["session_id", "partition", "offset"], "avg_interval", out_schema)
-        runner.run(means, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    arriving = Replay(records, "timestamp", f"{run}/source", batches)
+    means = rolling_last_n_stream(decode_clicks(arriving.rows(), "drop").rows, "session_id", CLICK_ORDER, "click_interval", n,
+                                  ["session_id", "partition", "offset"], "avg_interval", out_schema)
+    runner.run_in_turn(means, f"{run}/checkpoint", [arriving], for_each_batch=sinks.batch_folders(f"{run}/out"))
     return sinks.read_batch_folders(spark, f"{run}/out", out_schema)
 
 

@@ -1,6 +1,6 @@
 """Replaying a table as an ordered sequence of micro-batches.
 
-:func:`land_in_turn` lands range after range, and the query runs after each. Where batches must hold an exact
+:class:`Replay` hands range after range to a running query. Where batches must hold an exact
 number of rows, :func:`chunk_rows` cuts the table into chunks, written in parallel as one file each. File
 modification times are then set to follow the chunk number, so a file stream reading one file
 per trigger delivers chunk ``c`` as micro-batch ``c``; the file system must keep such times.
@@ -8,13 +8,12 @@ per trigger delivers chunk ``c`` as micro-batch ``c``; the file system must keep
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import LongType, StructType
 
-from ..operators.sequences import rank_within_groups
+from ..functions.files import jvm_path
+from ..operators.sequences import cut_slices, rank_within_groups
 
 _EPOCH_MS = 1_000_000_000_000  # modification time of chunk 0, in epoch milliseconds
 
@@ -29,31 +28,39 @@ def chunk_rows(df: DataFrame, order: list[str], rows_per_chunk: int) -> DataFram
             .drop("_pos").repartition("chunk"))
 
 
-def land_in_turn(df: DataFrame, by: str, folder: str, turns: int = 4, most_rows: int = 10_000_000) -> Iterator[None]:
-    """Land the rows of ``df`` in ``folder`` as consecutive ranges of the time or number ``by``, one at each step.
+class Replay:
+    """A table that arrives on a stream as consecutive ranges of the time or number ``by``.
 
-    Run the query on ``landed(...)`` after every step: its micro-batches then follow the order of landing.
-    There are about ``turns`` ranges, or more if one would hold over ``most_rows``. Rows with
-    equal ``by`` land together, those without it first. Each range is written by as many tasks as read it.
+    All ranges are written in one pass, each into a folder of its own. :meth:`release` moves the next folder to where the stream
+    reads, so all its files arrive at once and become one micro-batch. There are about ``turns`` ranges, or more if one would hold over
+    ``most_rows``. Rows with equal ``by`` arrive together, those without it first. ``last`` rows, if given, arrive after all others.
     """
-    timed = isinstance(df.schema[by].dataType, TimestampType)
-    key = (F.unix_micros(by) if timed else F.col(by)).cast("double").alias("key")
-    turns = max(turns, -(-df.count() // most_rows))
-    cuts = sorted({int(c) for c in df.select(key).approxQuantile("key", [i / turns for i in range(1, turns)], 0.1 / turns)})
-    ends = [F.timestamp_micros(F.lit(c)) if timed else F.lit(c) for c in cuts]
-    for after, last in zip([None, *ends], [*ends, None]):
-        rows = df
-        if last is not None:
-            rows = rows.where((F.col(by) <= last) if after is not None else (F.col(by) <= last) | F.col(by).isNull())
-        if after is not None:
-            rows = rows.where(F.col(by) > after)
-        rows.write.mode("append").parquet(folder)
-        yield
 
-
-def landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows landed in ``folder`` as a stream."""
-    return spark.readStream.schema(schema).parquet(folder)
+    def __init__(self, df: DataFrame, by: str, folder: str, turns: int = 4, most_rows: int = 10_000_000, last: DataFrame | None = None):
+        self._spark, self._schema, self._folder = df.sparkSession, df.schema, folder
+        self._fs, root = jvm_path(self._spark, folder)
+        turns = max(turns, -(-df.count() // most_rows))
+        cut_slices(df, [], [by], turns).withColumnRenamed("_slice", "turn").write.partitionBy("turn").parquet(f"{folder}/waiting")
+        waiting = [s.getPath().getName() for s in self._fs.listStatus(jvm_path(self._spark, f"{folder}/waiting")[1])]
+        self._turns = sorted((name for name in waiting if name.startswith("turn=")), key=lambda name: int(name.split("=")[1]))
+        if last is not None:
+            last.write.parquet(f"{folder}/waiting/last")
+            self._turns.append("last")
+        self._fs.mkdirs(jvm_path(self._spark, f"{folder}/released")[1])
+
+    def rows(self) -> DataFrame:
+        """The released rows as a stream."""
+        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(f"{self._folder}/released")
+
+    def release(self) -> bool:
+        """Let the next range arrive; False if there is none left."""
+        if not self._turns:
+            return False
+        turn = self._turns.pop(0)
+        source, target = (jvm_path(self._spark, f"{self._folder}/{state}/{turn}")[1] for state in ("waiting", "released"))
+        if not self._fs.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
+        return True
 
 
 def write_chunks(chunked: DataFrame, order: list[str], folder: str, mode: str = "errorifexists") -> int:

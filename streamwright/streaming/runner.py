@@ -47,6 +47,19 @@ def run(df: DataFrame, checkpoint: str, *, timeout_s: float | None = None, **kwa
         raise RuntimeError(f"streaming query failed: {q.exception()}")
 
 
+def run_in_turn(df: DataFrame, checkpoint: str, replays: list, *, trigger: dict | None = None, **kwargs) -> None:
+    """Run one query over replayed sources: it handles each range of them before the next is released.
+
+    ``trigger`` is a processing-time trigger; without one, micro-batches follow each other at once.
+    """
+    q = start(df, checkpoint, trigger=trigger or {"processingTime": "0 seconds"}, **kwargs)
+    try:
+        while any([replay.release() for replay in replays]):
+            q.processAllAvailable()
+    finally:
+        q.stop()
+
+
 def console(df: DataFrame, checkpoint: str, *, mode: str = "append", rows: int = 20,
             trigger: dict | None = None):
     """Start ``df`` printing the head of every micro-batch to the driver's console."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ..functions.files import open_for_write
+from ..functions.files import jvm_path, open_for_write
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
@@ -263,15 +263,8 @@ class FileKeyedStoreConnection:
 
 # --- helpers -----------------------------------------------------------------------------------------
 
-def _jvm_path(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, path
-
-
 def _exists(spark: SparkSession, folder: str) -> bool:
-    fs, path = _jvm_path(spark, folder)
+    fs, path = jvm_path(spark, folder)
     return fs.exists(path)
 
 
@@ -279,7 +272,7 @@ def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids that have a folder under ``folder``."""
     if not _exists(spark, folder):
         return []
-    fs, path = _jvm_path(spark, folder)
+    fs, path = jvm_path(spark, folder)
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()

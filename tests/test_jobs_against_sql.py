@@ -114,3 +114,11 @@ def odd():
 def test_job_matches_sql_on_nulls_and_repeats(spark, odd, job, sql):
     folder, con = odd
     assert_same(job(spark, folder), con, sql)
+
+
+def test_outer_join_keeps_every_player_of_a_table_in_parts(spark, small, tmp_path):
+    """Part files hold rows of all times, in no order."""
+    folder, con = small
+    for name in ("guitar_players", "bands"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3, "id").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(players.player_band_watermarked_outer_join(spark, str(tmp_path)), con, players.PLAYER_BAND_WATERMARKED_OUTER_JOIN_SQL)

@@ -72,8 +72,8 @@ def test_gaps_between_consecutive_clicks(spark):
 
 
 def test_a_hot_session_is_split_across_slices(spark):
-    from streamwright.operators.sequences import _sliced
-    sliced = _sliced(clicks(spark), ["session_id"], ORDER, 6)
+    from streamwright.operators.sequences import cut_slices
+    sliced = cut_slices(clicks(spark), ["session_id"], ORDER, 6)
     per_slice = {r._slice: r.n for r in sliced.where("session_id = 'hot'").groupBy("_slice").count()
                  .withColumnRenamed("count", "n").collect()}
     assert len(per_slice) >= 5

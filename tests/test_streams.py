@@ -6,7 +6,7 @@ from streamwright.operators.records import decode_cars
 from streamwright.plans.players import join_players_bands
 from streamwright.plans.socket_text import upper_lines_continuous
 from streamwright.session import run_folder
-from streamwright.sources.replay import land_in_turn, landed
+from streamwright.sources.replay import Replay
 from streamwright.sources.files import under
 from streamwright.streaming import runner, sinks
 from streamwright.tables import read_table
@@ -36,12 +36,11 @@ def test_topic_publishing_resumes_without_resending(spark, sf001):
     run = run_folder(spark, "test_topic_resume")
 
     def publish():
-        src = landed(spark, f"{run}/source", cars.schema)
-        msgs = decode_cars(src, "drop").rows.select(F.upper("Name").alias("key"), F.col("Name").alias("value"))
+        msgs = decode_cars(arriving.rows(), "drop").rows.select(F.upper("Name").alias("key"), F.col("Name").alias("value"))
         runner.run(msgs, f"{run}/checkpoint", for_each_batch=sinks.topic_writer("cars", f"{run}/topics"))
 
-    landings = 0
-    for _ in land_in_turn(cars, "line_no", f"{run}/source", 2):
+    landings, arriving = 0, Replay(cars, "line_no", f"{run}/source", 2)
+    while arriving.release():
         publish()
         publish()
         landings += 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,26 @@ def inspect(df: DataFrame, sample_rows: int = 5) -> DataFrame:
     df.printSchema()
     df.show(sample_rows, truncate=False)
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+#: Values per bucket when percentiles are looked for.
+_BUCKET = 1 << 20
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, per_mille: dict[str, int], weight: str | None = None) -> DataFrame:
+    """Per group: for each name, the least of its whole-number values that at least so many thousandths of its rows don't exceed.
+
+    A row counts ``weight`` times if given. Rows are counted by value, so equal values don't move one by one. Of these counts, sums by bucket of neighbouring values show
+    which bucket holds each percentile, and only that one is put in order.
+    """
+    counts = df.groupBy(group, value).agg(F.sum(weight or F.lit(1)).alias("_n")).withColumn("_bucket", F.floor(F.col(value) / _BUCKET))
+    in_order = Window.partitionBy(group).orderBy("_bucket")
+    buckets = (counts.groupBy(group, "_bucket").agg(F.sum("_n").alias("_n")).withColumn("_until", F.sum("_n").over(in_order))
+               .withColumn("_all", F.sum("_n").over(Window.partitionBy(group))))
+    asked = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in per_mille.items()]))
+    reached = 1000 * F.col("_until") >= F.col("_p.share") * F.col("_all")
+    found = (buckets.select("*", asked.alias("_p")).where(reached & (1000 * (F.col("_until") - F.col("_n")) < F.col("_p.share") * F.col("_all")))
+             .select(group, "_bucket", "_p", "_all", (F.col("_until") - F.col("_n")).alias("_before")))
+    inside = Window.partitionBy(group, "_p").orderBy(value)
+    values = (counts.join(found, [group, "_bucket"]).withColumn("_until", F.col("_before") + F.sum("_n").over(inside)).where(reached))
+    return values.groupBy(group).agg(*[F.min(F.when(F.col("_p.name") == name, F.col(value))).alias(name) for name in per_mille])

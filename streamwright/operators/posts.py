@@ -22,7 +22,7 @@ LINE_ORDER = ["arrival_ts", "file_name", "line_no"]
 def decode_envelopes(lines: DataFrame) -> DataFrame:
     """Classify and decode feed lines (file_name, line_no, arrival_ts, value).
 
-    Adds ``is_post``, ``is_notice`` and the post fields; the author is the element of
+    Adds ``is_post``, ``is_notice``, the post fields, and ``deletes_post``: the id that a deletion notice names. The author is the element of
     ``includes.users`` whose id equals ``data.author_id``.
     """
     staged = with_value_once(lines.select("file_name", "line_no", "arrival_ts", "value"), "_v",
@@ -38,6 +38,7 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     is_post = is_obj & P.is_string(d("id")) & P.is_string(d("text"))
     is_notice = is_obj & (P.has_member(v, "$.delete") | P.has_member(v, "$.limit"))
     author_id = P.as_type(d("author_id"), "string")
+    deleted = P.member(v, "$.delete.status.id")
     decoded = staged.select(
         "file_name", "line_no", "arrival_ts", "value",
         is_post.alias("is_post"), is_notice.alias("is_notice"),
@@ -48,7 +49,7 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
         P.as_type(d("created_at"), "string").try_cast("timestamp").alias("created_at"),
         F.when(P.is_string(d("lang")), P.as_type(d("lang"), "string")).alias("lang"),
         F.when(P.is_string(d("text")), P.as_type(d("text"), "string")).alias("text"),
-        users.alias("_users"))
+        F.when(is_notice & P.is_string(deleted), P.as_type(deleted, "string")).alias("deletes_post"), users.alias("_users"))
     author = F.get(F.filter("_users", lambda u: u["id"] == F.col("author_id")), 0)
     others = F.size(F.filter("_users", lambda u: ~u["id"].eqNullSafe(F.col("author_id"))))
     return decoded.select(
@@ -58,6 +59,31 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     ).drop("_users")
 
 
+def decode_feed_people(lines: DataFrame) -> DataFrame:
+    """Who wrote each post line and who is listed in it.
+
+    Gives ``post_id``, the line's position and ``arrival_ts``, ``author_id`` if it is a string, ``text``, and ``people``: the listed users with a string id,
+    in order, with ``followers`` only where it is a JSON integer.
+    """
+    staged = with_value_once(lines.select("file_name", "line_no", "arrival_ts", "value"), "_v", P.parse_json(F.col("value")))
+    v = F.col("_v")
+
+    def text_at(value: Column, path: str) -> Column:
+        found = P.member(value, path)
+        return F.when(P.is_string(found), P.as_type(found, "string"))
+
+    def person(user: Column, place: Column) -> Column:
+        followers = P.member(user, "$.followers_count")
+        return F.struct(text_at(user, "$.id").alias("user_id"), place.alias("place"),
+                        *[P.as_type(P.member(user, f"$.{name}"), "string").alias(name) for name in ("username", "name")],
+                        F.when(P.is_integer(followers), P.as_type(followers, "bigint")).alias("followers"))
+
+    people = F.transform(F.try_variant_get(v, "$.includes.users", "array<variant>"), person)
+    return staged.where(P.parsed_object(F.col("value"), v)).select(
+        text_at(v, "$.data.id").alias("post_id"), *LINE_ORDER, text_at(v, "$.data.author_id").alias("author_id"), text_at(v, "$.data.text").alias("text"),
+        F.coalesce(F.filter(people, lambda p: p["user_id"].isNotNull()), F.array()).alias("people")).where("post_id is not null and text is not null")
+
+
 POST_COLUMNS = ["post_id", "author_id", "created_at", "lang", "text", "author_name",
                 "author_username", "followers", "has_author", "mentioned_users", "arrival_ts",
                 "file_name", "line_no"]

@@ -39,6 +39,8 @@ def with_value_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 class Decoded:
     rows: DataFrame
     rejects: DataFrame
+    #: Every line with the verdict on it in ``_ok``, where a report needs both at once.
+    judged: DataFrame | None = None
 
 
 def split_by_validity(df: DataFrame, ok: str, out_cols: list, reject_cols: list, policy: str,
@@ -53,7 +55,7 @@ def split_by_validity(df: DataFrame, ok: str, out_cols: list, reject_cols: list,
         rows = df.where(guard).select(*out_cols)
     else:
         rows = df.where(F.col(ok)).select(*out_cols)
-    return Decoded(rows, rejects)
+    return Decoded(rows, rejects, df)
 
 
 # --- cars: JSON lines ---------------------------------------------------------------------

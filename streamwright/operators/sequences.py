@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..session import checkpoint_root
 
 
-def _numeric_key(df: DataFrame, col: str):
+def numeric_key(df: DataFrame, col: str):
     """``col`` as a double when it is numeric or a timestamp, else None."""
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -29,14 +29,14 @@ def _numeric_key(df: DataFrame, col: str):
     return None
 
 
-def cut_slices(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
+def cut_slices(df: DataFrame, group: list[str], order: list[str], n: int, cuts: list[float] | None = None) -> DataFrame:
     """Add ``_slice``: consecutive ranges of the ordering, stable if tasks are re-run.
 
     With a numeric or time first ordering column the ranges are cut at its approximate
-    quantiles (one pass over that column) and assigned by binary search; otherwise the
+    quantiles (one pass over that column, saved if ``cuts`` are known) and assigned by binary search; otherwise the
     rows are range-partitioned and checkpointed so the slice numbers cannot change.
     """
-    key = _numeric_key(df, order[0])
+    key = numeric_key(df, order[0])
     if key is None:
         checkpoint_root(df.sparkSession)
         return (df.repartitionByRange(n, *[F.col(c) for c in group + order])
@@ -44,15 +44,18 @@ def cut_slices(df: DataFrame, group: list[str], order: list[str], n: int) -> Dat
                 .checkpoint(eager=True))
     from pyspark.ml.feature import Bucketizer
     keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
-    cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 0.001) if n > 1 else []
+    if cuts is None:
+        cuts = keyed.approxQuantile("_key", [i / n for i in range(1, n)], 0.001) if n > 1 else []
     splits = sorted({-float("inf"), *cuts, float("inf")})
+    if len(splits) < 3:
+        return keyed.withColumn("_slice", F.lit(0)).drop("_key")
     bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
     return bucketizer.transform(keyed).withColumn("_slice", F.col("_bucket").cast("int")).drop("_key", "_bucket")
 
 
 def rank_within_groups(df: DataFrame, group: list[str], order: list[str], sums: list[str] = (),
-                       slices: int | None = None) -> DataFrame:
-    """Add ``_pos`` (1-based position in the group by ``order``) and ``_cum_<c>`` running sums.
+                       slices: int | None = None, maxima: list[str] = ()) -> DataFrame:
+    """Add ``_pos`` (1-based position in the group by ``order``), ``_cum_<c>`` running sums and ``_max_<c>`` running maxima.
 
     ``order`` must make rows unique within a group. Rows are cut into consecutive slices of
     the ordering (see :func:`cut_slices`), so a group holding a large share of the rows spans
@@ -66,21 +69,40 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str], sums:
     local = sliced.withColumn("_lpos", F.row_number().over(local_w))
     for c in sums:
         local = local.withColumn(f"_lcum_{c}", F.sum(c).over(run_w))
+    for c in maxima:
+        local = local.withColumn(f"_lmax_{c}", F.max(c).over(run_w))
     totals = sliced.groupBy(*group, "_slice").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums],
+        *[F.max(c).alias(f"_m_{c}") for c in maxima])
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_slice",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
                             *[F.coalesce(F.sum(f"_s_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}")
-                              for c in sums])
+                              for c in sums],
+                            *[F.max(f"_m_{c}").over(earlier).alias(f"_top_{c}") for c in maxima])
     out = local.join(offsets, [*group, "_slice"], "inner")
     out = out.withColumn("_pos", F.col("_off_n") + F.col("_lpos"))
     for c in sums:
         out = out.withColumn(f"_cum_{c}", F.col(f"_off_{c}") + F.col(f"_lcum_{c}"))
+    for c in maxima:
+        out = out.withColumn(f"_max_{c}", F.greatest(f"_top_{c}", f"_lmax_{c}")).drop(f"_top_{c}", f"_lmax_{c}")
     drop = ["_slice", "_lpos", "_off_n"] + [f"_lcum_{c}" for c in sums] + [f"_off_{c}" for c in sums]
     return out.drop(*drop)
 
 
+def rank_by_number(df: DataFrame, group: list[str], number: str, name: str) -> DataFrame:
+    """Add ``rank``: the 1-based position in the group by ``number`` descending, then ``name`` ascending.
+
+    Many rows of a group may share a number. Each is placed among its equals by ranges of the names, and shifted by how many
+    rows have a greater number, counted per distinct number.
+    """
+    placed = rank_within_groups(df, [*group, number], [name])
+    greater = Window.partitionBy(*group).orderBy(F.desc(number)).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (df.groupBy(*group, number).agg(F.count(F.lit(1)).alias("_n"))
+             .select(*group, number, F.coalesce(F.sum("_n").over(greater), F.lit(0)).alias("_ahead")))
+    return placed.join(ahead, [*group, number]).withColumn("rank", (F.col("_ahead") + F.col("_pos")).cast("int")).drop("_ahead", "_pos")
+
+
 def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value: Column, n: int) -> DataFrame:
     """Cut ``df`` into slices; add ``_v`` (``value``) and ``_before``, the group's last ``n`` values before the slice.
 
@@ -113,16 +135,21 @@ def rolling_mean_last_n(df: DataFrame, group: list[str], order: list[str], value
     return rows.withColumn(out_col, total / F.lit(float(n))).drop("_slice", "_v", "_before", "_sum", "_missing")
 
 
+def with_previous(df: DataFrame, group: list[str], order: list[str], value: Column, out_col: str) -> DataFrame:
+    """Add ``value`` of the row before each row in its group; the first row of a group gives no row."""
+    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
+    rows = (_with_rows_before(df, group, order, value, 1)
+            .withColumn("_first", F.row_number().over(inside) == 1).withColumn("_previous", F.lag("_v").over(inside))
+            .where(~F.col("_first") | (F.size("_before") > 0)))
+    previous = F.when(F.col("_first"), F.get("_before", F.lit(0))).otherwise(F.col("_previous"))
+    return rows.withColumn(out_col, previous).drop("_slice", "_v", "_before", "_first", "_previous")
+
+
 def gaps_to_previous(df: DataFrame, group: list[str], order: list[str], ts: str,
                      out_col: str = "gap_ms") -> DataFrame:
     """Whole milliseconds between each row's ``ts`` and the previous row's in its group.
 
     The first row of a group gives no row.
     """
-    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
-    rows = (_with_rows_before(df, group, order, F.unix_micros(ts), 1)
-            .withColumn("_first", F.row_number().over(inside) == 1).withColumn("_previous", F.lag("_v").over(inside))
-            .where(~F.col("_first") | (F.size("_before") > 0)))
-    previous = F.when(F.col("_first"), F.get("_before", F.lit(0))).otherwise(F.col("_previous"))
-    return (rows.withColumn(out_col, F.floor((F.col("_v") - previous) / 1000).cast("bigint"))
-            .drop("_slice", "_v", "_before", "_first", "_previous"))
+    rows = with_previous(df, group, order, F.unix_micros(ts), "_previous_ts")
+    return rows.withColumn(out_col, F.floor((F.unix_micros(ts) - F.col("_previous_ts")) / 1000).cast("bigint")).drop("_previous_ts")

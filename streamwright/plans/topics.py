@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.records import decode_clicks, decode_topic_text
-from ..operators.sequences import gaps_to_previous, rolling_mean_last_n
+from ..operators.sequences import gaps_to_previous, rank_by_number, rolling_mean_last_n
 from ..operators.state import rolling_last_n_stream
+from ..operators.windows import floor_time
 from ..session import run_folder
 from ..sources.replay import Replay
 from ..sources.topics import on_topic
@@ -113,6 +114,18 @@ def lines_upper_to_topic(spark: SparkSession, folder: str, source_topic: str = "
     return received.dropDuplicates(["partition", "offset"]).select("partition", "offset", "value")
 
 
+def session_click_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session of each hour of broker time, ranked by its clicks.
+
+    Clicks are counted before they move, and sessions with as many clicks are placed by ranges of their ids, so neither a
+    session nor an hour gathers in one task.
+    """
+    path = run_folder(spark, "session_click_rank")
+    (clicks(spark, folder).groupBy(floor_time("timestamp", 3600).alias("window_start"), "session_id")
+     .agg(F.count(F.lit(1)).alias("clicks")).write.parquet(path))
+    return rank_by_number(spark.read.parquet(path), ["window_start"], "clicks", "session_id").select("window_start", "session_id", "clicks", "rank")
+
+
 # --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 CLICKS_SQL = """
@@ -145,3 +158,6 @@ TOPIC_DECODE_KV_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, partition, "offset" FROM topic_records WHERE topic = 'lines'"""
 LINES_UPPER_TO_TOPIC_SQL = """
 SELECT partition, "offset", upper(decode(value)) AS value FROM topic_records WHERE topic = 'lines' AND value IS NOT NULL"""
+SESSION_CLICK_RANK_SQL = CLICKS_SQL + """
+SELECT window_start, session_id, clicks, CAST(row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, session_id) AS INTEGER) AS rank
+FROM (SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, session_id, count(*) AS clicks FROM clicks GROUP BY 1, 2)"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ..functions.files import jvm_path
-from ..operators.sequences import cut_slices, rank_within_groups
+from ..operators.sequences import cut_slices, numeric_key, rank_within_groups
 
 _EPOCH_MS = 1_000_000_000_000  # modification time of chunk 0, in epoch milliseconds
 
@@ -39,8 +39,13 @@ class Replay:
     def __init__(self, df: DataFrame, by: str, folder: str, turns: int = 4, most_rows: int = 10_000_000, last: DataFrame | None = None):
         self._spark, self._schema, self._folder = df.sparkSession, df.schema, folder
         self._fs, root = jvm_path(self._spark, folder)
-        turns = max(turns, -(-df.count() // most_rows))
-        cut_slices(df, [], [by], turns).withColumnRenamed("_slice", "turn").write.partitionBy("turn").parquet(f"{folder}/waiting")
+        shares = [i / turns for i in range(1, turns)]
+        rows, cuts = df.agg(F.count(F.lit(1)), F.percentile_approx(numeric_key(df, by), shares or [0.5])).first()
+        if rows > turns * most_rows:
+            turns, cuts = -(-rows // most_rows), None
+        elif not shares:
+            cuts = []
+        cut_slices(df, [], [by], turns, cuts if rows else []).withColumnRenamed("_slice", "turn").write.partitionBy("turn").parquet(f"{folder}/waiting")
         waiting = [s.getPath().getName() for s in self._fs.listStatus(jvm_path(self._spark, f"{folder}/waiting")[1])]
         self._turns = sorted((name for name in waiting if name.startswith("turn=")), key=lambda name: int(name.split("=")[1]))
         if last is not None:

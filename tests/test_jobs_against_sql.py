@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from streamwright.plans import cars, events, landed, people, players, posts, socket_text, topics
+from streamwright.plans import cars, events, feed_ranks, feed_tables, landed, people, players, posts, reports, socket_text, topics
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -79,6 +79,10 @@ JOBS = [
     (posts.top_hashtags_by_window, posts.TOP_HASHTAGS_BY_WINDOW_SQL),
     (posts.hashtag_sentiment_by_hour, posts.HASHTAG_SENTIMENT_BY_HOUR_SQL),
     (posts.post_avg_length_by_window, posts.POST_AVG_LENGTH_BY_WINDOW_SQL),
+    (feed_tables.posts_after_deletions, feed_tables.POSTS_AFTER_DELETIONS_SQL), (feed_tables.author_profiles, feed_tables.AUTHOR_PROFILES_SQL),
+    (feed_ranks.hashtag_trends, feed_ranks.HASHTAG_TRENDS_SQL), (topics.session_click_rank, topics.SESSION_CLICK_RANK_SQL),
+    (reports.stock_performance, reports.STOCK_PERFORMANCE_SQL), (reports.event_delay_profile, reports.EVENT_DELAY_PROFILE_SQL),
+    (reports.ingest_health, reports.INGEST_HEALTH_SQL),
 ]
 
 
@@ -99,7 +103,9 @@ ODD_JOBS = [j for j in JOBS if j[0].__name__ in {
     "line_words", "running_number_stats", "word_count_by_window", "colour_watermarked_counts",
     "late_data_audit", "storage_stateful_average", "purchase_decode", "click_rolling_average_batch",
     "click_intervals", "player_guitar_join", "player_band_stream_join", "post_feed_json",
-    "post_sentiment", "hashtag_rank_by_window", "hashtag_sentiment_by_hour"}]
+    "post_sentiment", "hashtag_rank_by_window", "hashtag_sentiment_by_hour",
+    "posts_after_deletions", "author_profiles", "hashtag_trends", "stock_performance", "event_delay_profile", "ingest_health",
+    "purchases_sliding_day"}]
 
 
 @pytest.fixture(scope="module")

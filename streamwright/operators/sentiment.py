@@ -100,11 +100,23 @@ def sentence_words_array(sentence: Column) -> Column:
     return F.filter(words, lambda w: F.length(w) > 0)
 
 
-def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 9,
+#: Words that turn the one after them around.
+NEGATIONS = ("not", "no", "never")
+
+
+def negated_words(sentence: Column) -> Column:
+    """The words of a sentence, each joined with a negation that stands right before it: ``not good`` is one word."""
+    words = sentence_words_array(sentence)
+    joined = F.transform(F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word")),
+                         lambda p: F.when(p["before"].isin(*NEGATIONS), F.concat_ws(" ", p["before"], p["word"])).otherwise(p["word"]))
+    return F.filter(joined, lambda w: w.isNotNull())
+
+
+def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 11,
                          hidden: tuple = (16,), max_iter: int = 40, seed: int = 7):
     """Train a small neural network (multilayer perceptron) that maps a sentence to a class 0..4.
 
-    ``labelled`` holds ``sentence`` and ``label_col``; words are hashed into
+    ``labelled`` holds ``sentence`` and ``label_col``; words, with their negations, are hashed into
     ``num_features`` buckets. Training is distributed by MLlib (gradients are aggregated
     across partitions); the training set is cached for the iterations and released after.
     """
@@ -112,7 +124,7 @@ def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class",
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import HashingTF
 
-    data = labelled.select(sentence_words_array(F.col("sentence")).alias("words"),
+    data = labelled.select(negated_words(F.col("sentence")).alias("words"),
                            F.col(label_col).cast("double").alias("label"))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
@@ -128,5 +140,5 @@ def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class",
 
 def apply_sentence_model(model, sents: DataFrame, id_col: str = "post_id") -> DataFrame:
     """(id, sentence_no, sentence_class) predicted by a model from :func:`train_sentence_model`."""
-    scored = model.transform(sents.select(id_col, "sentence_no", sentence_words_array(F.col("sentence")).alias("words")))
+    scored = model.transform(sents.select(id_col, "sentence_no", negated_words(F.col("sentence")).alias("words")))
     return scored.select(id_col, F.col("sentence_no").cast("int"), F.col("prediction").cast("int").alias("sentence_class"))

@@ -97,29 +97,20 @@ def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
         .select("post_id", F.col("sentence_no").cast("int"), "sentence_class")
 
 
-def post_sentiment_model(spark: SparkSession, folder: str, max_training_rows: int = 50_000,
-                         seed: int = 7) -> DataFrame:
-    """Sentence classes from a trained neural model in place of the lexicon scorer.
-
-    The model is a multilayer perceptron over hashed words with the lexicon's class as its
-    label. Training holds its examples as dense blocks, so it uses a seeded random sample of
-    at most ``max_training_rows`` labelled sentences; the trained model is then applied to
-    every sentence of the feed. Rows: post_id, sentence_no, sentence_class (the model's)
-    and lexicon_class for comparison.
+def post_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every post sentence by a neural network trained on sentences that people labelled.
+
+    All labelled sentences teach, except a tenth that is kept out with all its repeats. How many of those the model gets right is
+    written to the run's ``accuracy`` table.
     """
-    posts = all_posts(spark, folder, ["text"])
-    sents = sentences(posts)
-    classes = classify(posts, lexicon(spark, folder)) \
-        .where(F.col("sentence_no").isNotNull())
-    labelled = sents.join(classes, ["post_id", "sentence_no"])
-    total = labelled.count()
-    training = labelled if total <= max_training_rows else \
-        labelled.sample(withReplacement=False, fraction=max_training_rows / total, seed=seed)
-    model = train_sentence_model(training)
-    predicted = apply_sentence_model(model, sents)
-    return predicted.join(classes.select("post_id", F.col("sentence_no").cast("int"),
-                                         F.col("sentence_class").alias("lexicon_class")),
-                          ["post_id", "sentence_no"])
+    labels = table(spark, folder, "sentiment_labels").where(F.col("sentiment").between(0, 4)).select(
+        F.col("sentence_id").alias("post_id"), F.lit(0).alias("sentence_no"), "sentence", F.col("sentiment").alias("sentence_class"))
+    kept_out = F.pmod(F.xxhash64("sentence"), F.lit(10)) == 0
+    model = train_sentence_model(labels.where(~kept_out))
+    checked = apply_sentence_model(model, labels.where(kept_out)).withColumnRenamed("sentence_class", "predicted").join(labels.drop("sentence_no"), "post_id")
+    (checked.agg(F.count(F.lit(1)).alias("sentences"), F.avg((F.col("predicted") == F.col("sentence_class")).cast("int")).alias("accuracy"))
+     .write.parquet(f"{run_folder(spark, 'post_sentiment_model')}/accuracy"))
+    return apply_sentence_model(model, sentences(all_posts(spark, folder, ["text"])))
 
 
 def _scores(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from streamwright.operators.sentiment import (apply_sentence_model, classify, score_sentences_with_model,
                                               scores_from_classes, sentences,
                                               train_sentence_model)
-from streamwright.plans.posts import all_posts, lexicon
+from streamwright.plans.posts import all_posts, post_sentiment_model
+from streamwright.tables import read_table
 
 
 def test_sentences_and_classes_on_made_up_posts(spark):
@@ -27,21 +28,16 @@ def test_sentences_and_classes_on_made_up_posts(spark):
     assert scores == {"p1": 8 / 3, "p2": -1.0, "p3": 2.5, "p4": 0.0}
 
 
-def test_trained_model_beats_the_majority_class_on_held_out_sentences(spark, sf001):
-    posts = all_posts(spark, sf001)
-    sents = sentences(posts)
-    classes = classify(posts, lexicon(spark, sf001)).where(F.col("sentence_no").isNotNull())
-    labelled = sents.join(classes, ["post_id", "sentence_no"])
-    train, held_out = labelled.randomSplit([0.8, 0.2], seed=11)
-    model = train_sentence_model(train)
-    predicted = apply_sentence_model(model, held_out).join(
-        held_out.select("post_id", F.col("sentence_no").cast("int"), F.col("sentence_class").alias("truth")),
-        ["post_id", "sentence_no"])
-    total = predicted.count()
-    accuracy = predicted.where(F.col("sentence_class") == F.col("truth")).count() / total
-    majority = held_out.groupBy("sentence_class").count().agg(F.max("count")).first()[0] / held_out.count()
-    assert total > 100
-    assert accuracy > majority
+def test_model_learns_what_people_say_about_sentences(spark, sf001):
+    labels = (read_table(spark, sf001, "sentiment_labels").where("sentiment between 0 and 4")
+              .selectExpr("cast(sentence_id AS string) AS post_id", "0 AS sentence_no", "sentence", "sentiment AS sentence_class"))
+    kept_out = F.pmod(F.hash("sentence"), F.lit(10)) == 0
+    predicted = apply_sentence_model(train_sentence_model(labels.where(~kept_out)), labels.where(kept_out))
+    both = predicted.withColumnRenamed("sentence_class", "predicted").join(labels.drop("sentence_no"), "post_id")
+    total, right, equal, different = both.agg(F.count(F.lit(1)), F.count_if(F.col("predicted") == F.col("sentence_class")),
+                                              F.count_distinct("sentence"), F.count_distinct("sentence", "predicted")).first()
+    assert total > 300 and right >= 0.65 * total
+    assert equal == different
 
 
 def test_a_callers_model_replaces_the_lexicon_scorer(spark):
@@ -54,3 +50,10 @@ def test_a_callers_model_replaces_the_lexicon_scorer(spark):
     got = {r.sentence_no: r.sentence_class
            for r in score_sentences_with_model(sentences(docs), by_length).collect()}
     assert got == {0: 0, 1: 4}
+
+
+def test_every_post_sentence_gets_a_class(spark, sf001):
+    found = post_sentiment_model(spark, sf001)
+    assert found.columns == ["post_id", "sentence_no", "sentence_class"]
+    texts = all_posts(spark, sf001, ["text"])
+    assert found.count() == sentences(texts).count() == found.where("sentence_class between 0 and 4").count()

@@ -138,6 +138,17 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * overlap >= percent * (n + m))
 
 
+def _meet_first(one: str, other: str) -> Column:
+    """Whether the tile at hand is the first that both sets are in, so that a pair of sets is looked at once."""
+    shared = F.zip_with(f"{one}.marks", f"{other}.marks", lambda x, y: F.when(x == y, x))
+    return F.get(F.filter(shared, lambda mark: mark.isNotNull()), F.lit(0)) == _mark(F.col("tile"))
+
+
+def _mark(tile: Column) -> Column:
+    """The upper half of a tile's number, which tells a set's tiles apart well enough."""
+    return F.shiftright(tile, 32).cast("int")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -163,7 +174,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     one_each = sets.join(tiles.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("n_shingles").alias("n_shingles"),
-        F.first("n_bits").alias("n_bits"), F.first("bitmap").alias("bitmap"))
+        F.first("n_bits").alias("n_bits"), F.first("bitmap").alias("bitmap"), F.first(F.transform("tiles", _mark)).alias("marks"))
     one_each.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     wanted = members.select("set_key", F.col("doc.doc_id").alias("_id"), F.col("doc.text_key").alias("text_key"))
@@ -189,7 +200,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     groups = connected_components(links)
     grouped = (members.join(groups, F.col("set_key") == F.col("node"), "left")
-               .select("set_key", "n_shingles", "n_bits", "bitmap", F.coalesce("component", "set_key").alias("group")))
+               .select("set_key", "n_shingles", "n_bits", "bitmap", "marks", F.coalesce("component", "set_key").alias("group")))
     labelled = tiles.select("tile", "size_band", "set_key").join(grouped, "set_key")
     labelled.write.parquet(f"{path}/labelled")
     labelled = spark.read.parquet(f"{path}/labelled")
@@ -197,10 +208,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
             .groupBy("tile").agg(F.max(F.struct("n", "group")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
             .select("tile", F.col("m.group").alias("main")))
     outside = labelled.join(main, "tile").where(F.col("group") != F.col("main"))
-    # Every pair of different groups has a side outside the tile's main group.
+    # Every pair of different groups has a side outside the tile's main group; if both are, the lesser one looks for the other.
     second = (outside.alias("o").join(labelled.alias("i"), "tile")
-              .where((F.col("o.group") != F.col("i.group")) & (F.abs(F.col("o.size_band") - F.col("i.size_band")) <= 1)
-                     & _may_link("o", "i", percent))
+              .where((F.col("o.group") != F.col("i.group")) & ((F.col("i.group") == F.col("o.main")) | (F.col("o.set_key") < F.col("i.set_key")))
+                     & (F.abs(F.col("o.size_band") - F.col("i.size_band")) <= 1)
+                     & _may_link("o", "i", percent) & _meet_first("o", "i"))
               .select(F.greatest("o.set_key", "i.set_key").alias("a"), F.least("o.set_key", "i.set_key").alias("b")).distinct())
     groups = connected_components(links.union(verify(second, "second_links")))
 

@@ -6,6 +6,8 @@ the next one's documents, so a lost executor never costs more than the running s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,19 @@ from streamwright.session import run_folder
 from streamwright.tables import read_table
 
 
+def _apart(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Do ``work`` on documents whose other columns are out of its way, whatever they are called; gives back all columns."""
+    other = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in used}
+    return work(docs.withColumnsRenamed(other)).select([F.col(other.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter; fill in the language where it is missing and any document tells one."""
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    return _apart(docs, ["text", "lang"], lambda known: identify_languages(known, model).where(F.col("lang_pred") != UNKNOWN)
+                  .withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +47,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of over 50 words that also stand elsewhere; drop documents of which nothing is left."""
-    cut = remove_repeats(docs, as_text=True, words=51).where("n_removed = 0 or kept <> ''")
-    return (cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("kept")).otherwise(F.col("n_chars")).cast("long"))
-            .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))).select(docs.columns))
+    def cut(known: DataFrame) -> DataFrame:
+        changed = F.col("n_removed") > 0
+        return (remove_repeats(known, as_text=True, words=51).where("n_removed = 0 or kept <> ''")
+                .withColumn("n_chars", F.when(changed, F.char_length("kept")).otherwise(F.col("n_chars")).cast("long"))
+                .withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text"))))
+
+    return _apart(docs, ["text", "n_chars"], cut)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``folder``."""
+    """Apply all stages to the ``documents`` table in ``folder``.
+
+    Documents with a null or blank text have no language and go in the first stage; a null language is filled in, other nulls stay.
+    Of repeated rows one stays. Further columns pass unchanged through all stages but packing. An empty table gives an empty result.
+    """
     docs, path = read_table(spark, folder, "documents"), run_folder(spark, "corpus_pipeline")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(f"{path}/{name}")

@@ -17,10 +17,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: What stands in a tag behind its name. Quotes open only after an equals sign, and a tag that isn't closed ends where the next one starts.
+_INSIDE = r"""(?=[\s/>])(?:[^<>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>"
+    rf"|<svg{_INSIDE}(?<=/)>|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object){_INSIDE}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*+)(?P<attrs>{_INSIDE})>|<[!?/][^<>]*>"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -122,13 +124,15 @@ def read_page(page: str) -> tuple[list[Element], list[int], list[Block]]:
                     if elements[stack[i]].tag in _SCOPES:
                         break
             around = elements[stack[-1]]
+            # An article's own header holds its title.
+            aside = tag in ASIDES and not (tag == "header" and any(elements[i].tag in ("article", "main") for i in stack))
             path = around.path
             if tag in BLOCKS:
                 path = paths.setdefault((around.path, tag), len(above))
                 if path == len(above):
                     above.append(around.path)
             stack.append(len(elements))
-            elements.append(Element(stack[-2], tag, path, around.aside or tag in ASIDES, named, around.link or tag == "a"))
+            elements.append(Element(stack[-2], tag, path, around.aside or aside, named, around.link or tag == "a"))
     end_block()
     return elements, above, blocks
 

@@ -63,7 +63,7 @@ SOFTWARE."""),
 _TITLE = r"(?U)\A\W*+(?:[^\n]{0,60}\W)?licen[sc]e(?:[ \t]*\([^)\n]*\))?[^\w\n]*\n(?=\W*\w)"
 #: Copyright lines: with a year, with a sign, or at the head of a paragraph; and the reservation of rights between them and a text.
 _COPYRIGHT = (r"(?mU)(?:^[^\w\n]*(?:copyright|©|\(c\))(?=.*\d{4})|^[^\w\n]*(?:copyright[^\w\n]*\(c\)|copyright[^\w\n]*©|©)"
-              r"|(?:\A|(?<=\n\n))[^\w\n]*copyright\b(?!\W+(?:holder|owner|notice|licen|law))).*$"
+              r"|(?:\A\W*+|(?<=\n\n)[^\w\n]*)copyright\b(?!\W+(?:holder|owner|notice|licen|law))).*$"
               r"(?:\s*^[^\w\n]*all rights reserved[^\w\n]*$(?=\W*\w))?")
 #: Numbers and bullets at the start of a line.
 _MARKS = r"(?m)^[ \t]*(?:\d{1,2}[.)]|[*-])[ \t]+"

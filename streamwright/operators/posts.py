@@ -62,7 +62,7 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
 def decode_feed_people(lines: DataFrame) -> DataFrame:
     """Who wrote each post line and who is listed in it.
 
-    Gives ``post_id``, the line's position and ``arrival_ts``, ``author_id`` if it is a string, ``text``, and ``people``: the listed users with a string id,
+    Gives ``post_id``, the line's position and ``arrival_ts``, ``created_at``, ``author_id`` if it is a string, ``text``, and ``people``: the listed users with a string id,
     in order, with ``followers`` only where it is a JSON integer.
     """
     staged = with_value_once(lines.select("file_name", "line_no", "arrival_ts", "value"), "_v", P.parse_json(F.col("value")))
@@ -80,7 +80,8 @@ def decode_feed_people(lines: DataFrame) -> DataFrame:
 
     people = F.transform(F.try_variant_get(v, "$.includes.users", "array<variant>"), person)
     return staged.where(P.parsed_object(F.col("value"), v)).select(
-        text_at(v, "$.data.id").alias("post_id"), *LINE_ORDER, text_at(v, "$.data.author_id").alias("author_id"), text_at(v, "$.data.text").alias("text"),
+        text_at(v, "$.data.id").alias("post_id"), *LINE_ORDER, P.as_type(P.member(v, "$.data.created_at"), "string").try_cast("timestamp").alias("created_at"),
+        text_at(v, "$.data.author_id").alias("author_id"), text_at(v, "$.data.text").alias("text"),
         F.coalesce(F.filter(people, lambda p: p["user_id"].isNotNull()), F.array()).alias("people")).where("post_id is not null and text is not null")
 
 

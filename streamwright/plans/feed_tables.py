@@ -1,8 +1,8 @@
-"""Tables kept up to date from the social feed: the posts that are still there, and the people seen."""
+"""Tables kept up to date from the social feed: the posts that are still there, the people seen, and when they post."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.deliveries import first_deliveries
@@ -78,12 +78,55 @@ def author_profiles(spark: SparkSession, folder: str, runs: int = 2) -> DataFram
     store = profile_store(spark, f"{run}/profiles")
     arriving = Replay(table(spark, folder, "post_envelopes"), "arrival_ts", f"{run}/source", runs)
     while arriving.release():
-        posts = decode_feed_people(arriving.rows()).drop("text")
+        posts = decode_feed_people(arriving.rows()).drop("text", "created_at")
         runner.run(first_deliveries(posts, ["post_id"], LINE_ORDER), f"{run}/checkpoint", mode="update",
                    for_each_batch=lambda batch, batch_id: store.write(profile_changes(batch.where("is_new")), batch_id))
     return store.read().select("user_id", "seen.username", "seen.name", "counted.followers", "first_seen", "last_seen", "posts", "appearances")
 
 
+class PostingSpells:
+    """Spells in which an author never pauses for more than ``gap_seconds``, kept as mergeable pieces.
+
+    Time is cut into slots as long as the gap, so what an author posts in one slot is always part of one spell. A slot's first and last
+    post and their number say all about it. A late post changes one slot, which joins the spells around it when the table is read. An
+    account that never rests has one row a slot, however much it posts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int):
+        self._gap = gap_seconds * 1_000_000
+        self._slots = MergeStore(spark, folder, "author_id string, slot long, first timestamp, last timestamp, posts long", ["author_id", "slot"],
+                                 {"first": F.min("first"), "last": F.max("last"), "posts": F.sum("posts")})
+
+    def write(self, posts: DataFrame, batch_id: int) -> None:
+        """Add posts with ``author_id`` and ``created_at``; those without either don't count."""
+        at = F.col("created_at")
+        self._slots.write(posts.where("author_id is not null and created_at is not null").select(
+            "author_id", F.floor((F.unix_micros(at) - F.pmod(F.unix_micros(at), F.lit(self._gap))) / self._gap).alias("slot"),
+            at.alias("first"), at.alias("last"), F.lit(1).cast("long").alias("posts")), batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per spell: ``author_id``, ``session_start``, ``session_end`` and ``posts``."""
+        in_order = Window.partitionBy("author_id").orderBy("slot")
+        pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+        return (self._slots.read().withColumn("starts", F.coalesce(pause > self._gap, F.lit(True)).cast("int"))
+                .withColumn("session", F.sum("starts").over(in_order)).groupBy("author_id", "session")
+                .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("posts").alias("posts")).drop("session"))
+
+
+def author_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800, batches: int = 2) -> DataFrame:
+    """The spells in which each author posts without a long break; accounts that never rest stand out.
+
+    The feed arrives in time order, and a post counts once however often it is delivered. Its creation may lie far back.
+    """
+    run = run_folder(spark, "author_sessions")
+    spells = PostingSpells(spark, f"{run}/slots", gap_seconds)
+    arriving = Replay(table(spark, folder, "post_envelopes"), "arrival_ts", f"{run}/source", batches)
+    posts = decode_feed_people(arriving.rows()).select("post_id", "author_id", "created_at", *LINE_ORDER)
+    runner.run_in_turn(first_deliveries(posts, ["post_id"], LINE_ORDER), f"{run}/checkpoint", [arriving], mode="update",
+                       for_each_batch=lambda batch, batch_id: spells.write(batch.where("is_new"), batch_id))
+    return spells.read()
+
+
 # --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 POSTS_AFTER_DELETIONS_SQL = POSTS_SQL + """
@@ -110,3 +153,13 @@ SELECT user_id, arg_max_null(username, (arrival_ts, file_name, line_no, place))
        count(DISTINCT post_id) FILTER (user_id IS NOT DISTINCT FROM author_id) AS posts,
        count(DISTINCT post_id) FILTER (user_id IS DISTINCT FROM author_id) AS appearances
 FROM people GROUP BY user_id"""
+AUTHOR_SESSIONS_SQL = POSTS_SQL + """,
+timed AS (
+  SELECT posts.author_id, posts.created_at FROM posts JOIN l USING (file_name, line_no, arrival_ts)
+  WHERE json_type(value, '$.data.author_id') = 'VARCHAR' AND posts.created_at IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(created_at - lag(created_at) OVER (PARTITION BY author_id ORDER BY created_at) > INTERVAL 30 MINUTE, true) AS starts FROM timed
+), numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY author_id ORDER BY created_at) AS session FROM marked
+)
+SELECT author_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS posts FROM numbered GROUP BY author_id, session"""

@@ -1,8 +1,8 @@
 """Records read from message topics: text lines and click intervals.
 
 Click sessions are skewed (one session may hold a large share of all clicks), so the
-table forms order each session with the sliced sequence operators rather than one window
-per session; the stream form keeps the last ``n`` intervals per session as keyed state.
+sliced sequence operators order each session rather than one window per session; the stream
+form keeps the last intervals of each session from batch to batch.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import exact_percentiles
 from ..operators.records import decode_clicks, decode_topic_text
-from ..operators.sequences import gaps_to_previous, rank_by_number, rolling_mean_last_n
-from ..operators.state import rolling_last_n_stream
+from ..operators.sequences import gaps_to_previous, rank_by_number, rank_within_groups, rolling_mean_last_n
 from ..operators.windows import floor_time
 from ..session import run_folder
 from ..sources.replay import Replay
 from ..sources.topics import on_topic
 from ..streaming import runner, sinks
+from ..streaming.rolling import RollingMean
 from .common import run_to_batches, stream, table
 
 CLICK_ORDER = ["timestamp", "partition", "offset"]
@@ -67,18 +68,23 @@ def click_rolling_average_batch(spark: SparkSession, folder: str, n: int = 10) -
 
 def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
                                  batches: int = 4) -> DataFrame:
-    """Rolling last-``n`` mean per session over the click stream, with keyed state.
+    """Rolling last-``n`` mean per session over the click stream.
 
-    The topic is replayed in record order as several micro-batches; state carries each
-    session's recent intervals from batch to batch, and rows are appended.
+    The topic is replayed in record order as several micro-batches. Each session's last ``n - 1`` intervals are kept from
+    batch to batch, and rows are appended.
     """
     run = run_folder(spark, "click_rolling_average_stream")
     records = on_topic(table(spark, folder, "topic_records"), "science")
     out_schema = "session_id string, partition int, offset bigint, avg_interval double"
     arriving = Replay(records, "timestamp", f"{run}/source", batches)
-    means = rolling_last_n_stream(decode_clicks(arriving.rows(), "drop").rows, "session_id", CLICK_ORDER, "click_interval", n,
-                                  ["session_id", "partition", "offset"], "avg_interval", out_schema)
-    runner.run_in_turn(means, f"{run}/checkpoint", [arriving], for_each_batch=sinks.batch_folders(f"{run}/out"))
+    clicked = decode_clicks(arriving.rows(), "drop").rows
+    means = RollingMean(clicked, f"{run}/latest", ["session_id"], CLICK_ORDER, "click_interval", n, "avg_interval")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        means.add(batch, batch_id).select("session_id", "partition", "offset", "avg_interval").write.mode("overwrite").parquet(
+            f"{run}/out/batch_id={batch_id}")
+
+    runner.run_in_turn(clicked, f"{run}/checkpoint", [arriving], for_each_batch=write)
     return sinks.read_batch_folders(spark, f"{run}/out", out_schema)
 
 
@@ -126,6 +132,20 @@ def session_click_rank(spark: SparkSession, folder: str) -> DataFrame:
     return rank_by_number(spark.read.parquet(path), ["window_start"], "clicks", "session_id").select("window_start", "session_id", "clicks", "rank")
 
 
+def click_practice_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The median interval of all sessions' first clicks, of their second clicks, and so on: do people get faster?
+
+    Long sessions are numbered slice by slice. Equal intervals of a click number are counted before they move.
+    """
+    path = run_folder(spark, "click_practice_curve")
+    (rank_within_groups(clicks(spark, folder), ["session_id"], CLICK_ORDER).groupBy(F.col("_pos").cast("bigint").alias("click_no"), "click_interval")
+     .agg(F.count(F.lit(1)).alias("n")).write.parquet(path))
+    counted = spark.read.parquet(path)
+    medians = exact_percentiles(counted, "click_no", "click_interval", {"median_interval": 500}, "n")
+    return (counted.groupBy("click_no").agg(F.sum("n").alias("sessions")).join(medians, "click_no")
+            .select("click_no", "sessions", "median_interval"))
+
+
 # --- SQL stating the results (DuckDB, same tables) ------------------------------------------------
 
 CLICKS_SQL = """
@@ -161,3 +181,6 @@ SELECT partition, "offset", upper(decode(value)) AS value FROM topic_records WHE
 SESSION_CLICK_RANK_SQL = CLICKS_SQL + """
 SELECT window_start, session_id, clicks, CAST(row_number() OVER (PARTITION BY window_start ORDER BY clicks DESC, session_id) AS INTEGER) AS rank
 FROM (SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, session_id, count(*) AS clicks FROM clicks GROUP BY 1, 2)"""
+CLICK_PRACTICE_CURVE_SQL = CLICKS_SQL + """
+SELECT click_no, count(*) AS sessions, quantile_disc(click_interval, 0.5) AS median_interval
+FROM (SELECT click_interval, row_number() OVER (PARTITION BY session_id ORDER BY timestamp, partition, "offset") AS click_no FROM clicks) GROUP BY 1"""

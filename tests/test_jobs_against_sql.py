@@ -82,7 +82,9 @@ JOBS = [
     (feed_tables.posts_after_deletions, feed_tables.POSTS_AFTER_DELETIONS_SQL), (feed_tables.author_profiles, feed_tables.AUTHOR_PROFILES_SQL),
     (feed_ranks.hashtag_trends, feed_ranks.HASHTAG_TRENDS_SQL), (topics.session_click_rank, topics.SESSION_CLICK_RANK_SQL),
     (reports.stock_performance, reports.STOCK_PERFORMANCE_SQL), (reports.event_delay_profile, reports.EVENT_DELAY_PROFILE_SQL),
-    (reports.ingest_health, reports.INGEST_HEALTH_SQL),
+    (reports.ingest_health, reports.INGEST_HEALTH_SQL), (reports.stock_market_beta, reports.STOCK_MARKET_BETA_SQL),
+    (feed_tables.author_sessions, feed_tables.AUTHOR_SESSIONS_SQL), (feed_ranks.related_hashtags, feed_ranks.RELATED_HASHTAGS_SQL),
+    (topics.click_practice_curve, topics.CLICK_PRACTICE_CURVE_SQL),
 ]
 
 
@@ -105,7 +107,7 @@ ODD_JOBS = [j for j in JOBS if j[0].__name__ in {
     "click_intervals", "player_guitar_join", "player_band_stream_join", "post_feed_json",
     "post_sentiment", "hashtag_rank_by_window", "hashtag_sentiment_by_hour",
     "posts_after_deletions", "author_profiles", "hashtag_trends", "stock_performance", "event_delay_profile", "ingest_health",
-    "purchases_sliding_day"}]
+    "purchases_sliding_day", "click_rolling_average_stream", "click_practice_curve", "author_sessions", "related_hashtags", "stock_market_beta"}]
 
 
 @pytest.fixture(scope="module")

@@ -4,10 +4,10 @@ import random
 from pyspark.sql import functions as F
 
 from streamwright.operators.sequences import rolling_mean_last_n
-from streamwright.operators.state import rolling_last_n_stream
 from streamwright.session import run_folder
 from streamwright.sources.replay import chunk_rows, stream_chunks, write_chunks
 from streamwright.streaming import runner, sinks
+from streamwright.streaming.rolling import RollingMean
 
 ORDER = ["timestamp", "partition", "offset"]
 OUT = "session_id string, partition int, offset bigint, avg_interval double"
@@ -24,9 +24,13 @@ def clicks(spark):
 
 def run_state(spark, run, schema, n):
     src = stream_chunks(spark, f"{run}/source", schema).drop("chunk")
-    means = rolling_last_n_stream(src, "session_id", ORDER, "click_interval", n,
-                                  ["session_id", "partition", "offset"], "avg_interval", OUT)
-    runner.run(means, f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    means = RollingMean(src, f"{run}/latest", ["session_id"], ORDER, "click_interval", n, "avg_interval")
+
+    def write(batch, batch_id):
+        for _ in range(1 + batch_id % 2):  # every other batch runs twice
+            means.add(batch, batch_id).select(*[f.split()[0] for f in OUT.split(", ")]).write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+
+    runner.run(src, f"{run}/checkpoint", for_each_batch=write)
 
 
 def test_stream_state_equals_table_form_across_batches_and_a_restart(spark):

@@ -103,12 +103,12 @@ def rank_by_number(df: DataFrame, group: list[str], number: str, name: str) -> D
     return placed.join(ahead, [*group, number]).withColumn("rank", (F.col("_ahead") + F.col("_pos")).cast("int")).drop("_ahead", "_pos")
 
 
-def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value: Column, n: int) -> DataFrame:
+def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value: Column, n: int, cuts: list[float] | None = None) -> DataFrame:
     """Cut ``df`` into slices; add ``_v`` (``value``) and ``_before``, the group's last ``n`` values before the slice.
 
     Each slice that has the group holds a row of it at least, so its ``n`` slices before suffice.
     """
-    sliced = cut_slices(df, group, order, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).withColumn("_v", value)
+    sliced = cut_slices(df, group, order, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), cuts).withColumn("_v", value)
     key = [*group, "_slice"]
     from_end = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
     last = (sliced.select(*dict.fromkeys([*key, *order, "_v"])).withColumn("_back", F.row_number().over(from_end))
@@ -120,12 +120,12 @@ def _with_rows_before(df: DataFrame, group: list[str], order: list[str], value:
 
 
 def rolling_mean_last_n(df: DataFrame, group: list[str], order: list[str], value: str, n: int,
-                        out_col: str = "avg_value") -> DataFrame:
+                        out_col: str = "avg_value", cuts: list[float] | None = None) -> DataFrame:
     """Mean of ``value`` over each row and the ``n - 1`` rows before it in its group.
 
-    Rows with fewer than ``n - 1`` predecessors give no row; a null value counts as 0.
+    Rows with fewer than ``n - 1`` predecessors give no row; a null value counts as 0. ``cuts`` are for :func:`cut_slices`.
     """
-    rows = _with_rows_before(df, group, order, F.coalesce(value, F.lit(0)), max(1, n - 1))
+    rows = _with_rows_before(df, group, order, F.coalesce(value, F.lit(0)), max(1, n - 1), cuts)
     frame = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(1 - n, 0)
     rows = (rows.withColumn("_sum", F.sum("_v").over(frame)).withColumn("_missing", F.lit(n) - F.count(F.lit(1)).over(frame))
             .where(F.size("_before") >= F.col("_missing")))

@@ -81,8 +81,12 @@ def click_rolling_average_stream(spark: SparkSession, folder: str, n: int = 10,
     means = RollingMean(clicked, f"{run}/latest", ["session_id"], CLICK_ORDER, "click_interval", n, "avg_interval")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        means.add(batch, batch_id).select("session_id", "partition", "offset", "avg_interval").write.mode("overwrite").parquet(
-            f"{run}/out/batch_id={batch_id}")
+        batch.persist()
+        try:
+            rows = means.add(batch, batch_id).select("session_id", "partition", "offset", "avg_interval")
+            rows.write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     runner.run_in_turn(clicked, f"{run}/checkpoint", [arriving], for_each_batch=write)
     return sinks.read_batch_folders(spark, f"{run}/out", out_schema)

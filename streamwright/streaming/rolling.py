@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.sequences import rolling_mean_last_n
+from ..operators.sequences import numeric_key, rolling_mean_last_n
 from .merge_store import MergeStore
 
 
@@ -29,9 +29,16 @@ class RollingMean:
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The means of a micro-batch's rows, with key, order and value."""
         rows = batch.select(*self._keys, *self._columns)
-        before = self._store.read(before=batch_id, only=rows.select(*self._keys).distinct()).select(*self._keys, F.inline("latest"))
+        before = self._store.read(before=batch_id, only=rows.select(*self._keys)).select(*self._keys, F.inline("latest"))
         newest = Window.partitionBy(*self._keys).orderBy(*[F.desc(c) for c in self._order])
         last = rows.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") < self._n)
         self._store.write(last.select(*self._keys, F.array(F.struct(*self._columns)).alias("latest")), batch_id)
         # n - 1 rows have too few before them to give a mean, so kept rows never give one again.
-        return rolling_mean_last_n(before.unionByName(rows), self._keys, self._order, self._value, self._n, self._out_col)
+        return rolling_mean_last_n(before.unionByName(rows), self._keys, self._order, self._value, self._n, self._out_col, self._cuts(rows))
+
+    def _cuts(self, rows: DataFrame) -> list[float] | None:
+        """Where to cut the batch into slices of about as many rows."""
+        slices, first = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), numeric_key(rows, self._order[0])
+        if first is None or slices < 2:
+            return None
+        return rows.agg(F.percentile_approx(first, [i / slices for i in range(1, slices)])).first()[0] or []

@@ -1,9 +1,12 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from streamwright.functions.files import open_for_write
 from streamwright.operators.records import CAR_SCHEMA_DDL
 from streamwright.session import run_folder
+from streamwright.sources.custom import LineTableReader
 from streamwright.sources.files import csv_file_stream, json_file_stream, json_table, text_file_stream
 from streamwright.streaming import runner, sinks
 
@@ -46,3 +49,19 @@ def test_text_folder_stream_skips_files_older_than_since(spark):
     os.utime(old, (946684800, 946684800))
     rows = drain(spark, text_file_stream(spark, f"{run}/in", since="2001-01-01 00:00:00"), run)
     assert sorted(r.value for r in rows) == ["", "new line"]
+
+
+def test_line_table_reads_each_row_group_once_however_far_apart_line_ids_are(tmp_path):
+    ids = [1, 2, 3, 10**15, 10**15 + 1, 10**15 + 2]
+    rows = {"line_id": pa.array(ids), "port": pa.array([7] * 6, pa.int32()), "value": [f"v{i}" for i in ids]}
+    pq.write_table(pa.table(rows), f"{tmp_path}/lines.parquet", row_group_size=2)
+    reader = LineTableReader({"path": str(tmp_path), "linesPerPartition": "2"})
+    assert reader.latestOffset() == {"line_id": 10**15 + 2}
+
+    def lines(start, end):
+        parts = reader.partitions({"line_id": start}, {"line_id": end})
+        return [[i for batch in reader.read(part) for i in batch["line_id"].to_pylist()] for part in parts]
+
+    assert lines(-1, 10**15 + 2) == [[1, 2], [3, 10**15], [10**15 + 1, 10**15 + 2]]
+    assert lines(-1, 3) == [[1, 2], [3]] and lines(3, 10**15 + 1) == [[10**15], [10**15 + 1]]
+    assert lines(10**15 + 2, 10**15 + 2) == []

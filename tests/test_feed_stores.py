@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from streamwright.operators import state
 from streamwright.operators.aggregates import exact_percentiles
 from streamwright.operators.influence import influence
 from streamwright.operators.state import changes_to_first
@@ -80,3 +81,14 @@ def test_percentiles_equal_a_full_sort(spark):
     for row in exact_percentiles(rows, "g", "v", {"p50": 500, "p99": 990, "p999": 999}).collect():
         ordered = sorted(values[row.g])
         assert list(row)[1:] == [ordered[-(-len(ordered) * share // 1000) - 1] for share in (500, 990, 999)]
+
+
+def test_first_lines_of_many_keys_share_few_states(spark, monkeypatch):
+    monkeypatch.setattr(state, "KEY_GROUPS", 4)
+    run = run_folder(spark, "test_key_groups")
+    spark.range(300).selectExpr("cast(id AS string) AS k", "id AS at", "id AS n").write.parquet(f"{run}/in")
+    source = spark.readStream.schema("k string, at long, n long").parquet(f"{run}/in")
+    query = runner.start(changes_to_first(source, "k", "at", ["n"]), f"{run}/checkpoint", for_each_batch=sinks.batch_folders(f"{run}/out"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    assert sinks.read_batch_folders(spark, f"{run}/out", "n long, sign int").where("sign = 1").count() == 300

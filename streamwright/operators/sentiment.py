@@ -45,17 +45,19 @@ def classify(docs: DataFrame, lexicon: DataFrame, id_col: str = "post_id", text_
     one row whose sentence_no and class are null, so document scores need no second read of
     the documents. ``carry`` names per-document columns passed through unchanged. Spark
     broadcasts the lexicon if it is small in bytes.
+
+    Of a sentence's words, only its first and those in the lexicon are summed up. ``carry`` belongs to the keys, as
+    Spark would sort all words, each with a copy of ``carry``, to pick its first value.
     """
     carry = list(carry)
     lex = lexicon.select("word", "polarity")
     sents = docs.select(id_col, *carry,
                         F.posexplode_outer(_sentence_array(F.col(text_col))).alias("sentence_no", "sentence"))
     words = (sents.select(id_col, *carry, "sentence_no",
-                          F.explode_outer(F.split(F.lower("sentence"), r"\s+", -1)).alias("w"))
-             .select(id_col, *carry, "sentence_no", strip_non_alnum("w").alias("word")))
-    summed = (words.join(lex, "word", "left")
-              .groupBy(id_col, "sentence_no")
-              .agg(F.sum("polarity").alias("_p"), *[F.first(c).alias(c) for c in carry]))
+                          F.posexplode_outer(F.split(F.lower("sentence"), r"\s+", -1)).alias("_at", "w"))
+             .select(id_col, *carry, "sentence_no", "_at", strip_non_alnum("w").alias("word")))
+    summed = (words.join(lex, "word", "left").where("polarity is not null or coalesce(_at, 0) = 0")
+              .groupBy(id_col, "sentence_no", *carry).agg(F.sum("polarity").alias("_p")))
     clamped = F.least(F.greatest(F.lit(2) + F.coalesce("_p", F.lit(0)), F.lit(0)), F.lit(4)).cast("int")
     return summed.select(id_col, "sentence_no",
                          F.when(F.col("sentence_no").isNotNull(), clamped).alias("sentence_class"), *carry)
@@ -64,7 +66,7 @@ def classify(docs: DataFrame, lexicon: DataFrame, id_col: str = "post_id", text_
 def scores_from_classes(classes: DataFrame, id_col: str = "post_id", carry: list[str] = ()) -> DataFrame:
     """(id, score, *carry) from :func:`classify` output: mean class, or -1.0 without sentences."""
     carry = list(carry)
-    return (classes.groupBy(id_col).agg(F.avg("sentence_class").alias("_m"), *[F.first(c).alias(c) for c in carry])
+    return (classes.groupBy(id_col, *carry).agg(F.avg("sentence_class").alias("_m"))
             .select(id_col, F.coalesce("_m", F.lit(-1.0)).cast("double").alias("score"), *carry))
 
 

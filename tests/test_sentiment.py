@@ -28,6 +28,15 @@ def test_sentences_and_classes_on_made_up_posts(spark):
     assert scores == {"p1": 8 / 3, "p2": -1.0, "p3": 2.5, "p4": 0.0}
 
 
+def test_scores_with_carried_columns_need_no_sort_of_all_words(spark):
+    # made-up posts for the test
+    docs = spark.createDataFrame([("p1", "good day. bad bad day", ["#a", "#b"]), ("p2", "...", ["#a"])], "post_id string, text string, tags array<string>")
+    lex = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, polarity int")
+    scores = scores_from_classes(classify(docs, lex, carry=["tags"]), carry=["tags"])
+    assert {(r.post_id, r.score, *r.tags) for r in scores.collect()} == {("p1", 1.5, "#a", "#b"), ("p2", -1.0, "#a")}
+    assert "SortAggregate" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def test_model_learns_what_people_say_about_sentences(spark, sf001):
     labels = (read_table(spark, sf001, "sentiment_labels").where("sentiment between 0 and 4")
               .selectExpr("cast(sentence_id AS string) AS post_id", "0 AS sentence_no", "sentence", "sentiment AS sentence_class"))

@@ -11,6 +11,16 @@ from ..session import run_folder
 HOPS = 3
 
 
+def hand_on(state: DataFrame, links: DataFrame) -> DataFrame:
+    """``state`` (``member``, ``gain``, ``total``) after the gains have gone one link further.
+
+    The join is asked for by name: gains follow dozens of links, and broadcasts would carry the whole network through the driver as often.
+    """
+    handed = state.join(links.hint("merge"), "member").select(F.col("source").alias("member"), (F.col("gain") * F.col("share")).alias("gain"), F.lit(0.0).alias("total"))
+    return (handed.union(state.select("member", F.lit(0.0), "total")).groupBy("member")
+            .agg(F.sum("gain").alias("gain"), (F.sum("total") + F.sum("gain")).alias("total")))
+
+
 def influence(links: DataFrame, follow: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The influence of each member of ``links`` (``member``, ``source``, ``weight`` > 0); influences sum to 1.
 
@@ -37,7 +47,5 @@ def influence(links: DataFrame, follow: float = 0.85, tolerance: float = 0.001)
         if most is None or most <= tolerance * (1 - follow) / follow / 3:
             return state.select("member", (F.col("total") / F.lit(everything)).alias("influence"))
         for _ in range(HOPS):
-            handed = state.join(links, "member").select(F.col("source").alias("member"), (F.col("gain") * F.col("share")).alias("gain"), F.lit(0.0).alias("total"))
-            state = (handed.union(state.select("member", F.lit(0.0), "total")).groupBy("member")
-                     .agg(F.sum("gain").alias("gain"), (F.sum("total") + F.sum("gain")).alias("total")))
+            state = hand_on(state, links)
         step += 1

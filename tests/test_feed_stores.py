@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamwright.operators import state
 from streamwright.operators.aggregates import exact_percentiles
-from streamwright.operators.influence import influence
+from streamwright.operators.influence import hand_on, influence
 from streamwright.operators.state import changes_to_first
 from streamwright.plans.feed_tables import post_changes, post_store
 from streamwright.session import run_folder
@@ -92,3 +92,10 @@ def test_first_lines_of_many_keys_share_few_states(spark, monkeypatch):
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
     assert sinks.read_batch_folders(spark, f"{run}/out", "n long, sign int").where("sign = 1").count() == 300
+
+
+def test_influence_is_handed_on_without_broadcasts(spark):
+    links = spark.createDataFrame([(1, 2, 0.85)], "member long, source long, share double")
+    after = hand_on(spark.createDataFrame([(1, 1.0, 1.0), (2, 1.0, 1.0)], "member long, gain double, total double"), links)
+    assert {tuple(r) for r in after.collect()} == {(1, 0.0, 1.0), (2, 0.85, 1.85)}
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()

@@ -114,28 +114,36 @@ def negated_words(sentence: Column) -> Column:
     return F.filter(joined, lambda w: w.isNotNull())
 
 
+#: Labelled sentences that the network learns from at a time. MLlib keeps each as a dense row of 16 kB, so these take 1.6 GB of all executors.
+SENTENCES_AT_ONCE = 100_000
+
+
 def train_sentence_model(labelled: DataFrame, label_col: str = "sentence_class", num_features: int = 1 << 11,
                          hidden: tuple = (16,), max_iter: int = 40, seed: int = 7):
     """Train a small neural network (multilayer perceptron) that maps a sentence to a class 0..4.
 
     ``labelled`` holds ``sentence`` and ``label_col``; words, with their negations, are hashed into
     ``num_features`` buckets. Training is distributed by MLlib (gradients are aggregated
-    across partitions); the training set is cached for the iterations and released after.
+    across partitions). All sentences teach, in random parts of about ``SENTENCES_AT_ONCE``: the first part takes up to
+    ``max_iter`` steps, and each further one goes on from the weights so far with a quarter of them. So memory doesn't grow with the labels.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import PipelineModel
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import HashingTF
 
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
+    network = MultilayerPerceptronClassifier(layers=[num_features, *hidden, 5], maxIter=max_iter, seed=seed,
+                                             labelCol="label", featuresCol="features")
     data = labelled.select(negated_words(F.col("sentence")).alias("words"),
-                           F.col(label_col).cast("double").alias("label"))
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
-        MultilayerPerceptronClassifier(layers=[num_features, *hidden, 5], maxIter=max_iter, seed=seed,
-                                       labelCol="label", featuresCol="features"),
-    ])
-    data = data.persist()
+                           F.col(label_col).cast("double").alias("label")).persist()
     try:
-        return pipeline.fit(data)
+        parts = -(-data.count() // SENTENCES_AT_ONCE)
+        model = None
+        for part in data.randomSplit([1.0] * parts, seed) if parts > 1 else [data]:
+            if model is not None:
+                network.setInitialWeights(model.weights).setMaxIter(max(1, max_iter // 4))
+            model = network.fit(hashing.transform(part))
+        return PipelineModel([hashing, model])
     finally:
         data.unpersist()
 

@@ -1,5 +1,7 @@
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
+from streamwright.operators import sentiment
 from streamwright.operators.sentiment import (apply_sentence_model, classify, score_sentences_with_model,
                                               scores_from_classes, sentences,
                                               train_sentence_model)
@@ -66,3 +68,15 @@ def test_every_post_sentence_gets_a_class(spark, sf001):
     assert found.columns == ["post_id", "sentence_no", "sentence_class"]
     texts = all_posts(spark, sf001, ["text"])
     assert found.count() == sentences(texts).count() == found.where("sentence_class between 0 and 4").count()
+
+
+def test_network_learns_from_all_sentences_a_part_at_a_time(spark, monkeypatch):
+    # made-up sentences for the test
+    labels = spark.range(600).selectExpr("concat(if(id % 2 = 0, 'good', 'awful'), ' day ', id % 9) AS sentence", "id % 2 * 4 AS sentence_class")
+    monkeypatch.setattr(sentiment, "SENTENCES_AT_ONCE", 200)
+    sizes, fit = [], MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    model = train_sentence_model(labels)
+    assert len(sizes) == 3 and sum(sizes) == 600 and max(sizes) < 300
+    found = apply_sentence_model(model, labels.selectExpr("sentence AS post_id", "0 AS sentence_no", "sentence"))
+    assert found.where("sentence_class <> if(post_id LIKE 'good%', 0, 4)").count() == 0

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_known_languages
-from streamwright.llm import embedding_dedup, repeated_passages
+from streamwright.llm import embedding_dedup, jobs, repeated_passages
 from streamwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, read_ranks
 from streamwright.llm.components import connected_components
 from streamwright.llm.embedding_dedup import link_near_vectors
@@ -337,3 +337,12 @@ def test_empty_tables_give_empty_results(spark):
                    encode_documents(none), identify_languages(none, model), scan_licenses(none, known_digests(spark)),
                    link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))):
         assert result.count() == 0
+
+
+def test_repeated_passages_shows_the_text_that_is_left(spark, tmp_path):
+    # made-up texts for the test
+    passage = " ".join(f"word{i}" for i in range(100))
+    spark.createDataFrame([(1, f"Own start. {passage}"), (2, f"{passage} Other end."), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    left = jobs.repeated_passages(spark, str(tmp_path))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "Own start. ", 2: " Other end.", 3: ""}
+    assert left.where(F.sha2("text", 256) != F.col("kept_sha256")).count() == 0
